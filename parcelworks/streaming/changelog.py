@@ -1,0 +1,52 @@
+"""An idempotent upsert sink for streaming aggregations without a table format.
+
+Each micro-batch of an ``update``-mode aggregation carries the new value of
+every key it changed. ``ChangeLog.write_batch`` (used from ``foreachBatch``)
+stores those rows under the batch id; a replayed batch (after a restart or a
+task retry) finds its batch already complete and writes nothing. The table's
+current state is the row of each key from its latest batch, which a reader
+gets from ``ChangeLog.current``: a partial aggregate per key, no global sort.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _batch_done(self, batch_id: int) -> bool:
+        fs, p = self._fs(f"{self.path}/batch_id={batch_id}")
+        if not fs.exists(p):
+            return False
+        return any(fs.exists(s.getPath().suffix("/_SUCCESS")) for s in fs.listStatus(p))
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch's changed rows; a batch already stored is skipped."""
+        if self._batch_done(batch_id):
+            return
+        df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    def current(self, schema=None) -> DataFrame:
+        """The latest row of every key."""
+        fs, p = self._fs(self.path)
+        if not fs.exists(p):
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return self.spark.createDataFrame([], schema)
+        log = self.spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys and c not in ("batch_id", "attempt")]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+        return latest.select(*self.keys, "v.*")
