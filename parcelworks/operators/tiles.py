@@ -12,8 +12,9 @@ Plan, for zooms 12-18:
    its largest features and drops the smallest. The cut is found from a
    histogram of feature sizes per over-full tile (a few rows per tile), so
    no task ever sorts a crowded zoom-12 tile's features.
-4. Each tile's kept features (bounded by the cap) are assembled into one
-   gzip-compressed tile by a grouped ``applyInPandas``.
+4. Kept features are hash-partitioned and sorted by tile, and each
+   partition is assembled in one ``mapInPandas`` pass, one gzip-compressed
+   tile per run of rows (a tile's rows are bounded by the cap).
 """
 
 from __future__ import annotations
@@ -191,29 +192,53 @@ ENCODED_SCHEMA = T.StructType(
 )
 
 
-def _assemble(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _assemble(key, rows: list[tuple]) -> tuple:
+    """(z, x, y, features, tile bytes, size) of one tile; ``rows`` are (feature_id, type, geom, *tags)."""
     z, x, y = key
     keys_part = b"".join(_field(3, 2, k.encode("utf-8")) for k in TAG_KEYS)
     values: dict = {}
     feats = []
-    for r in pdf.sort_values("feature_id").itertuples(index=False):
+    for fid, gtype, geom, *tag_values in rows:
         tags = []
-        for i, k in enumerate(TAG_KEYS):
-            v = getattr(r, k)
+        for i, v in enumerate(tag_values):
             if v is None or (isinstance(v, float) and math.isnan(v)):
                 continue
             tag = (type(v).__name__, v)
             if tag not in values:
                 values[tag] = len(values)
             tags += [i, values[tag]]
-        body = _field(1, 0, _varint(int(r.feature_id))) + _packed(2, tags)
-        body += _field(3, 0, _varint(_GEOM_TYPE[r.geometry_type])) + _field(4, 2, bytes(r.geom))
+        body = _field(1, 0, _varint(int(fid))) + _packed(2, tags)
+        body += _field(3, 0, _varint(_GEOM_TYPE[gtype])) + _field(4, 2, bytes(geom))
         feats.append(_field(2, 2, body))
     vals = b"".join(_field(4, 2, _value(v)) for (_, v), _ in sorted(values.items(), key=lambda kv: kv[1]))
     layer = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode()) + b"".join(feats) + keys_part + vals
     layer += _field(5, 0, _varint(EXTENT))
     tile = gzip.compress(_field(3, 2, layer), mtime=0)
-    return pd.DataFrame({"z": [z], "x": [x], "y": [y], "features": [len(feats)], "tile": [tile], "bytes": [len(tile)]})
+    return int(z), int(x), int(y), len(feats), tile, len(tile)
+
+
+def _assemble_clustered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Assemble tiles from rows sorted by tile then feature id, in one pass.
+
+    A tile's rows may span two Arrow batches; the open tile is carried over.
+    """
+    cols = ["z", "x", "y", "features", "tile", "bytes"]
+    key, rows = None, []
+    for b in batches:
+        out = []
+        zs, xs, ys = b["z"].tolist(), b["x"].tolist(), b["y"].tolist()
+        payload = zip(b["feature_id"].tolist(), b["geometry_type"].tolist(), b["geom"].tolist(),
+                      *[b[k].tolist() for k in TAG_KEYS])
+        for z, x, y, row in zip(zs, xs, ys, payload):
+            if (z, x, y) != key:
+                if rows:
+                    out.append(_assemble(key, rows))
+                key, rows = (z, x, y), []
+            rows.append(row)
+        if out:
+            yield pd.DataFrame(out, columns=cols)
+    if rows:
+        yield pd.DataFrame([_assemble(key, rows)], columns=cols)
 
 
 TILE_SCHEMA = "z int, x bigint, y bigint, features bigint, tile binary, bytes bigint"
@@ -265,14 +290,23 @@ def capped(encoded: DataFrame, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:
     return keep_all.unionByName(ranked)
 
 
-def build_tiles(features: DataFrame, zmin: int = 12, zmax: int = 18, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:
-    """One gzip-compressed vector tile per (z, x, y) touched by the features."""
+def encode_pairs(features: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame:
+    """Clipped, encoded geometry of every (feature, tile) pair with a non-empty result."""
     pairs = tile_pairs(features, zmin, zmax).select(
         "z", "x", "y", "feature_id", "geometry_type", *TAG_KEYS, "lon", "lat", "ring_sizes", "ring_is_outer"
     )
-    encoded = pairs.mapInPandas(_encode_batches, ENCODED_SCHEMA)
+    return pairs.mapInPandas(_encode_batches, ENCODED_SCHEMA)
+
+
+def build_tiles(encoded: DataFrame, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:
+    """One gzip-compressed vector tile per (z, x, y) from encoded pairs.
+
+    ``encoded`` is read several times (budget, histogram, assembly), so pass
+    a materialised table (see ``encode_pairs`` and ``TableStore.replace``).
+    """
     kept = capped(encoded, max_bytes)
-    tiles = kept.groupBy("z", "x", "y").applyInPandas(_assemble, TILE_SCHEMA)
+    clustered = kept.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y", "feature_id")
+    tiles = clustered.mapInPandas(_assemble_clustered, TILE_SCHEMA)
     totals = encoded.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("candidates"))
     return tiles.join(totals, ["z", "x", "y"]).withColumn("dropped", F.col("candidates") - F.col("features")).drop("candidates")
 
@@ -295,6 +329,13 @@ def _write_files(root: str):
     return write
 
 
+def publish_tiles(store, features: DataFrame, zmin: int = 12, zmax: int = 18, max_bytes: int = MAX_TILE_BYTES,
+                  files_root: str | None = None) -> DataFrame:
+    """Encode once into a stored table, build capped tiles, write them; returns per-tile counts."""
+    encoded = store.replace("vector_tile_features", encode_pairs(features, zmin, zmax), partition_by=["z"])
+    return write_tiles(store, build_tiles(encoded, max_bytes), files_root)
+
+
 def write_tiles(store, tiles: DataFrame, files_root: str | None = None) -> DataFrame:
     """Store tiles as a keyed table (partitioned by zoom) and as z/x/y.pbf files.
 

@@ -30,7 +30,7 @@ def _publish_map(spark: SparkSession, tables_dir: str, st: TableStore, with_tile
     shaped = with_geojson(info, "geometry", "shape")
     X.export_features(st, "property_features", PB.tile_features(shaped))
     if with_tiles:
-        TL.write_tiles(st, TL.build_tiles(shaped.where(F.col("shape").isNotNull())))
+        TL.publish_tiles(st, shaped.where(F.col("shape").isNotNull()))
     return info
 
 
