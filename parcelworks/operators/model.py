@@ -146,9 +146,10 @@ def least_squares_fit(rows: DataFrame, label: str = "sale_price", rcond: float =
     Design: intercept, mean-filled numbers (centred and scaled, which keeps
     the column space), and one indicator per category value. The fit is a
     tall-skinny QR: each partition reduces its rows to a triangular factor,
-    factors are merged in a second pass, and the driver solves the tiny
-    reduced system by SVD with a relative rank cut, so collinear columns
-    do not matter.
+    factors are merged in a small tree, and the driver receives one
+    (p+1)x(p+1) factor and solves the reduced system by SVD with a relative
+    rank cut, so collinear columns do not matter. Fitted values are X @ beta
+    in Arrow batches.
     """
     spark = rows.sparkSession
     stats = rows.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
@@ -162,14 +163,26 @@ def least_squares_fit(rows: DataFrame, label: str = "sale_price", rcond: float =
     factors = aug.mapInPandas(_qr_factor, "row array<double>")
     groups = max(1, int(math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
     merged = factors.repartition(groups).mapInPandas(_qr_factor, "row array<double>")
-    r_rows = [np.asarray(r["row"], dtype=float) for r in merged.collect()]
+    final = merged.repartition(1).mapInPandas(_qr_factor, "row array<double>")
+    r_rows = [np.asarray(r["row"], dtype=float) for r in final.collect()]
     p = len(design)
     if not r_rows:
         return spark.createDataFrame([], "property_id string, sale_price double, fitted_value double")
     r = np.linalg.qr(np.vstack(r_rows), mode="r")
     beta, *_ = np.linalg.lstsq(r[:, :p], r[:, p], rcond=rcond)
-    fitted = sum((F.lit(float(b)) * c for b, c in zip(beta, design) if b != 0.0), F.lit(0.0))
-    return rows.select("property_id", F.col(label).cast("double").alias("sale_price"), fitted.alias("fitted_value"))
+    keyed = rows.select("property_id", F.col(label).cast("double").alias("sale_price"), F.array(*design).alias("row"))
+    return keyed.mapInPandas(_fitted(beta), "property_id string, sale_price double, fitted_value double")
+
+
+def _fitted(beta: np.ndarray):
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if b.empty:
+                continue
+            x = np.vstack(b["row"].to_numpy())
+            yield pd.DataFrame({"property_id": b["property_id"], "sale_price": b["sale_price"], "fitted_value": x @ beta})
+
+    return apply
 
 
 # --------------------------------------------------------------- screening
@@ -197,7 +210,11 @@ def screening_variables(records: DataFrame, reference_year: int = 2026) -> DataF
 
 
 def pairwise_correlations(variables: DataFrame, names: list[str] = SCREEN_VARIABLES) -> DataFrame:
-    """Pearson correlation of every unordered pair over rows where both are present, in one pass."""
+    """Pearson correlation of every unordered pair over rows where both are present, in one pass.
+
+    Built from population covariance and variances, so a constant variable
+    gives NULL rather than a division error.
+    """
     pairs = [(a, b) for i, a in enumerate(sorted(names)) for b in sorted(names)[i + 1:]]
     aggs = []
     for a, b in pairs:
@@ -205,15 +222,16 @@ def pairwise_correlations(variables: DataFrame, names: list[str] = SCREEN_VARIAB
         xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
         aggs += [
             F.count(F.when(both, 1)).alias(f"{a}|{b}|n"),
-            F.corr(xa, xb).alias(f"{a}|{b}|r"),
+            F.covar_pop(xa, xb).alias(f"{a}|{b}|c"),
             F.var_pop(xa).alias(f"{a}|{b}|va"),
             F.var_pop(xb).alias(f"{a}|{b}|vb"),
         ]
     wide = variables.agg(*aggs)
 
     def cell(a: str, b: str) -> Column:
-        n, r, va, vb = (F.col(f"`{a}|{b}|{k}`") for k in ("n", "r", "va", "vb"))
+        n, c, va, vb = (F.col(f"`{a}|{b}|{k}`") for k in ("n", "c", "va", "vb"))
         ok = (n >= 2) & (va > 0) & (vb > 0)
+        r = F.try_divide(c, F.sqrt(va * vb))
         return F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), n.alias("n"),
                         F.when(ok, r).alias("correlation"))
 
