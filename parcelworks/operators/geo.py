@@ -50,8 +50,9 @@ def with_measures(df: DataFrame, geom: str = "geometry") -> DataFrame:
 
 
 def prepared_parcels(parcels: DataFrame) -> DataFrame:
-    """Prepared parcel rows: attributes plus geometry as WKT text (NULL kept)."""
-    return parcels.drop("geometry_text").withColumn("geometry", to_wkt(F.col("geometry")))
+    """Prepared parcel rows: attributes plus geometry as WKT text (NULL kept) and a reject flag."""
+    rejected = F.col("geometry_text").isNotNull() & F.col("geometry").isNull()
+    return parcels.withColumn("geometry_rejected", rejected).drop("geometry_text").withColumn("geometry", to_wkt(F.col("geometry")))
 
 
 def core_parcels(prepared: DataFrame) -> DataFrame:
@@ -157,17 +158,32 @@ def polygon_table(df: DataFrame, geom: str) -> DataFrame:
     ).drop(geom)
 
 
-def locate_in_boundaries(points: DataFrame, boundaries: DataFrame, cell: float = BOUNDARY_CELL_DEG) -> DataFrame:
-    """For each point and boundary kind, the smallest boundary_id containing it."""
-    polys = polygon_table(boundary_shapes(boundaries).select("boundary_id", "kind", "shape"), "shape")
+def boundary_polygons(boundaries: DataFrame) -> DataFrame:
+    """boundary_id, kind, coords and bounding box of every usable boundary polygon."""
+    return polygon_table(boundary_shapes(boundaries).select("boundary_id", "kind", "shape"), "shape")
+
+
+def parcel_polygons(parcels: DataFrame) -> DataFrame:
+    """feature_id, brt_id, coords and bounding box of every usable parcel polygon."""
+    return polygon_table(parcels.select("feature_id", "brt_id", "geometry"), "geometry")
+
+
+def locate_in_boundaries(points: DataFrame, polys: DataFrame, cell: float = BOUNDARY_CELL_DEG) -> DataFrame:
+    """For each point and boundary kind, the smallest boundary_id containing it.
+
+    ``polys`` is ``boundary_polygons`` output, best read from a written table
+    so the GeoJSON is parsed once.
+    """
     hits = locate_points(points, polys.drop("kind"), "property_id", "boundary_id", cell, cell / 8)
     kinds = polys.select("boundary_id", "kind")
     return hits.join(kinds, "boundary_id").groupBy("property_id", "kind").agg(F.min("boundary_id").alias("boundary_id"))
 
 
-def locate_in_parcels(points: DataFrame, parcels: DataFrame, cell: float = PARCEL_CELL_DEG) -> DataFrame:
-    """Every parcel containing each property's point, with an account check."""
-    polys = polygon_table(parcels.select("feature_id", "brt_id", "geometry"), "geometry")
+def locate_in_parcels(points: DataFrame, polys: DataFrame, cell: float = PARCEL_CELL_DEG) -> DataFrame:
+    """Every parcel containing each property's point, with an account check.
+
+    ``polys`` is ``parcel_polygons`` output, best read from a written table.
+    """
     hits = locate_points(points, polys.drop("brt_id"), "property_id", "feature_id", cell, cell / 4)
     return hits.join(polys.select("feature_id", "brt_id"), "feature_id").select(
         "property_id", "feature_id", F.coalesce(F.col("brt_id") == F.col("property_id"), F.lit(False)).alias("account_match")

@@ -117,16 +117,6 @@ def fit_metrics(scored: DataFrame, by: str) -> DataFrame:
 # ----------------------------------------------------------- exact least squares
 
 
-def _design(df: DataFrame, means: dict[str, float], scales: dict[str, float], levels: dict[str, list[str]]) -> list[Column]:
-    cols = [F.lit(1.0)]
-    for c in NUMERIC_FEATURES:
-        cols.append((F.coalesce(F.col(c), F.lit(means[c])) - F.lit(means[c])) / F.lit(scales[c]))
-    for c in CATEGORY_FEATURES:
-        v = F.coalesce(F.col(c), F.lit(""))
-        cols.extend((v == F.lit(level)).cast("double") for level in levels[c])
-    return cols
-
-
 def _qr_factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Triangular factor of the stacked [X | y] rows of one partition."""
     r = None
@@ -140,49 +130,80 @@ def _qr_factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"row": [row for row in r]})
 
 
-def least_squares_fit(rows: DataFrame, label: str = "sale_price", rcond: float = 1e-9) -> DataFrame:
+def _fitted(beta: np.ndarray):
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if b.empty:
+                continue
+            w = np.vstack(b["w"].to_numpy())
+            yield pd.DataFrame(
+                {"property_id": b["property_id"], "sale_price": b["sale_price"], "fitted_value": b["group_mean"] + w @ beta}
+            )
+
+    return apply
+
+
+def least_squares_fit(rows: DataFrame, label: str = "sale_price", absorb: str = "zip_code", rcond: float = 1e-9) -> DataFrame:
     """Least-squares fitted values of ``label`` over the ten features (orthogonal projection).
 
-    Design: intercept, mean-filled numbers (centred and scaled, which keeps
-    the column space), and one indicator per category value. The fit is a
-    tall-skinny QR: each partition reduces its rows to a triangular factor,
-    factors are merged in a small tree, and the driver receives one
-    (p+1)x(p+1) factor and solves the reduced system by SVD with a relative
-    rank cut, so collinear columns do not matter. Fitted values are X @ beta
-    in Arrow batches.
+    Design: intercept, mean-filled numbers, and one 0/1 indicator per value
+    of each text feature (NULL and '' one value). The indicators of
+    ``absorb`` (ZIP, the feature with the most values) are absorbed exactly
+    (Frisch-Waugh-Lovell): the fit equals the ZIP mean of the label plus the
+    least-squares fit of the within-ZIP deviations of the label on the
+    within-ZIP deviations of the other columns. Census figures are functions
+    of the ZIP, so their deviations vanish and the rank cut drops them.
+
+    The small remaining system (about 50 columns) is solved by a tall-skinny
+    QR: each partition reduces its rows to a triangular factor, factors
+    merge in a small tree, and the driver receives one factor and solves it
+    by SVD with a relative rank cut. Only column means, category levels and
+    that factor reach the driver; fitted values are computed in Arrow batches.
     """
     spark = rows.sparkSession
-    stats = rows.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
-                     *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES],
-                     *[F.sort_array(F.collect_set(F.coalesce(F.col(c), F.lit("")))).alias(f"l_{c}") for c in CATEGORY_FEATURES]).first()
-    means = {c: (stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0) for c in NUMERIC_FEATURES}
-    scales = {c: (stats[f"s_{c}"] if stats[f"s_{c}"] else 1.0) for c in NUMERIC_FEATURES}
-    levels = {c: list(stats[f"l_{c}"]) for c in CATEGORY_FEATURES}
-    design = _design(rows, means, scales, levels)
-    aug = rows.select(F.array(*design, F.col(label).cast("double")).alias("row"))
-    factors = aug.mapInPandas(_qr_factor, "row array<double>")
+    others = [c for c in CATEGORY_FEATURES if c != absorb]
+    stats = rows.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES],
+        *[F.sort_array(F.collect_set(F.coalesce(F.col(c), F.lit("")))).alias(f"l_{c}") for c in others],
+    ).first()
+    cols = []
+    for c in NUMERIC_FEATURES:
+        mean = stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0
+        scale = stats[f"s_{c}"] or 1.0
+        cols.append((F.coalesce(F.col(c), F.lit(mean)) - F.lit(mean)) / F.lit(scale))
+    for c in others:
+        v = F.coalesce(F.col(c), F.lit(""))
+        cols.extend((v == F.lit(level)).cast("double") for level in stats[f"l_{c}"])
+    names = [f"w{i}" for i in range(len(cols))]
+    design = rows.select(
+        "property_id",
+        F.col(label).cast("double").alias("sale_price"),
+        F.coalesce(F.col(absorb), F.lit("")).alias("_group"),
+        *[c.alias(n) for c, n in zip(cols, names)],
+    )
+    means = design.groupBy("_group").agg(
+        F.avg("sale_price").alias("group_mean"), *[F.avg(n).alias(f"m_{n}") for n in names]
+    )
+    within = design.join(means, "_group").select(
+        "property_id",
+        "sale_price",
+        "group_mean",
+        F.array(*[F.col(n) - F.col(f"m_{n}") for n in names]).alias("w"),
+        (F.col("sale_price") - F.col("group_mean")).alias("dy"),
+    )
+    aug = within.select(F.concat("w", F.array("dy")).alias("row"))
     groups = max(1, int(math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    factors = aug.mapInPandas(_qr_factor, "row array<double>")
     merged = factors.repartition(groups).mapInPandas(_qr_factor, "row array<double>")
     final = merged.repartition(1).mapInPandas(_qr_factor, "row array<double>")
     r_rows = [np.asarray(r["row"], dtype=float) for r in final.collect()]
-    p = len(design)
-    if not r_rows:
-        return spark.createDataFrame([], "property_id string, sale_price double, fitted_value double")
-    r = np.linalg.qr(np.vstack(r_rows), mode="r")
-    beta, *_ = np.linalg.lstsq(r[:, :p], r[:, p], rcond=rcond)
-    keyed = rows.select("property_id", F.col(label).cast("double").alias("sale_price"), F.array(*design).alias("row"))
-    return keyed.mapInPandas(_fitted(beta), "property_id string, sale_price double, fitted_value double")
-
-
-def _fitted(beta: np.ndarray):
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if b.empty:
-                continue
-            x = np.vstack(b["row"].to_numpy())
-            yield pd.DataFrame({"property_id": b["property_id"], "sale_price": b["sale_price"], "fitted_value": x @ beta})
-
-    return apply
+    p = len(names)
+    beta = np.zeros(p)
+    if r_rows:
+        r = np.linalg.qr(np.vstack(r_rows), mode="r")
+        beta, *_ = np.linalg.lstsq(r[:, :p], r[:, p], rcond=rcond)
+    return within.mapInPandas(_fitted(beta), "property_id string, sale_price double, fitted_value double")
 
 
 # --------------------------------------------------------------- screening

@@ -2,13 +2,15 @@
 
 A parcel re-appears in a later weekly drop when its record changed. The
 current record of a parcel is its row with the latest ``landed_at``, ties to
-the larger ``objectid`` read as an integer. Picking it is an aggregate
-(``max_by`` over a total order), so rows never need a global sort.
+the larger ``objectid`` read as an integer. Picking it is a ``row_number() =
+1`` window: Spark plans a partial per-partition group limit before the
+shuffle, so only one row per parcel and partition crosses the network, and
+the wide record never sits in an aggregation buffer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.projection import inverse_columns
@@ -39,12 +41,15 @@ def current_records(records: DataFrame) -> DataFrame:
     Repeated rows are copies of one version, so they need no separate pass.
     """
     cols = records.columns
+    latest_first = Window.partitionBy("property_id").orderBy(
+        F.col("landed_at").desc(), F.trim("objectid").try_cast("bigint").desc_nulls_last(), F.col("objectid").desc()
+    )
     return (
         records.withColumn("property_id", property_id())
         .where(F.col("property_id") != "")
-        .groupBy("property_id")
-        .agg(F.max_by(F.struct(*cols), version_order()).alias("r"))
-        .select("property_id", "r.*")
+        .withColumn("_version", F.row_number().over(latest_first))
+        .where(F.col("_version") == 1)
+        .select("property_id", *cols)
     )
 
 
@@ -76,7 +81,8 @@ def core_property_table(current_with_points: DataFrame) -> DataFrame:
         F.col("lon").isNotNull(),
         F.format_string("POINT(%s %s)", F.col("lon").cast("string"), F.col("lat").cast("string")),
     )
-    keep = [c for c in current_with_points.columns if c not in ("property_id", "shape", "lon", "lat", "shape_reject")]
+    drop = ("property_id", "shape", "lon", "lat", "shape_reject")
+    keep = [c for c in current_with_points.columns if c not in drop]
     return current_with_points.select("property_id", *[F.col(c).alias(c.lower()) for c in keep], geog.alias("geog"))
 
 

@@ -37,6 +37,28 @@ def located_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.with_points(current_properties(spark, tables_dir))
 
 
+def property_points(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Written table of each current record's point and market value text.
+
+    Spatial jobs join this table rather than the projection expression, so
+    filters on lon/lat cannot drag the reprojection maths into other stages.
+    """
+    points = located_properties(spark, tables_dir).select("property_id", "lon", "lat", "market_value")
+    return _store(spark, store).replace("property_points", points)
+
+
+def parcel_shapes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Written table of usable parcel polygons (GeoJSON parsed once)."""
+    parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
+    return _store(spark, store).replace("parcel_polygons", G.parcel_polygons(parcels))
+
+
+def boundary_shapes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Written table of usable boundary polygons (GeoJSON parsed once)."""
+    boundaries = read_table(spark, tables_dir, "area_boundaries")
+    return _store(spark, store).replace("boundary_polygons", G.boundary_polygons(boundaries))
+
+
 # ---------------------------------------------------------------- assessments
 
 
@@ -148,9 +170,9 @@ def ingest_property_extract(spark: SparkSession, tables_dir: str, store: TableSt
     st = _store(spark, store)
     records = read_table(spark, tables_dir, "property_records")
     located = P.with_points(P.current_records(records))
-    prepared = st.replace("prepared_properties", located.drop("shape_reject"), fmt="json")
-    rejects = located.where("shape_reject").count()
-    st.replace("core_properties", P.core_property_table(located))
+    prepared = st.replace("prepared_properties", located, fmt="json")
+    rejects = prepared.where("shape_reject").count()
+    st.replace("core_properties", P.core_property_table(prepared))
     st.write_report("core_properties", {"rejected_shapes": rejects})
     cols = ["property_id", "objectid", "parcel_number", "location", "zip_code", "category_code", "market_value",
             "sale_price", "sale_date", "total_livable_area", "landed_at", "lon", "lat"]
@@ -367,7 +389,7 @@ def ingest_parcel_features(spark: SparkSession, tables_dir: str, store: TableSto
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     prepared = st.replace("prepared_parcels", G.prepared_parcels(parcels), fmt="json")
     core = st.replace("core_parcels", G.core_parcels(prepared))
-    rejects = parcels.where(F.col("geometry_text").isNotNull() & F.col("geometry").isNull()).count()
+    rejects = prepared.where("geometry_rejected").count()
     st.write_report("core_parcels", {"rejected_geometries": rejects})
     out = G.with_measures(core)
     return out.select("feature_id", "property_id", "brt_id", "address", "gross_area", "geometry_type", "parts",
@@ -382,10 +404,8 @@ def boundary_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.boundary_catalog(G.boundary_names(read_table(spark, tables_dir, "area_boundaries")))
 
 
-def boundary_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shapes = G.boundary_shapes(read_table(spark, tables_dir, "area_boundaries")).where(F.col("shape").isNotNull())
-    m = G.measures(F.col("shape"))
-    return shapes.select("boundary_id", "kind", *[m[k].alias(k) for k in ("min_lon", "min_lat", "max_lon", "max_lat")])
+def boundary_extents(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    return boundary_shapes(spark, tables_dir, store).select("boundary_id", "kind", "min_lon", "min_lat", "max_lon", "max_lat")
 
 
 def ingest_area_boundaries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -402,24 +422,24 @@ def ingest_area_boundaries(spark: SparkSession, tables_dir: str, store: TableSto
                        m["parts"].alias("parts"), m["rings"].alias("rings"), m["vertices"].alias("vertices"))
 
 
-def locate_properties_in_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = located_properties(spark, tables_dir)
-    return G.locate_in_boundaries(points, read_table(spark, tables_dir, "area_boundaries"))
+def locate_properties_in_boundaries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    st = _store(spark, store)
+    return G.locate_in_boundaries(property_points(spark, tables_dir, st), boundary_shapes(spark, tables_dir, st))
 
 
-def locate_points_in_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = located_properties(spark, tables_dir)
-    parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
-    return G.locate_in_parcels(points, parcels)
+def locate_points_in_parcels(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    st = _store(spark, store)
+    return G.locate_in_parcels(property_points(spark, tables_dir, st), parcel_shapes(spark, tables_dir, st))
 
 
-def neighborhood_value_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def neighborhood_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     from parcelworks.functions.text import number
 
-    points = located_properties(spark, tables_dir)
-    boundaries = read_table(spark, tables_dir, "area_boundaries")
-    located = G.locate_in_boundaries(points, boundaries.where(F.col("kind") == "neighborhood"))
-    names = G.boundary_names(boundaries).select("boundary_id", "name")
+    st = _store(spark, store)
+    points = property_points(spark, tables_dir, st)
+    polys = boundary_shapes(spark, tables_dir, st).where(F.col("kind") == "neighborhood")
+    located = G.locate_in_boundaries(points, polys)
+    names = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "name")
     v = number("market_value")
     return (
         located.join(points.select("property_id", v.alias("v")), "property_id")

@@ -27,7 +27,7 @@ def _publish_map(spark: SparkSession, tables_dir: str, st: TableStore, with_tile
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     info = PB.property_tile_info(st.read("current_predictions"), parcels, jobs.latest_assessments(spark, tables_dir))
     info = st.replace("property_tile_info", info)
-    shaped = with_geojson(info, "geometry", "shape")
+    shaped = st.replace("shaped_tile_info", with_geojson(info, "geometry", "shape"))
     X.export_features(st, "property_features", PB.tile_features(shaped))
     if with_tiles:
         TL.publish_tiles(st, shaped.where(F.col("shape").isNotNull()))

@@ -9,7 +9,8 @@ bounded micro-batches and stops; a scheduler re-runs the job as drops land.
 
 Watermarks bound the deduplication state. Copies of a repeated row share
 their event time, so a copy is always recognised while that time is inside
-the watermark window.
+the watermark window. The delay must cover the time span of one drop file
+plus any lateness: a row older than the watermark is dropped by Spark.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from parcelworks.sources.tables import stream_table
 from parcelworks.streaming.changelog import ChangeLog
 
 ASSESSMENT_DELAY = "14 days"
+# Drops of lookups are cut from stored order; requests may be up to this late.
 LOOKUP_DELAY = "30 days"
 
 
@@ -34,14 +36,15 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _deduped_assessments(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
+def _deduped_assessments(spark: SparkSession, landing: str, files_per_batch: int, delay: str = ASSESSMENT_DELAY) -> DataFrame:
     rows = stream_table(spark, landing, "assessment_rows", files_per_batch)
-    return rows.withWatermark("landed_at", ASSESSMENT_DELAY).dropDuplicates(RAW_COLUMNS)
+    return rows.withWatermark("landed_at", delay).dropDuplicates(RAW_COLUMNS)
 
 
-def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
+def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4,
+                     delay: str = ASSESSMENT_DELAY) -> DataFrame:
     """Append typed assessment rows to the core table as drops land; returns the table."""
-    typed = _deduped_assessments(spark, landing, files_per_batch).select(
+    typed = _deduped_assessments(spark, landing, files_per_batch, delay).select(
         standard_id("property_id").alias("property_id"),
         number("market_value").alias("market_value"),
         parse_date("market_value_date").alias("market_value_date"),
@@ -53,9 +56,10 @@ def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpo
     return spark.read.schema(schema).parquet(table_path)
 
 
-def tax_year_bins(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
+def tax_year_bins(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4,
+                  delay: str = ASSESSMENT_DELAY) -> DataFrame:
     """Keep assessment-row counts per tax year and $50K bin current as drops land."""
-    valid = _deduped_assessments(spark, landing, files_per_batch).select(
+    valid = _deduped_assessments(spark, landing, files_per_batch, delay).select(
         number("market_value").alias("v"), F.year(parse_date("assessment_date")).cast("bigint").alias("tax_year")
     ).where(F.col("v") > 0)
     counts = valid.groupBy("tax_year", bin_lower(F.col("v")).alias("lower_bound")).agg(
