@@ -295,7 +295,10 @@ def encode_pairs(features: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFra
     pairs = tile_pairs(features, zmin, zmax).select(
         "z", "x", "y", "feature_id", "geometry_type", *TAG_KEYS, "lon", "lat", "ring_sizes", "ring_is_outer"
     )
-    return pairs.mapInPandas(_encode_batches, ENCODED_SCHEMA)
+    # The explode multiplies rows inside the input's few partitions; spread
+    # the pairs over all cores before the Python step.
+    spread = pairs.repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInPandas(_encode_batches, ENCODED_SCHEMA)
 
 
 def build_tiles(encoded: DataFrame, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 log = logging.getLogger("parcelworks")
+# Microsecond timestamps with offset, so JSON versions keep full precision.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,13 +77,13 @@ class TableStore:
         path = f"{self.location(name)}/version={new_run_id()}"
         writer = df.write.mode("errorifexists").format(fmt)
         if fmt == "json":
-            writer = writer.option("ignoreNullFields", "false")
+            writer = writer.option("ignoreNullFields", "false").option("timestampFormat", JSON_TIMESTAMP)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         reader = self.spark.read.format(fmt)
         if fmt in ("json", "text"):
-            reader = reader.schema(df.schema)
+            reader = reader.schema(df.schema).option("timestampFormat", JSON_TIMESTAMP)
         return reader.load(path)
 
     def versions(self, name: str) -> list[str]:
