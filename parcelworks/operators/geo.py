@@ -190,6 +190,19 @@ def locate_in_parcels(points: DataFrame, polys: DataFrame, cell: float = PARCEL_
     )
 
 
+def result_extent(points: DataFrame, pad: float = 0.15) -> DataFrame:
+    """Bounding box of a result set's points, widened by ``pad`` of its width and height on each side."""
+    box = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).agg(
+        F.min("lon").alias("lo_x"), F.min("lat").alias("lo_y"), F.max("lon").alias("hi_x"), F.max("lat").alias("hi_y")
+    )
+    dx = (F.col("hi_x") - F.col("lo_x")) * F.lit(pad)
+    dy = (F.col("hi_y") - F.col("lo_y")) * F.lit(pad)
+    return box.select(
+        (F.col("lo_x") - dx).alias("min_lon"), (F.col("lo_y") - dy).alias("min_lat"),
+        (F.col("hi_x") + dx).alias("max_lon"), (F.col("hi_y") + dy).alias("max_lat"),
+    )
+
+
 def assign_tiles(parcels: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame:
     """Each usable feature against every Web Mercator tile its bounding box touches."""
     usable = parcels.where(F.col("geometry").isNotNull())

@@ -22,16 +22,21 @@ _WS = "[ \\t\\u00A0]+"
 GRAM = 3
 
 
-def rank_candidates(candidates: DataFrame, considered: int = 8, min_score: float = 50.0, enrich: int = 3) -> DataFrame:
+def rank_candidates(
+    candidates: DataFrame, considered: int = 8, min_score: float | None = 50.0, enrich: int = 3
+) -> DataFrame:
     """Confident, located candidates among the first ``considered`` of each search.
 
     location is the street part (else the address before its first comma);
     position is the 0-based order of kept candidates; the first ``enrich``
-    are marked for enrichment with property details.
+    are marked for enrichment with property details. The owner view passes
+    ``min_score=None`` (no score test) and its own ``considered``.
     """
     by_rank = Window.partitionBy("query_id").orderBy("rank")
     first = candidates.withColumn("_n", F.row_number().over(by_rank)).where(F.col("_n") <= considered)
-    kept = first.where(F.col("lat").isNotNull() & F.col("lng").isNotNull() & (F.col("score") >= min_score))
+    kept = first.where(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    if min_score is not None:
+        kept = kept.where(F.col("score") >= min_score)
     before_comma = F.substring_index("address", ",", 1)
     location = (
         F.when(F.col("street").isNotNull() & (F.col("street") != ""), F.col("street"))
@@ -103,7 +108,8 @@ def match_candidates(parsed: DataFrame, current: DataFrame) -> DataFrame:
     by_house = usable.where(F.length("street_name") < GRAM).join(props, "house_number")
     matched = by_gram.unionByName(by_house).where(F.col("location").contains(F.col("street_name")))
 
-    zip_first = ((F.col("cand_zip") != "") & (F.col("prop_zip") == F.col("cand_zip"))).cast("int")
+    same_zip = (F.col("cand_zip") != "") & (F.col("prop_zip") == F.col("cand_zip"))
+    zip_first = F.coalesce(same_zip, F.lit(False)).cast("int")
     best = matched.groupBy("query_id", "rank").agg(
         F.count(F.lit(1)).alias("matches"),
         F.min(F.struct((F.lit(1) - zip_first).alias("z"), F.col("parcel_number"))).parcel_number.alias("parcel_number"),

@@ -35,6 +35,10 @@ def _norm(v):
         return ("f", float(f"{v:.9g}"))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", float(f"{float(v):.9g}"))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
     return ("v", v)
 
 
