@@ -340,13 +340,18 @@ def publish_tiles(store, features: DataFrame, zmin: int = 12, zmax: int = 18, ma
 
 
 def write_tiles(store, tiles: DataFrame, files_root: str | None = None) -> DataFrame:
-    """Store tiles as a keyed table (partitioned by zoom) and as z/x/y.pbf files.
+    """Store tiles as a keyed table (partitioned by zoom) and, where possible, as z/x/y.pbf files.
 
-    Files are written by the executors; a retried task rewrites the same
-    bytes, so the output is idempotent. ``files_root`` must be a filesystem
-    path every executor can write (a mounted shared folder).
+    The keyed table is the durable output. Files are written by the
+    executors with plain file I/O, so they need a folder every executor can
+    write (a local or mounted shared path); a retried task rewrites the same
+    bytes, so the output is idempotent. With an object-store or HDFS root and
+    no ``files_root``, only the table is written.
     """
     table = store.replace("vector_tiles", tiles, partition_by=["z"])
-    root = files_root or store.location("vector_tile_files").replace("file:", "")
-    table.select("z", "x", "y", "tile").mapInPandas(_write_files(root), "z int, x bigint, y bigint").count()
+    root = files_root or store.location("vector_tile_files")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" not in root:
+        table.select("z", "x", "y", "tile").mapInPandas(_write_files(root), "z int, x bigint, y bigint").count()
     return table.select("z", "x", "y", "features", "dropped", "bytes")
