@@ -126,11 +126,11 @@ class TableStore:
         return f"{latest}/model" if latest else None
 
     def write_report(self, name: str, counts: dict) -> dict:
-        """Record a job's counters next to its table and log them."""
+        """Record a job's counters next to its table (one row per counter) and log them."""
         log.info("%s: %s", name, json.dumps(counts, default=str))
         row = {k: (int(v) if v is not None else None) for k, v in counts.items()}
-        schema = T.StructType([T.StructField(k, T.LongType()) for k in row])
-        self.replace(f"{name}__report", self.spark.createDataFrame([tuple(row.values())], schema), fmt="json")
+        schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("count", T.LongType())])
+        self.replace(f"{name}__report", self.spark.createDataFrame(list(row.items()), schema), fmt="json")
         return row
 
 
