@@ -1,4 +1,4 @@
-"""Geometry as Spark columns: GeoJSON and WKT parsing, measures, containment.
+"""Geometry as Spark columns: GeoJSON and WKT parsing and measures.
 
 Typed geometry is the struct ``geometry_type string, coords
 array<array<array<array<double>>>>`` (part, ring, position, lon/lat). A Polygon
@@ -151,29 +151,3 @@ def measures(geom) -> dict[str, Column]:
         "max_lon": F.array_max(xs),
         "max_lat": F.array_max(ys),
     }
-
-
-def contains_point(coords, px, py) -> Column:
-    """Even-odd ray test of a point against typed-geometry coordinates.
-
-    A point is inside when some part's rings (outer ring and holes) cross a
-    ray from it an odd number of times. The half-open edge test puts a
-    point on an edge shared by two polygons into exactly one of them.
-    """
-    coords, px, py = _col(coords), _col(px), _col(py)
-
-    def ring_crossings(ring: Column) -> Column:
-        def step(acc, i):
-            a = F.get(ring, i - 1)
-            b = F.get(ring, i)
-            ax, ay, bx, by = F.get(a, 0), F.get(a, 1), F.get(b, 0), F.get(b, 1)
-            straddles = (ay > py) != (by > py)
-            cross_x = (bx - ax) * F.try_divide(py - ay, by - ay) + ax
-            return acc + F.when(straddles & (px < cross_x), 1).otherwise(0)
-
-        return F.aggregate(F.sequence(F.lit(1), F.size(ring) - 1), F.lit(0), step)
-
-    return F.exists(
-        coords,
-        lambda part: F.aggregate(part, F.lit(0), lambda acc, ring: acc + ring_crossings(ring)) % 2 == 1,
-    )

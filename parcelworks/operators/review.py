@@ -14,7 +14,6 @@ from parcelworks.functions.text import (
     blank_to_null,
     integer_prefix,
     money_text,
-    number,
     null_to_empty,
     round_half_up,
     standard_id,
@@ -242,13 +241,3 @@ def owner_lookup_report(
             F.coalesce("peers", F.lit(0)).cast("bigint").alias("peers"),
         )
     )
-
-
-def property_values(current: DataFrame) -> DataFrame:
-    """Numeric market value and livable area of current records."""
-    return current.select(
-        "property_id",
-        number("market_value").alias("market_value"),
-        number("total_livable_area").alias("total_livable_area"),
-    )
-

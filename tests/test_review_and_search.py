@@ -1,7 +1,5 @@
 """Review tables and address search on small made-up rows."""
 
-from pyspark.sql import functions as F
-
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S

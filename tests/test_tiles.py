@@ -3,7 +3,6 @@
 import gzip
 import json
 
-from pyspark.sql import functions as F
 
 from parcelworks.functions.geometry import with_geojson
 from parcelworks.operators import tiles as T
