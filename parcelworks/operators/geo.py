@@ -190,6 +190,25 @@ def locate_in_parcels(points: DataFrame, polys: DataFrame, cell: float = PARCEL_
     )
 
 
+def area_value_summary(located: DataFrame, values: DataFrame, names: DataFrame) -> DataFrame:
+    """Properties, valued properties and mean positive value per containing boundary.
+
+    ``located`` is (property_id, kind, boundary_id), ``values`` is
+    (property_id, v) with v the numeric market value, ``names`` is
+    (boundary_id, name). Boundaries holding no property give no row.
+    """
+    return (
+        located.join(values, "property_id")
+        .groupBy("kind", "boundary_id")
+        .agg(
+            F.count(F.lit(1)).alias("properties"),
+            F.count(F.when(F.col("v") > 0, 1)).alias("valued"),
+            F.avg(F.when(F.col("v") > 0, F.col("v"))).alias("avg_market_value"),
+        )
+        .join(names, "boundary_id")
+    )
+
+
 def result_extent(points: DataFrame, pad: float = 0.15) -> DataFrame:
     """Bounding box of a result set's points, widened by ``pad`` of its width and height on each side."""
     box = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).agg(

@@ -432,26 +432,29 @@ def locate_points_in_parcels(spark: SparkSession, tables_dir: str, store: TableS
     return G.locate_in_parcels(property_points(spark, tables_dir, st), parcel_shapes(spark, tables_dir, st))
 
 
-def neighborhood_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def _area_summary(spark: SparkSession, tables_dir: str, st: TableStore, kinds: tuple[str, ...] | None) -> DataFrame:
     from parcelworks.functions.text import number
 
-    st = _store(spark, store)
     points = property_points(spark, tables_dir, st)
-    polys = boundary_shapes(spark, tables_dir, st).where(F.col("kind") == "neighborhood")
+    polys = boundary_shapes(spark, tables_dir, st)
+    if kinds:
+        polys = polys.where(F.col("kind").isin(*kinds))
     located = G.locate_in_boundaries(points, polys)
     names = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "name")
-    v = number("market_value")
-    return (
-        located.join(points.select("property_id", v.alias("v")), "property_id")
-        .groupBy("boundary_id")
-        .agg(
-            F.count(F.lit(1)).alias("properties"),
-            F.count(F.when(F.col("v") > 0, 1)).alias("valued"),
-            F.avg(F.when(F.col("v") > 0, F.col("v"))).alias("avg_market_value"),
-        )
-        .join(names, "boundary_id")
-        .select("boundary_id", "name", "properties", "valued", "avg_market_value")
-    )
+    values = points.select("property_id", number("market_value").alias("v"))
+    return G.area_value_summary(located, values, names)
+
+
+def neighborhood_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Properties and assessed values per neighborhood containing them."""
+    summary = _area_summary(spark, tables_dir, _store(spark, store), ("neighborhood",))
+    return summary.select("boundary_id", "name", "properties", "valued", "avg_market_value")
+
+
+def area_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Properties and assessed values per containing neighborhood, census tract and ZIP area."""
+    summary = _area_summary(spark, tables_dir, _store(spark, store), None)
+    return summary.select("kind", "boundary_id", "name", "properties", "valued", "avg_market_value")
 
 
 def parcel_account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

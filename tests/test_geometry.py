@@ -116,3 +116,18 @@ def test_boundary_names_and_catalog_order(spark):
     assert named == {1: "19104", 2: "Unknown", 3: "5", 4: "10", 5: "9.5 North", 6: "Alpha"}
     cat = [(r.name, r.position) for r in G.boundary_catalog(G.boundary_names(df)).where("kind = 'census_tract'").orderBy("position").collect()]
     assert cat == [("5", 1), ("9.5 North", 2), ("10", 3), ("Alpha", 4)]
+
+
+def test_area_summary_agrees_with_the_neighborhood_summary(spark, sf001):
+    from parcelworks.plans import jobs
+
+    areas = jobs.area_value_summary(spark, sf001)
+    hoods = jobs.neighborhood_value_summary(spark, sf001)
+    got = sorted(map(tuple, areas.where("kind = 'neighborhood'").drop("kind").collect()))
+    assert got == sorted(map(tuple, hoods.collect()))
+    kinds = {r.kind for r in areas.select("kind").distinct().collect()}
+    assert kinds == {"neighborhood", "census_tract", "zipcode"}
+    located = jobs.locate_properties_in_boundaries(spark, sf001)
+    per_kind = {r.kind: r.n for r in located.groupBy("kind").count().withColumnRenamed("count", "n").collect()}
+    totals = {r.kind: r.n for r in areas.groupBy("kind").sum("properties").withColumnRenamed("sum(properties)", "n").collect()}
+    assert per_kind == totals
