@@ -13,6 +13,8 @@ from parcelworks.functions.text import (
     round_half_up,
     standard_id,
     title_case,
+    utc_date,
+    utc_timestamp,
     ws_trim,
 )
 
@@ -29,5 +31,7 @@ __all__ = [
     "round_half_up",
     "standard_id",
     "title_case",
+    "utc_date",
+    "utc_timestamp",
     "ws_trim",
 ]

@@ -71,6 +71,16 @@ def blank_to_null(c) -> Column:
     return F.when(F.trim(c) != "", c)
 
 
+def utc_timestamp(text: str) -> Column:
+    """A literal timestamp read as UTC whatever the session time zone ('2026-01-01 00:00:00')."""
+    return F.lit(f"{text}+00:00").cast("timestamp")
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86400000000)).cast("int"))
+
+
 def null_to_empty(c) -> Column:
     return F.coalesce(_col(c), F.lit(""))
 

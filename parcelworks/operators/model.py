@@ -25,7 +25,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import number
+from parcelworks.functions.text import number, utc_timestamp
 from parcelworks.operators.census import CENSUS_FEATURES, with_census
 from parcelworks.functions.workers import ship_by_value
 
@@ -93,7 +93,7 @@ def train_price_model(train: DataFrame, label: str = "sale_price", ridge: float
 
 def score(model: PipelineModel, inputs: DataFrame, as_of: str | None = None) -> DataFrame:
     """Predicted value of every input row, unclamped, stamped with ``as_of`` (or now)."""
-    stamp = F.to_timestamp(F.lit(as_of)) if as_of else F.current_timestamp()
+    stamp = utc_timestamp(as_of) if as_of else F.current_timestamp()
     return model.transform(inputs).select(
         "property_id", F.col("prediction").alias("predicted_value"), stamp.alias("predicted_at")
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelworks.functions.text import number, utc_timestamp
 from parcelworks.operators import assessments as A
 from parcelworks.operators import distributions as D
 from parcelworks.operators import geo as G
@@ -184,8 +185,8 @@ def upsert_core_properties(spark: SparkSession, tables_dir: str, cutoff: str = "
     """Core table as of ``cutoff``, then later drops merged in by property id (idempotent)."""
     st = _store(spark, store)
     records = read_table(spark, tables_dir, "property_records")
-    before = records.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
-    after = records.where(F.col("landed_at") >= F.to_timestamp(F.lit(cutoff)))
+    before = records.where(F.col("landed_at") < utc_timestamp(cutoff))
+    after = records.where(F.col("landed_at") >= utc_timestamp(cutoff))
     log = st.replace("property_versions", P.version_log(before))
     core = st.replace("core_property_versions", P.summarize_versions(log))
     merged, fresh = P.merge_versions(core, log, after)
@@ -334,8 +335,6 @@ def property_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_zip_median_values(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
-    from parcelworks.functions.text import number
-
     current = current_properties(spark, tables_dir)
     v = number("market_value")
     return (
@@ -433,8 +432,6 @@ def locate_points_in_parcels(spark: SparkSession, tables_dir: str, store: TableS
 
 
 def _area_summary(spark: SparkSession, tables_dir: str, st: TableStore, kinds: tuple[str, ...] | None) -> DataFrame:
-    from parcelworks.functions.text import number
-
     points = property_points(spark, tables_dir, st)
     polys = boundary_shapes(spark, tables_dir, st)
     if kinds:

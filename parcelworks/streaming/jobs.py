@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import number, parse_date, standard_id
+from parcelworks.functions.text import number, parse_date, standard_id, utc_date
 from parcelworks.operators.assessments import BIN_WIDTH, RAW_COLUMNS, bin_lower
 from parcelworks.operators.properties import property_id, version_order
 from parcelworks.sources.tables import stream_table
@@ -132,7 +132,7 @@ def lookup_daily_counts(spark: SparkSession, landing: str, table_path: str, chec
             F.coalesce(standard_id("parcel_number"), F.lit("")).alias("parcel"),
         )
         .agg(F.count(F.lit(1)).alias("requests"))
-        .select(F.to_date("w.start").alias("day"), "surface", "parcel", "requests")
+        .select(utc_date("w.start").alias("day"), "surface", "parcel", "requests")
     )
     log = ChangeLog(spark, table_path, ["day", "surface", "parcel"])
     _run(per_parcel.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
