@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.text import number, utc_timestamp
 from parcelworks.operators.census import CENSUS_FEATURES, with_census
+from parcelworks.sources.store import shared_folder
 from parcelworks.functions.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -185,13 +186,16 @@ def least_squares_fit(rows: DataFrame, label: str = "sale_price", absorb: str =
     means = design.groupBy("_group").agg(
         F.avg("sale_price").alias("group_mean"), *[F.avg(n).alias(f"m_{n}") for n in names]
     )
+    shared_folder(spark)
+    # Read twice (QR factors, then fitted values): checkpoint into the shared
+    # folder so the inputs are not recomputed and survive executor loss.
     within = design.join(means, "_group").select(
         "property_id",
         "sale_price",
         "group_mean",
         F.array(*[F.col(n) - F.col(f"m_{n}") for n in names]).alias("w"),
         (F.col("sale_price") - F.col("group_mean")).alias("dy"),
-    )
+    ).checkpoint()
     aug = within.select(F.concat("w", F.array("dy")).alias("row"))
     groups = max(1, int(math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
     factors = aug.mapInPandas(_qr_factor, "row array<double>")
