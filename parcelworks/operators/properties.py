@@ -190,7 +190,13 @@ def merge_versions(core: DataFrame, log: DataFrame, arrivals: DataFrame) -> tupl
     """
     fresh = version_log(arrivals).join(log.select("property_id", "objectid"), ["property_id", "objectid"], "left_anti")
     updates = summarize_versions(fresh)
-    a, b = core.alias("a"), updates.alias("b")
+    # Only properties present in the drop are merged; the rest of the core
+    # table passes through an anti-join on the (small) set of changed keys,
+    # which adaptive execution broadcasts, so the core is scanned, not shuffled.
+    changed = updates.select("property_id")
+    untouched = core.join(changed, "property_id", "left_anti")
+    touched = core.join(changed, "property_id", "left_semi")
+    a, b = touched.alias("a"), updates.alias("b")
     a_key = F.struct(F.col("a.landed_at"), F.trim(F.col("a.objectid")).try_cast("bigint"), F.col("a.objectid"))
     b_key = F.struct(F.col("b.landed_at"), F.trim(F.col("b.objectid")).try_cast("bigint"), F.col("b.objectid"))
     take_b = F.col("a.property_id").isNull() | (F.col("b.property_id").isNotNull() & (b_key > a_key))
@@ -202,4 +208,4 @@ def merge_versions(core: DataFrame, log: DataFrame, arrivals: DataFrame) -> tupl
         F.least("a.first_landed_at", "b.first_landed_at").alias("first_landed_at"),
         (F.coalesce("a.versions", F.lit(0)) + F.coalesce("b.versions", F.lit(0))).alias("versions"),
     )
-    return merged, fresh
+    return untouched.select(*merged.columns).unionByName(merged), fresh

@@ -101,3 +101,23 @@ def test_match_prefers_candidate_zip_then_smallest_parcel(spark):
     got = {r.query_id: (r.matches, r.parcel_number) for r in S.match_candidates(S.parse_addresses(cands), cur).collect()}
     # Street "N" (the last token is always dropped) is a substring of SPRING GARDEN as well.
     assert got == {1: (2, "000000003"), 2: (2, "000000002"), 3: (0, None), 4: (2, "000000002")}
+
+
+def test_upsert_is_idempotent_and_keeps_the_latest_version(spark):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 6)
+    early = records(spark, [{"parcel_number": "1", "objectid": "10", "market_value": "a", "landed_at": t},
+                            {"parcel_number": "2", "objectid": "20", "market_value": "b", "landed_at": t}])
+    drop = records(spark, [{"parcel_number": "1", "objectid": "11", "market_value": "c", "landed_at": t + dt.timedelta(days=7)},
+                           {"parcel_number": "1", "objectid": "9", "market_value": "old", "landed_at": t - dt.timedelta(days=7)},
+                           {"parcel_number": "3", "objectid": "30", "market_value": "d", "landed_at": t + dt.timedelta(days=7)}])
+    log = P.version_log(early)
+    core = P.summarize_versions(log)
+    merged, fresh = P.merge_versions(core, log, drop)
+    first = sorted(map(tuple, merged.collect()))
+    again, nothing = P.merge_versions(merged, log.unionByName(fresh), drop)
+    assert nothing.count() == 0
+    assert sorted(map(tuple, again.collect())) == first
+    got = {r.property_id: (r.objectid, r.market_value, r.versions, r.first_landed_at) for r in merged.collect()}
+    assert got == {"1": ("11", "c", 3, t - dt.timedelta(days=7)), "2": ("20", "b", 1, t), "3": ("30", "d", 1, t + dt.timedelta(days=7))}
