@@ -25,6 +25,19 @@ def bin_lower(v: Column, width: float = BIN_WIDTH) -> Column:
     return F.floor(v / F.lit(width)).cast("double") * F.lit(width)
 
 
+def tax_year(*date_cols: str) -> Column:
+    """Year of the first of ``date_cols`` whose text starts with a valid yyyy-MM-dd date, else NULL.
+
+    Histograms use the assessment date alone; histories try the market-value
+    date first, then the assessment date.
+    """
+    return F.year(F.coalesce(*[parse_date(c) for c in date_cols])).cast("bigint")
+
+
+def with_tax_year(df: DataFrame, date_cols: tuple[str, ...] = ("assessment_date",), name: str = "tax_year") -> DataFrame:
+    return df.withColumn(name, tax_year(*date_cols))
+
+
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with whole-row repeats counted once."""
     return raw.select(*RAW_COLUMNS).distinct()
@@ -47,7 +60,7 @@ def valid_values(raw: DataFrame) -> DataFrame:
         distinct_rows(raw)
         .select(
             number("market_value").alias("v"),
-            F.year(parse_date("assessment_date")).cast("bigint").alias("tax_year"),
+            tax_year("assessment_date").alias("tax_year"),
             standard_id("property_id").alias("property_id"),
         )
         .where(F.col("v") > 0)
@@ -107,9 +120,7 @@ def history_rows(raw: DataFrame) -> DataFrame:
         distinct_rows(raw)
         .select(
             standard_id("property_id").alias("property_id"),
-            F.year(F.coalesce(parse_date("market_value_date"), parse_date("assessment_date")))
-            .cast("bigint")
-            .alias("year"),
+            tax_year("market_value_date", "assessment_date").alias("year"),
             number("market_value").alias("market_value"),
         )
         .where(F.col("property_id").isNotNull() & F.col("year").isNotNull() & (F.col("market_value") > 0))
@@ -146,7 +157,7 @@ def tax_year_assessments(raw: DataFrame) -> DataFrame:
     return (
         raw.select(
             standard_id("property_id").alias("property_id"),
-            F.year(parse_date("assessment_date")).cast("bigint").alias("tax_year"),
+            tax_year("assessment_date").alias("tax_year"),
             number("market_value").alias("v"),
             parse_date("market_value_date").alias("d"),
         )
