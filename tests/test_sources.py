@@ -52,3 +52,33 @@ def test_result_extent_pads_fifteen_percent(spark):
     pts = spark.createDataFrame([(0.0, 0.0), (10.0, 20.0), (None, 5.0)], "lon double, lat double")
     r = G.result_extent(pts).first()
     assert (r.min_lon, r.min_lat, r.max_lon, r.max_lat) == (-1.5, -3.0, 11.5, 23.0)
+
+
+def test_feature_shards_are_valid_collections(spark, tmp_path):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from parcelworks.functions.geometry import with_geojson
+    from parcelworks.operators import publish
+    from parcelworks.sources import export
+
+    # Made-up tile-info rows: a usable square, an unclosed ring, no geometry, and a name with an accent.
+    square = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]})
+    open_ring = json.dumps({"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1]]]})
+    rows = [(f"{i:09d}", i, float(i) if i % 2 else None, str(i), f"{i} MUÑOZ ST", g)
+            for i, g in enumerate([square] * 20 + [open_ring, None])]
+    info = spark.createDataFrame(rows, "property_id string, feature_id bigint, predicted_value double, market_value string, "
+                                       "address string, geometry string").repartition(3)
+    features = publish.tile_features(with_geojson(info, "geometry", "shape"))
+    store = TableStore(spark, str(tmp_path / "wh"))
+    export.export_features(store, "features", features)
+    folder = Path(store.latest_path("features").replace("file:", ""))
+    collections = [json.loads(p.read_text(encoding="utf-8")) for p in folder.glob("part-*") if p.stat().st_size]
+    assert all(c["type"] == "FeatureCollection" for c in collections)
+    feats = [f for c in collections for f in c["features"]]
+    assert sorted(f["properties"]["property_id"] for f in feats) == [f"{i:09d}" for i in range(20)]
+    assert any(f["properties"]["predicted_value"] is None for f in feats)
+    text = "".join(p.read_text(encoding="utf-8") for p in folder.glob("part-*"))
+    assert "MUÑOZ" in text
+    assert features.where(F.col("geometry_type") != "Polygon").count() == 0
