@@ -82,3 +82,22 @@ def test_feature_shards_are_valid_collections(spark, tmp_path):
     text = "".join(p.read_text(encoding="utf-8") for p in folder.glob("part-*"))
     assert "MUÑOZ" in text
     assert features.where(F.col("geometry_type") != "Polygon").count() == 0
+
+
+def test_chart_is_one_ordered_array_and_absent_when_empty(spark, tmp_path):
+    from pathlib import Path
+
+    from parcelworks.sources import export
+
+    bins = spark.createDataFrame([(2024, 50000.0, 100000.0, 2), (None, 0.0, 50000.0, 1), (2024, 0.0, 50000.0, 3)],
+                                 "tax_year bigint, lower_bound double, upper_bound double, property_count bigint").repartition(3)
+    store = TableStore(spark, str(tmp_path / "wh"))
+    assert export.export_chart(store, "chart", bins, ["tax_year", "lower_bound"]) == 3
+    folder = Path(store.latest_path("chart").replace("file:", ""))
+    (text,) = [p.read_text() for p in folder.glob("part-*") if p.stat().st_size]
+    records = json.loads(text)
+    assert [(r["tax_year"], r["lower_bound"]) for r in records] == [(None, 0.0), (2024, 0.0), (2024, 50000.0)]
+    assert [tuple(r) for r in export.read_chart(store, "chart", bins.schema).collect()] == [
+        (None, 0.0, 50000.0, 1), (2024, 0.0, 50000.0, 3), (2024, 50000.0, 100000.0, 2)]
+    assert export.export_chart(store, "empty", bins.limit(0), ["lower_bound"]) == 0
+    assert not store.exists("empty") and export.read_chart(store, "empty", bins.schema).count() == 0
