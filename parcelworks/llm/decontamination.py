@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelworks.functions.workers import ship_by_value
 from parcelworks.llm.texts import byte_slices, read_table, text_of
 
-ERROR_RATE = 0.05
+ERROR_RATE = 0.08
 BLOCK_CHARS = 2_000_000
 FOUND = "doc_id long, item_id long, start long, end long, distance int"
 

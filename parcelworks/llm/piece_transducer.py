@@ -11,8 +11,8 @@ encoding.
   merging the two together leaves them apart (otherwise the weight is
   infinite). Exactly one path stays finite, the one that merging finds.
 
-No piece reads across the start of a word, so words are composed one by one
-and a word met again is looked up.
+Where no piece of the model can read across, texts are cut into words; these
+are composed one by one, and a word met again is looked up.
 
 Defined results: a missing or empty text has no ids and decodes to the empty
 text; U+2581 in a text decodes to a blank, as in the library.
@@ -28,12 +28,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelworks.functions.workers import ship_by_value
-from parcelworks.llm.texts import byte_slices, read_table, text_of
+from parcelworks.llm.texts import byte_slices, kept_in_worker, read_table, text_of
 
 MARK = "▁"
 MODEL = "piece_bpe_32k.model"
 ENCODED = "doc_id long, ids array<int>, n_tokens long, restored boolean"
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 
 
 class PieceTransducer:
@@ -63,16 +63,23 @@ class PieceTransducer:
                 self.score[piece] = library.get_score(i)
                 self.written.append(piece.replace(MARK, " ").encode())
         self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}  # the longest piece that starts with these two characters
+        for piece in self.ids:
+            self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
         self.unknown = 10 - min(self.score.values())
-        if any(MARK in piece.lstrip(MARK) for piece in self.ids):
-            self.words = re.compile(r"(?s).+")
-        else:  # a line feed that no piece reads also ends a word
-            apart = "" if any("\n" in piece for piece in self.ids) else "\n"
-            self.words = re.compile(f"{apart}|{MARK}*[^{MARK}{apart}]+|{MARK}+" if apart else f"{MARK}*[^{MARK}]+|{MARK}+")
+        self.words = self._word_pattern()
         self.history: dict[str, tuple | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def _word_pattern(self) -> re.Pattern:
+        """Splits a text where no piece can read across: before blanks, around line feeds, and after a word's last letter."""
+        if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
+            return re.compile(r"(?s).+")
+        joined = {m for piece in self.ids for m in re.findall(rf"(?<=\w)[^\w{MARK}]", piece)}
+        rest = f"(?:[{re.escape(''.join(sorted(joined)))}][^{MARK}\n]*)?" if joined else ""
+        return re.compile(rf"{MARK}*[^\w{MARK}\n]*\w+{rest}|{MARK}*[^\w{MARK}\n]+|{MARK}+|\n")
+
     def _merged(self, piece: str) -> tuple | None:
         """Merges that build ``piece`` from characters: each one's score and the outermost symbols after it."""
         if piece not in self.history:
@@ -87,9 +94,14 @@ class PieceTransducer:
         return self.history[piece]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging both pieces' characters together never joins a symbol across their border."""
+        """Whether merging both pieces' characters together never joins a symbol across their border.
+
+        At the start of a word, where ``left`` is empty: whether merging makes ``right`` at all.
+        """
         key = left, right
-        if key not in self.apart:
+        if not left or self._merged(right) is None:
+            self.apart[key] = self._merged(right) is not None
+        elif key not in self.apart:
             a, b, i, j = self._merged(left), self._merged(right), 0, 0
             while True:
                 across = self.score.get(a[i][2] + b[j][1])
@@ -107,30 +119,58 @@ class PieceTransducer:
                     j += 1
         return self.apart[key]
 
-    def _shortest_path(self, word: str) -> tuple[int, ...]:
-        cost: list[float] = [0.0]
-        last: list[str] = [""]
-        for end in range(1, len(word) + 1):
-            least, piece = float("inf"), word[end - 1]
-            for start in range(max(0, end - self.longest), end):
+    def _finite_path(self, word: str) -> list[str]:
+        """The one path of finite weight through a byte-pair lattice, trying long pieces first."""
+        ids, reach, known_fit, stay_apart = self.ids, self.reach.get, self.apart.get, self._stay_apart
+        path: list[str] = []
+        closed: set[tuple[int, str]] = set()  # arcs after which no path goes on
+        start, size, left = 0, len(word), ""
+        end = reach(word[:2], 1)
+        while start < size:
+            while end > start:
                 arc = word[start:end]
-                if arc not in self.ids and start < end - 1:
-                    continue
-                if self.merges:
-                    if self._merged(arc) and (not start or self._stay_apart(last[start], arc)):
-                        least, piece = 0.0, arc
+                if arc in ids or end == start + 1:
+                    fits = known_fit((left, arc))
+                    if fits is None:
+                        fits = stay_apart(left, arc)
+                    if fits and (not closed or (start, arc) not in closed):
                         break
-                elif (total := cost[start] + (-self.score[arc] if arc in self.ids else self.unknown)) < least:
-                    least, piece = total, arc
-            cost.append(least)
+                end -= 1
+            if end > start:
+                path.append(arc)
+                left, start = arc, end
+                end = min(size, start + reach(word[start : start + 2], 1))
+            else:
+                arc = path.pop()
+                start -= len(arc)
+                closed.add((start, arc))
+                left = path[-1] if path else ""
+                end = start + len(arc) - 1
+        return path
+
+    def _cheapest_path(self, word: str) -> list[str]:
+        """The path of least weight through a unigram lattice."""
+        cost, last = [0.0], [""]
+        for end in range(1, len(word) + 1):
+            arcs = [word[start:end] for start in range(max(0, end - self.longest), end)]
+            total, piece = min(
+                (cost[end - len(arc)] + (-self.score[arc] if arc in self.ids else self.unknown), arc)
+                for arc in arcs
+                if arc in self.ids or len(arc) == 1
+            )
+            cost.append(total)
             last.append(piece)
-        ids: list[int] = []
-        end = len(word)
+        path, end = [], len(word)
         while end:
-            piece = last[end]
-            ids.extend((self.ids[piece],) if piece in self.ids else [self.byte_ids[b] for b in reversed(piece.encode())])
-            end -= len(piece)
-        return tuple(reversed(ids))
+            path.append(last[end])
+            end -= len(last[end])
+        return path[::-1]
+
+    def _shortest_path(self, word: str) -> tuple[int, ...]:
+        path = self._finite_path(word) if self.merges else self._cheapest_path(word)
+        return tuple(
+            i for piece in path for i in ((self.ids[piece],) if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
+        )
 
     def encode(self, text: str) -> list[int]:
         if not text:
@@ -161,7 +201,7 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
         import numpy as np
         import pyarrow as pa
 
-        transducer = PieceTransducer(model)
+        transducer = kept_in_worker("pieces", model, PieceTransducer)
         for part in byte_slices(batches, "text"):
             texts = part.column("text").to_pylist()
             ids, restored = [], []
@@ -185,7 +225,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        transducer = PieceTransducer(model)
+        transducer = kept_in_worker("pieces", model, PieceTransducer)
         for batch in batches:
             texts = [transducer.decode(ids or []) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])

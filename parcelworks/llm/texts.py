@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,4 +54,17 @@ def byte_slices(batches: Iterator, column: str, limit: int = BATCH_BYTES) -> Ite
             yield batch.slice(start, end - start)
 
 
+def kept_in_worker(name: str, source: bytes, build: Callable[[bytes], Any]) -> Any:
+    """``build(source)``, made once for each Python worker and kept for its later tasks.
+
+    Functions reach the workers by value, so their own globals last for one
+    task; a module of this name lasts as long as the process. One value is
+    kept for each name.
+    """
+    state = vars(sys.modules.setdefault("parcelworks_worker_state", ModuleType("parcelworks_worker_state")))
+    if state.get(name, (None,))[0] != source:
+        state[name] = source, build(source)
+    return state[name][1]
+
+
 ship_by_value(__name__)
