@@ -10,8 +10,8 @@ All work is done by column expressions. The patterns are written so that the
 regular-expression engine neither backtracks nor recurses over long runs.
 
 Defined results: spans are in code points, end exclusive; a missing text is
-empty and has none; documents are told apart by ``doc_id``; an empty table
-gives an empty result.
+empty and has none; documents are told apart by ``doc_id``, and repeated rows
+count as further documents of their words; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -103,15 +103,20 @@ def disclosing_terms(texts: DataFrame) -> DataFrame:
     ).distinct()
     known = beside.groupBy("entity", "term").count().where(F.col("count") >= LEAST_DOCUMENTS)
     known = written(known.groupBy("term").agg(F.max("count").alias("together")), "terms")
-    few = known.count() <= BROADCAST_TERMS
     every = texts.select("doc_id", F.explode(_words(F.col("text"))).alias("term"))
-    held = written(every.join(F.broadcast(known) if few else known, "term"), "held")
-    disclosing = (
-        held.groupBy("term")
-        .agg((F.max("together") / F.count_distinct("doc_id")).alias("disclosure"))
-        .where(F.col("disclosure") >= GENERALISE)
+    disclosing = written(
+        _with_terms(every, known)
+        .groupBy("term")
+        .agg((F.max("together") / F.count(F.lit(1))).alias("disclosure"))
+        .where(F.col("disclosure") >= GENERALISE),
+        "disclosing",
     )
-    return held.join(disclosing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("term", "disclosure"))).alias("terms"))
+    return _with_terms(every, disclosing).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("term", "disclosure"))).alias("terms"))
+
+
+def _with_terms(words: DataFrame, terms: DataFrame) -> DataFrame:
+    """Join on ``term``; the terms are broadcast only while they are few."""
+    return words.join(F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms, "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
