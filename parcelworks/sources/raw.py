@@ -31,13 +31,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Header CSV with every column as text; empty cells stay '' and names are lower-cased.
 
-    ``columns`` declares the expected header (no inference). Quoted fields may
-    hold commas, doubled quotes and line breaks.
+    ``columns`` declares the columns to read, found by their header names
+    whatever their order in the file. Quoted fields may hold commas, doubled
+    quotes and line breaks.
     """
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if columns is not None:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     df = normalize_columns(reader.csv(path))
+    if columns is not None:
+        df = df.select(*[c.lower() for c in columns])
     df = df.fillna("", subset=df.columns)
     return df.repartition(partitions) if partitions else df
 

@@ -27,17 +27,34 @@ class ChangeLog:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _batch_done(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int) -> bool:
         fs, p = self._fs(f"{self.path}/batch_id={batch_id}")
         if not fs.exists(p):
             return False
         return any(fs.exists(s.getPath().suffix("/_SUCCESS")) for s in fs.listStatus(p))
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+    def write_batch(self, df: DataFrame, batch_id: int, partition_by: list[str] | None = None) -> None:
         """Store one micro-batch's changed rows; a batch already stored is skipped."""
-        if self._batch_done(batch_id):
+        if self.has_batch(batch_id):
             return
-        df.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        writer = df.write.mode("errorifexists").partitionBy(*partition_by or [])
+        writer.parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    def rows(self, batch_id: int | None = None) -> DataFrame | None:
+        """The stored rows of one batch or of all complete batches; None if there are none."""
+        fs, p = self._fs(self.path)
+        if not fs.exists(p):
+            return None
+        paths = []
+        for batch in fs.listStatus(p):
+            name = batch.getPath().getName()
+            if not name.startswith("batch_id=") or (batch_id is not None and name != f"batch_id={batch_id}"):
+                continue
+            for attempt in fs.listStatus(batch.getPath()):
+                files = [f.getPath().getName() for f in fs.listStatus(attempt.getPath())]
+                if "_SUCCESS" in files and len(files) > 1:
+                    paths.append(attempt.getPath().toString())
+        return self.spark.read.option("basePath", self.path).parquet(*paths) if paths else None
 
     def current(self, schema=None) -> DataFrame:
         """The latest row of every key."""

@@ -7,10 +7,10 @@ land exactly once, and the state store carries aggregates across batches.
 Runs use ``availableNow``, which processes everything landed so far in
 bounded micro-batches and stops; a scheduler re-runs the job as drops land.
 
-Watermarks bound the deduplication state. Copies of a repeated row share
-their event time, so a copy is always recognised while that time is inside
-the watermark window. The delay must cover the time span of one drop file
-plus any lateness: a row older than the watermark is dropped by Spark.
+Assessment rows are deduplicated against the stored table, not against
+streaming state, so a row may land at any time after its neighbours. Lookup
+counts keep their state for ``LOOKUP_DELAY``; requests later than that are
+dropped by Spark.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from parcelworks.operators.properties import property_id, version_order
 from parcelworks.sources.tables import stream_table
 from parcelworks.streaming.changelog import ChangeLog
 
-ASSESSMENT_DELAY = "14 days"
-# Drops of lookups are cut from stored order; requests may be up to this late.
-LOOKUP_DELAY = "30 days"
+# Requests may be 30 days late; the minute keeps one that is exactly so late.
+LOOKUP_DELAY = "30 days 1 minute"
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,39 +35,77 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _deduped_assessments(spark: SparkSession, landing: str, files_per_batch: int, delay: str = ASSESSMENT_DELAY) -> DataFrame:
-    rows = stream_table(spark, landing, "assessment_rows", files_per_batch)
-    return rows.withWatermark("landed_at", delay).dropDuplicates(RAW_COLUMNS)
+CORE_ASSESSMENT = "property_id string, market_value double, market_value_date date, assessment_date date, landed_at timestamp"
 
 
-def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4,
-                     delay: str = ASSESSMENT_DELAY) -> DataFrame:
-    """Append typed assessment rows to the core table as drops land; returns the table."""
-    typed = _deduped_assessments(spark, landing, files_per_batch, delay).select(
+def _typed_assessments(rows: DataFrame) -> DataFrame:
+    """Typed rows with their landing day and two hashes that tell different raw rows apart."""
+    raw = [x for c in RAW_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    return rows.select(
         standard_id("property_id").alias("property_id"),
         number("market_value").alias("market_value"),
         parse_date("market_value_date").alias("market_value_date"),
         parse_date("assessment_date").alias("assessment_date"),
         "landed_at",
+        F.xxhash64(*raw).alias("row_a"),
+        F.xxhash64(F.lit(1), *raw).alias("row_b"),
+        F.coalesce(utc_date("landed_at").cast("string"), F.lit("none")).alias("landed_day"),
     )
-    _run(typed.writeStream.format("parquet").outputMode("append").option("path", table_path), checkpoint)
-    schema = "property_id string, market_value double, market_value_date date, assessment_date date, landed_at timestamp"
-    return spark.read.schema(schema).parquet(table_path)
-
-
-def tax_year_bins(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4,
-                  delay: str = ASSESSMENT_DELAY) -> DataFrame:
-    """Keep assessment-row counts per tax year and $50K bin current as drops land."""
-    valid = _deduped_assessments(spark, landing, files_per_batch, delay).select(
-        number("market_value").alias("v"), F.year(parse_date("assessment_date")).cast("bigint").alias("tax_year")
-    ).where(F.col("v") > 0)
-    counts = valid.groupBy("tax_year", bin_lower(F.col("v")).alias("lower_bound")).agg(
-        F.count(F.lit(1)).alias("property_count")
+
+
+def _accept_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int, after=None) -> None:
+    """Append the rows of each micro-batch that the table does not hold yet.
+
+    A repeated row has the same landing time, so only the table's rows of the
+    batch's landing days are compared. A batch that is replayed after a stop
+    finds itself stored. ``after(rows, batch_id)`` then gets the stored rows.
+    """
+    log = ChangeLog(spark, table_path, ["row_a", "row_b"])
+
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        if not log.has_batch(batch_id):
+            typed = _typed_assessments(batch).dropDuplicates(["row_a", "row_b"])
+            stored = log.rows()
+            if stored is not None:
+                days = [r.landed_day for r in typed.select("landed_day").distinct().collect()]
+                seen = stored.where(F.col("landed_day").isin(days)).select("row_a", "row_b")
+                typed = typed.join(seen, ["row_a", "row_b"], "left_anti")
+            log.write_batch(typed, batch_id, partition_by=["landed_day"])
+        if after is not None:
+            after(log.rows(batch_id), batch_id)
+
+    rows = stream_table(spark, landing, "assessment_rows", files_per_batch)
+    _run(rows.writeStream.foreachBatch(accept), checkpoint)
+
+
+def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
+    """Append typed assessment rows to the core table as drops land; returns the table."""
+    _accept_assessments(spark, landing, table_path, checkpoint, files_per_batch)
+    core = ChangeLog(spark, table_path, ["row_a", "row_b"]).rows()
+    columns = [c.split()[0] for c in CORE_ASSESSMENT.split(", ")]
+    return spark.createDataFrame([], CORE_ASSESSMENT) if core is None else core.select(*columns)
+
+
+def tax_year_bins(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
+    """Keep assessment-row counts per tax year and $50K bin current as drops land.
+
+    Each batch stores the counts of the rows it added; a bin's count is their sum.
+    """
+    counts = ChangeLog(spark, f"{table_path}/bins", ["tax_year", "lower_bound"])
+
+    def count(accepted: DataFrame | None, batch_id: int) -> None:
+        if accepted is not None:
+            valid = accepted.where("market_value > 0").withColumn("tax_year", F.year("assessment_date").cast("bigint"))
+            bins = valid.groupBy("tax_year", bin_lower(F.col("market_value")).alias("lower_bound"))
+            counts.write_batch(bins.agg(F.count(F.lit(1)).alias("property_count")), batch_id)
+
+    _accept_assessments(spark, landing, f"{table_path}/rows", checkpoint, files_per_batch, count)
+    current = counts.rows()
+    if current is None:
+        current = spark.createDataFrame([], "tax_year bigint, lower_bound double, property_count bigint")
+    return current.groupBy("tax_year", "lower_bound").agg(F.sum("property_count").alias("property_count")).select(
+        "tax_year", "lower_bound", (F.col("lower_bound") + F.lit(BIN_WIDTH)).alias("upper_bound"), "property_count"
     )
-    log = ChangeLog(spark, table_path, ["tax_year", "lower_bound"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
-    current = log.current("tax_year bigint, lower_bound double, property_count bigint")
-    return current.select("tax_year", "lower_bound", (F.col("lower_bound") + F.lit(BIN_WIDTH)).alias("upper_bound"), "property_count")
 
 
 def latest_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:

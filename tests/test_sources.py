@@ -18,6 +18,13 @@ def test_raw_csv_keeps_quotes_newlines_and_blanks(spark, tmp_path):
     assert sorted(map(tuple, df.collect())) == [("001", '12 "A" ST, REAR', "SMITH\nJOHN"), ("002", "", "")]
 
 
+def test_raw_csv_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / "reordered.csv"
+    path.write_text("Owner_1,PARCEL_NUMBER,Extra\nSMITH,001,x\n", encoding="utf-8")
+    df = raw.read_raw_csv(spark, str(path), ["PARCEL_NUMBER", "Owner_1"])
+    assert [r.asDict() for r in df.collect()] == [{"parcel_number": "001", "owner_1": "SMITH"}]
+
+
 def test_feature_collection_rows_keep_null_geometry(spark, tmp_path):
     coll = {"type": "FeatureCollection", "features": [
         {"type": "Feature", "properties": {"BRT_ID": "1", "GROSS_AREA": 12.5}, "geometry": {"type": "Point", "coordinates": [1, 2]}},

@@ -45,14 +45,27 @@ def test_assessment_streams_survive_a_restart(spark, tmp_path):
     assert again.count() == core.count()
 
 
+def test_assessments_may_land_in_any_order(spark, tmp_path):
+    weeks = [0, 8, 9, 1, 10, 8]
+    drops = [(f"{i:02d}", [_rows(week, str(week), "70000", "2024-01-01")]) for i, week in enumerate(weeks)]
+    landing = str(tmp_path / "landing")
+    _drops(spark, landing, drops, ASSESSMENT_ROWS)
+    core = S.assessment_drops(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
+    bins = S.tax_year_bins(spark, landing, str(tmp_path / "b"), str(tmp_path / "d"), files_per_batch=1)
+    assert sorted(r.landed_at for r in core.collect()) == sorted({rows[0][4] for _, rows in drops})
+    assert [r.property_count for r in bins.collect()] == [5]
+
+
 def test_lookup_counts_accept_late_rows_and_repeats(spark, tmp_path):
     t = dt.datetime(2025, 3, 10, 12)
     drops = [("00", [(1, "123", "19104", t, "owner_view"), (2, " 000000123", "", t, "owner_view")]),
              ("01", [(3, "", "", t + dt.timedelta(days=1), "search"), (1, "123", "19104", t, "owner_view")]),
-             ("02", [(4, "555", "", t - dt.timedelta(days=20), "owner_view")])]
+             ("02", [(4, "555", "", t - dt.timedelta(days=20), "owner_view")]),
+             ("03", [(5, "555", "", t - dt.timedelta(days=29), "reviewer")])]
     landing = str(tmp_path / "landing")
     _drops(spark, landing, drops, LOOKUP_REQUESTS)
     got = S.lookup_daily_counts(spark, landing, str(tmp_path / "t"), str(tmp_path / "c"), files_per_batch=1)
     rows = {(r.day.isoformat(), r.surface): (r.requests, r.parcels) for r in got.collect()}
-    assert rows == {("2025-03-10", "owner_view"): (2, 1), ("2025-03-11", "search"): (1, 0), ("2025-02-18", "owner_view"): (1, 1)}
-    assert got.agg(F.sum("requests")).first()[0] == 4
+    assert rows == {("2025-03-10", "owner_view"): (2, 1), ("2025-03-11", "search"): (1, 0), ("2025-02-18", "owner_view"): (1, 1),
+                    ("2025-02-09", "reviewer"): (1, 1)}
+    assert got.agg(F.sum("requests")).first()[0] == 5
