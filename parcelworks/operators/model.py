@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +36,22 @@ CATEGORY_FEATURES = ["number_of_bathrooms", "interior_condition", "quality_grade
 NUMERIC_FEATURES = ["log_livable_area", *CENSUS_FEATURES]
 HOLDOUT_PERCENT = 20
 RIDGE = 1e-6
+ZIP_SLOTS = 1 << 16
 # Category label shared by NULL and '' codes.
 MISSING = "(missing)"
 
 
-def model_inputs(records: DataFrame, census_zip: DataFrame) -> DataFrame:
-    """The ten model features of each record; census figures by exact ZIP text (left join)."""
+def model_inputs(records: DataFrame, census_zip: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """The ten model features of each record and the columns to ``keep``; census figures by exact ZIP text (left join)."""
     base = records.select(
         "property_id",
         F.log(number("total_livable_area")).alias("log_livable_area"),
         *CATEGORY_FEATURES,
+        *keep,
     )
+    kept = base.columns[2 + len(CATEGORY_FEATURES) :]
     joined = with_census(base, census_zip)
-    return joined.select("property_id", "log_livable_area", *CATEGORY_FEATURES[:-1], "zip_code", *CENSUS_FEATURES)
+    return joined.select("property_id", "log_livable_area", *CATEGORY_FEATURES, *CENSUS_FEATURES, *kept)
 
 
 def holdout_flag(key: Column, percent: int = HOLDOUT_PERCENT) -> Column:
@@ -72,21 +75,25 @@ def numeric_means(df: DataFrame) -> dict[str, float]:
 
 
 def train_price_model(train: DataFrame, label: str = "sale_price", ridge: float = RIDGE) -> PipelineModel:
-    """Fit the pipeline (mean fill, one indicator per seen category, linear regression).
+    """Fit the pipeline (mean fill, indicators of the codes, linear regression).
 
-    NULL and '' share one missing category; a category unseen in training
-    maps to no indicator, so scoring never fails on new codes.
+    NULL and '' share one missing category. The short code lists get one
+    indicator per seen value, and a value unseen in training maps to none, so
+    scoring never fails on new codes. ZIP texts grow with the city (nine
+    digits name a few houses), so they are hashed to ``ZIP_SLOTS`` indicators
+    without a list of them, and one iterative solver serves every size.
     """
     means = numeric_means(train)
-    idx = [f"{c}__i" for c in CATEGORY_FEATURES]
-    ohe = [f"{c}__o" for c in CATEGORY_FEATURES]
+    codes = [c for c in CATEGORY_FEATURES if c != "zip_code"]
+    idx = [f"{c}__i" for c in codes]
+    ohe = [f"{c}__o" for c in codes]
     stages = [
         _mean_fill_stage(means),
-        StringIndexer(inputCols=[f"{c}__c" for c in CATEGORY_FEATURES], outputCols=idx, handleInvalid="keep",
-                      stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=[f"{c}__c" for c in codes], outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True),
-        VectorAssembler(inputCols=[f"{c}__f" for c in NUMERIC_FEATURES] + ohe, outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction", solver="normal",
+        FeatureHasher(inputCols=["zip_code__c"], outputCol="zip_code__o", numFeatures=ZIP_SLOTS),
+        VectorAssembler(inputCols=[f"{c}__f" for c in NUMERIC_FEATURES] + ohe + ["zip_code__o"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction", solver="l-bfgs", maxIter=200,
                          regParam=ridge, elasticNetParam=0.0, fitIntercept=True, standardization=True),
     ]
     return Pipeline(stages=stages).fit(train)

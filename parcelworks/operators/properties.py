@@ -120,92 +120,46 @@ def quarantine_property_rows(records: DataFrame) -> DataFrame:
 RESIDENTIAL_CATEGORIES = ("1", "2", "3")
 
 
-def scoring_population(current: DataFrame, min_area: float = 100.0) -> DataFrame:
-    """Residential or mixed-use properties with a livable area above ``min_area``; sold or not."""
-    area = number("total_livable_area")
-    return current.where(F.col("category_code").isin(*RESIDENTIAL_CATEGORIES) & (area > min_area)).select(
-        "property_id", area.alias("total_livable_area"), "category_code", "zip_code"
-    )
+def residential(current: DataFrame, min_area: float = 100.0) -> DataFrame:
+    """Residential or mixed-use records with a livable area above ``min_area``, sold or not, with all their columns."""
+    return current.where(F.col("category_code").isin(*RESIDENTIAL_CATEGORIES) & (number("total_livable_area") > min_area))
+
+
+def scoring_population(current: DataFrame) -> DataFrame:
+    """Every property the price model scores, with the figures that chose it."""
+    return residential(current).select("property_id", number("total_livable_area").alias("total_livable_area"), "category_code", "zip_code")
 
 
-def training_population(
+def sold_residential(
     current: DataFrame,
     min_price: float = 5000.0,
     max_price: float = 2000000.0,
     min_area: float = 100.0,
     min_sale_year: str = "2010",
 ) -> DataFrame:
-    """Sold residential properties the price model learns from.
+    """The records the price model learns from, with all their columns.
 
     Price bounds and the area bound are strict; the sale year test compares
     the first four characters of sale_date as text, so 'N/A' passes and ''
     does not.
     """
     price = number("sale_price")
-    area = number("total_livable_area")
-    keep = (
+    return current.where(
         (price > min_price)
         & (price < max_price)
-        & (area > min_area)
+        & (number("total_livable_area") > min_area)
         & (F.substring("sale_date", 1, 4) >= F.lit(min_sale_year))
         & F.col("category_code").isin(*RESIDENTIAL_CATEGORIES)
     )
-    return current.where(keep).select(
+
+
+def training_population(current: DataFrame) -> DataFrame:
+    """Sold residential properties, with the figures that chose them."""
+    return sold_residential(current).select(
         "property_id",
-        price.alias("sale_price"),
-        area.alias("total_livable_area"),
+        number("sale_price").alias("sale_price"),
+        number("total_livable_area").alias("total_livable_area"),
         "sale_date",
         "category_code",
         "zip_code",
     )
-
-
-VERSION_LOG_COLUMNS = ["property_id", "objectid", "landed_at", "market_value"]
-
-
-def version_log(records: DataFrame) -> DataFrame:
-    """Distinct record versions (one per objectid) of non-blank properties."""
-    return (
-        records.select(property_id().alias("property_id"), "objectid", "landed_at", "market_value")
-        .where(F.col("property_id") != "")
-        .dropDuplicates(["property_id", "objectid"])
-    )
-
-
-def summarize_versions(versions: DataFrame) -> DataFrame:
-    """Current record, first landing and version count per property."""
-    return versions.groupBy("property_id").agg(
-        F.max_by(F.struct("objectid", "landed_at", "market_value"), version_order()).alias("cur"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select("property_id", "cur.objectid", "cur.landed_at", "cur.market_value", "first_landed_at", "versions")
-
-
-def merge_versions(core: DataFrame, log: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert newly landed records into the core table, idempotently.
-
-    ``log`` holds the versions already merged; arrivals whose (property_id,
-    objectid) is in it change nothing, so re-applying a drop is a no-op.
-    Returns the new core table and the versions to append to the log.
-    """
-    fresh = version_log(arrivals).join(log.select("property_id", "objectid"), ["property_id", "objectid"], "left_anti")
-    updates = summarize_versions(fresh)
-    # Only properties present in the drop are merged; the rest of the core
-    # table passes through an anti-join on the (small) set of changed keys,
-    # which adaptive execution broadcasts, so the core is scanned, not shuffled.
-    changed = updates.select("property_id")
-    untouched = core.join(changed, "property_id", "left_anti")
-    touched = core.join(changed, "property_id", "left_semi")
-    a, b = touched.alias("a"), updates.alias("b")
-    a_key = F.struct(F.col("a.landed_at"), F.trim(F.col("a.objectid")).try_cast("bigint"), F.col("a.objectid"))
-    b_key = F.struct(F.col("b.landed_at"), F.trim(F.col("b.objectid")).try_cast("bigint"), F.col("b.objectid"))
-    take_b = F.col("a.property_id").isNull() | (F.col("b.property_id").isNotNull() & (b_key > a_key))
-    merged = a.join(b, F.col("a.property_id") == F.col("b.property_id"), "full_outer").select(
-        F.coalesce("a.property_id", "b.property_id").alias("property_id"),
-        F.when(take_b, F.col("b.objectid")).otherwise(F.col("a.objectid")).alias("objectid"),
-        F.when(take_b, F.col("b.landed_at")).otherwise(F.col("a.landed_at")).alias("landed_at"),
-        F.when(take_b, F.col("b.market_value")).otherwise(F.col("a.market_value")).alias("market_value"),
-        F.least("a.first_landed_at", "b.first_landed_at").alias("first_landed_at"),
-        (F.coalesce("a.versions", F.lit(0)) + F.coalesce("b.versions", F.lit(0))).alias("versions"),
-    )
-    return untouched.select(*merged.columns).unionByName(merged), fresh

@@ -7,7 +7,9 @@ written rows read back, so the returned frame is what readers will see.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelworks.functions.text import number, utc_timestamp
@@ -20,7 +22,7 @@ from parcelworks.operators import review as R
 from parcelworks.operators import search as S
 from parcelworks.operators.census import census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
-from parcelworks.sources.store import TableStore, run_store
+from parcelworks.sources.store import TableStore, run_store, shared_folder
 from parcelworks.sources.tables import read_table
 
 
@@ -28,6 +30,12 @@ def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
     return store or run_store(spark)
 
 
+def warehouse(spark: SparkSession, tables_dir: str) -> TableStore:
+    """The lasting store of what is derived from the tables in ``tables_dir``: a later job finds what an earlier one stored."""
+    name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{shared_folder(spark)}/parcelworks/warehouse/{name}")
+
+
 def current_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per parcel of the landed property extract."""
     return P.current_records(read_table(spark, tables_dir, "property_records"))
@@ -63,9 +71,10 @@ def boundary_shapes(spark: SparkSession, tables_dir: str, store: TableStore | No
 # ---------------------------------------------------------------- assessments
 
 
-def tax_year_assessment_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assessment rows per tax year and $50K value bin (the flagship histogram)."""
-    return A.tax_year_bins(read_table(spark, tables_dir, "assessment_rows"))
+def tax_year_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the table of assessment rows per tax year and $50K value bin (the flagship histogram)."""
+    bins = A.tax_year_bins(read_table(spark, tables_dir, "assessment_rows"))
+    return (store or warehouse(spark, tables_dir)).replace("tax_year_assessment_bins", bins)
 
 
 def load_core_assessments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -156,8 +165,8 @@ def export_latest_year_chart(spark: SparkSession, tables_dir: str, store: TableS
 
 def export_tax_year_bins_chart(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish every tax year's bins (NULL year first) as one ordered JSON array."""
-    bins = tax_year_assessment_bins(spark, tables_dir)
     st = _store(spark, store)
+    bins = tax_year_assessment_bins(spark, tables_dir, st)
     n = X.export_chart(st, "tax_year_bins_chart", bins, ["tax_year", "lower_bound"])
     st.write_report("tax_year_bins_chart", {"records": n})
     return X.read_chart(st, "tax_year_bins_chart", bins.schema)
@@ -219,15 +228,13 @@ def census_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census_coverage(scoring_population(spark, tables_dir), read_table(spark, tables_dir, "zip_census"))
 
 
-def _inputs(spark: SparkSession, tables_dir: str, current: DataFrame, population: DataFrame) -> DataFrame:
-    scoped = current.join(population.select("property_id"), "property_id", "left_semi")
-    return M.model_inputs(scoped, census_by_zip(read_table(spark, tables_dir, "zip_census")))
+def _inputs(spark: SparkSession, tables_dir: str, records: DataFrame, *keep: Column) -> DataFrame:
+    return M.model_inputs(records, census_by_zip(read_table(spark, tables_dir, "zip_census")), keep)
 
 
 def assessment_inputs(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the derived model-input table: ten features per scored property."""
-    current = current_properties(spark, tables_dir)
-    inputs = _inputs(spark, tables_dir, current, P.scoring_population(current))
+    inputs = _inputs(spark, tables_dir, P.residential(current_properties(spark, tables_dir)))
     return _store(spark, store).replace("assessment_inputs", inputs)
 
 
@@ -237,9 +244,8 @@ def split_training_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _training_frame(spark: SparkSession, tables_dir: str, current: DataFrame) -> DataFrame:
     """Training population inputs with the label and the held-out flag."""
-    pop = P.training_population(current)
-    labeled = _inputs(spark, tables_dir, current, pop).join(pop.select("property_id", "sale_price"), "property_id")
-    return labeled.join(M.split_inputs(pop), "property_id")
+    inputs = _inputs(spark, tables_dir, P.sold_residential(current), number("sale_price").alias("sale_price"))
+    return inputs.withColumn("is_holdout", M.holdout_flag(F.col("property_id")))
 
 
 def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame):
@@ -251,7 +257,7 @@ def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current
 
 def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Fit on the train side, replace the stored model, report held-out R²."""
-    st = _store(spark, store)
+    st = store or warehouse(spark, tables_dir)
     frame, model = _fit_and_store(spark, tables_dir, st, current_properties(spark, tables_dir))
     scored = model.transform(frame).select("is_holdout", F.col("sale_price").alias("y"), F.col("prediction").alias("p"))
     metrics = M.fit_metrics(scored, "is_holdout")
@@ -280,16 +286,16 @@ def _stored_model(spark: SparkSession, tables_dir: str, st: TableStore, current:
 def score_properties(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 00:00:00",
                      store: TableStore | None = None) -> DataFrame:
     """Apply the stored model to every scoring-population property; replace current predictions."""
-    st = _store(spark, store)
+    st = store or warehouse(spark, tables_dir)
     current = current_properties(spark, tables_dir)
     model = _stored_model(spark, tables_dir, st, current)
-    inputs = _inputs(spark, tables_dir, current, P.scoring_population(current))
+    inputs = _inputs(spark, tables_dir, P.residential(current))
     return st.replace("current_predictions", M.score(model, inputs, as_of))
 
 
 def evaluate_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Accuracy of the stored model's predictions on the train and held-out sides."""
-    st = _store(spark, store)
+    st = store or warehouse(spark, tables_dir)
     preds = score_properties(spark, tables_dir, store=st)
     pop = training_population(spark, tables_dir)
     sides = pop.select("property_id", F.col("sale_price").alias("y")).join(M.split_inputs(pop), "property_id")
@@ -301,23 +307,20 @@ def evaluate_price_model(spark: SparkSession, tables_dir: str, store: TableStore
 
 def current_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bin the stored model's predictions in $50K bins; replace the derived predicted-bins table."""
-    st = _store(spark, store)
+    st = store or warehouse(spark, tables_dir)
     preds = score_properties(spark, tables_dir, store=st)
     return st.replace("current_assessment_bins", D.value_bins(preds))
 
 
 def fit_price_model_least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact least-squares fitted sale prices over the whole training population."""
-    current = current_properties(spark, tables_dir)
-    pop = P.training_population(current)
-    rows = _inputs(spark, tables_dir, current, pop).join(pop.select("property_id", "sale_price"), "property_id")
+    rows = _training_frame(spark, tables_dir, current_properties(spark, tables_dir))
     return M.least_squares_fit(rows)
 
 
 def screen_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations of candidate features left out of the model, over the training population."""
-    current = current_properties(spark, tables_dir)
-    records = current.join(P.training_population(current).select("property_id"), "property_id", "left_semi")
+    records = P.sold_residential(current_properties(spark, tables_dir))
     return M.pairwise_correlations(M.screening_variables(records))
 
 

@@ -34,6 +34,14 @@ def _publish_map(spark: SparkSession, tables_dir: str, st: TableStore, with_tile
     return info
 
 
+def _publish_charts(st: TableStore) -> DataFrame:
+    """Both chart files of the reviewer page, from the bins stored before; returns the records of each."""
+    charts = {"tax_year_bins_chart": ("tax_year_assessment_bins", ["tax_year", "lower_bound"]),
+              "predicted_chart": ("current_assessment_bins", ["lower_bound"])}
+    counts = [(chart, X.export_chart(st, chart, st.read(table), order)) for chart, (table, order) in charts.items()]
+    return st.replace("published_charts", st.spark.createDataFrame(counts, "chart string, records bigint"))
+
+
 def weekly_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None, with_tiles: bool = True) -> DataFrame:
     """Run (or resume) the weekly refresh; returns one row per stage with its row count and status."""
     st = run_store(spark, run_id)
@@ -46,10 +54,10 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = No
         ("model_inputs", lambda: jobs.assessment_inputs(spark, tables_dir, store=st)),
         ("train", lambda: jobs.train_price_model(spark, tables_dir, store=st)),
         ("score", lambda: jobs.score_properties(spark, tables_dir, store=st)),
-        ("tax_year_bins", lambda: st.replace("tax_year_assessment_bins", jobs.tax_year_assessment_bins(spark, tables_dir))),
+        ("tax_year_bins", lambda: jobs.tax_year_assessment_bins(spark, tables_dir, store=st)),
         ("predicted_bins", lambda: st.replace("current_assessment_bins", D.value_bins(st.read("current_predictions")))),
         ("tax_year_assessments", lambda: jobs.tax_year_assessments(spark, tables_dir, store=st)),
-        ("publish_charts", lambda: jobs.export_tax_year_bins_chart(spark, tables_dir, store=st)),
+        ("publish_charts", lambda: _publish_charts(st)),
         ("publish_histories", lambda: jobs.export_property_histories(spark, tables_dir, store=st)),
         ("publish_map", lambda: _publish_map(spark, tables_dir, st, with_tiles)),
     ]

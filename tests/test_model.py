@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from parcelworks.operators import model as M
+from parcelworks.plans import jobs
 
 INPUTS = ("property_id string, log_livable_area double, number_of_bathrooms string, interior_condition string, "
           "quality_grade string, garage_spaces string, central_air string, zip_code string, median_hh_incomeE double, "
@@ -63,6 +64,31 @@ def test_training_keeps_mean_and_scores_unseen_categories(spark):
     assert np.isfinite(p.predicted_value)
 
 
+def test_trains_with_as_many_zip_texts_as_properties(spark):
+    rows = spark.range(50_000).select(
+        F.format_string("%09d", "id").alias("property_id"), (6 + F.rand(1)).alias("log_livable_area"),
+        *[F.lit("1").alias(c) for c in M.CATEGORY_FEATURES[:-1]], F.format_string("19%07d", "id").alias("zip_code"),
+        *[F.lit(0.5).alias(c) for c in M.CENSUS_FEATURES])
+    rows = rows.withColumn("sale_price", 1000 * F.col("log_livable_area"))
+    scored = M.score(M.train_price_model(rows), rows).join(rows, "property_id")
+    mean_p, mean_y = scored.agg(F.avg("predicted_value"), F.avg("sale_price")).first()
+    assert abs(mean_p - mean_y) / mean_y < 1e-3
+
+
+def test_scoring_uses_the_model_that_training_stored(spark, data_root, monkeypatch):
+    tables = str(data_root / "sf0.01")
+    assert jobs.train_price_model(spark, tables).first().r2_holdout > 0
+    monkeypatch.setattr(M, "train_price_model", None)
+    assert jobs.score_properties(spark, tables).count() > 0
+
+
+def test_training_frame_scans_the_records_once(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    frame = jobs._training_frame(spark, tables, jobs.current_properties(spark, tables))
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # the property records and the census
+
+
 def test_split_depends_on_the_id_alone(spark):
     ids = spark.range(5000).select(F.format_string("%09d", "id").alias("property_id"))
     a = {r.property_id: r.is_holdout for r in M.split_inputs(ids).collect()}
