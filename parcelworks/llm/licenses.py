@@ -61,7 +61,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     sized = segments.select("doc_id", word_bigrams(F.col("segment")).alias("bigrams")).withColumn("n_bigrams", F.size("bigrams"))
     common = F.size(F.array_intersect("bigrams", "template"))
     found = (
-        sized.join(_templates_by_size(docs.sparkSession, templates, least), "n_bigrams")
+        sized.join(F.broadcast(_templates_by_size(docs.sparkSession, templates, least)), "n_bigrams")  # a short fixed list
         .select("doc_id", "license", "bigrams", (2 * common / (F.size("bigrams") + F.size("template"))).alias("dice"))
         .where(F.col("dice") >= least)
     )
