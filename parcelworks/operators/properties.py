@@ -53,6 +53,27 @@ def current_records(records: DataFrame) -> DataFrame:
     )
 
 
+def change_log(records: DataFrame) -> DataFrame:
+    """Every field that differs between a record's version and the one before it; a missing value reads as ''.
+
+    A repeated row follows its own copy and so changes nothing.
+    """
+    fields = [c for c in records.columns if c not in ("objectid", "landed_at")]
+    in_order = Window.partitionBy("property_id").orderBy("landed_at", F.trim("objectid").try_cast("bigint"), "objectid")
+    versions = (
+        records.select(property_id().alias("property_id"), "objectid", "landed_at",
+                       F.array(*[F.coalesce(F.col(c), F.lit("")) for c in fields]).alias("new_value"))
+        .where(F.col("property_id") != "")
+        .withColumn("old_value", F.lag("new_value").over(in_order))
+        .where(F.col("old_value") != F.col("new_value"))
+    )
+    names = F.array(*[F.lit(c.lower()) for c in fields]).alias("column_name")
+    changes = versions.select("property_id", "objectid", "landed_at", names, "old_value", "new_value")
+    return changes.select(
+        "property_id", "objectid", "landed_at", F.inline(F.arrays_zip("column_name", "old_value", "new_value"))
+    ).where(F.col("old_value") != F.col("new_value"))
+
+
 def _shape_body(shape_col: str) -> Column:
     """The shape text after its first ';' (an SRID prefix), trimmed."""
     shape = F.col(shape_col)
@@ -163,3 +184,51 @@ def training_population(current: DataFrame) -> DataFrame:
         "category_code",
         "zip_code",
     )
+
+
+def version_log(records: DataFrame) -> DataFrame:
+    """Distinct record versions (one per objectid) of non-blank properties."""
+    return (
+        records.select(property_id().alias("property_id"), "objectid", "landed_at", "market_value")
+        .where(F.col("property_id") != "")
+        .dropDuplicates(["property_id", "objectid"])
+    )
+
+
+def summarize_versions(versions: DataFrame) -> DataFrame:
+    """Current record, first landing and version count per property."""
+    return versions.groupBy("property_id").agg(
+        F.max_by(F.struct("objectid", "landed_at", "market_value"), version_order()).alias("cur"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.count(F.lit(1)).alias("versions"),
+    ).select("property_id", "cur.objectid", "cur.landed_at", "cur.market_value", "first_landed_at", "versions")
+
+
+def merge_versions(core: DataFrame, log: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert newly landed records into the core table, idempotently.
+
+    ``log`` holds the versions already merged; arrivals whose (property_id,
+    objectid) is in it change nothing, so re-applying a drop is a no-op.
+    Returns the new core table and the versions to append to the log.
+    """
+    fresh = version_log(arrivals).join(log.select("property_id", "objectid"), ["property_id", "objectid"], "left_anti")
+    updates = summarize_versions(fresh)
+    # Only properties present in the drop are merged; the rest of the core
+    # table passes through an anti-join on the (small) set of changed keys,
+    # which adaptive execution broadcasts, so the core is scanned, not shuffled.
+    changed = updates.select("property_id")
+    untouched = core.join(changed, "property_id", "left_anti")
+    touched = core.join(changed, "property_id", "left_semi")
+    a, b = touched.alias("a"), updates.alias("b")
+    a_key = F.struct(F.col("a.landed_at"), F.trim(F.col("a.objectid")).try_cast("bigint"), F.col("a.objectid"))
+    b_key = F.struct(F.col("b.landed_at"), F.trim(F.col("b.objectid")).try_cast("bigint"), F.col("b.objectid"))
+    take_b = F.col("a.property_id").isNull() | (F.col("b.property_id").isNotNull() & (b_key > a_key))
+    merged = a.join(b, F.col("a.property_id") == F.col("b.property_id"), "full_outer").select(
+        F.coalesce("a.property_id", "b.property_id").alias("property_id"),
+        F.when(take_b, F.col("b.objectid")).otherwise(F.col("a.objectid")).alias("objectid"),
+        F.when(take_b, F.col("b.landed_at")).otherwise(F.col("a.landed_at")).alias("landed_at"),
+        F.when(take_b, F.col("b.market_value")).otherwise(F.col("a.market_value")).alias("market_value"),
+        F.least("a.first_landed_at", "b.first_landed_at").alias("first_landed_at"),
+        (F.coalesce("a.versions", F.lit(0)) + F.coalesce("b.versions", F.lit(0))).alias("versions"),
+    )
+    return untouched.select(*merged.columns).unionByName(merged), fresh
