@@ -140,6 +140,40 @@ def result_stats(current: DataFrame, by: str = "zip_code") -> DataFrame:
     )
 
 
+def sales_ratios(sales: DataFrame) -> DataFrame:
+    """How closely (median_ratio, cod) and evenly (prd) assessed values follow sale prices in each boundary.
+
+    ``sales`` carries boundary_id, assessed and sale_price, both above 0. The
+    median is exact: it is ranked among the ratios between two estimated
+    percentiles around it, about a fiftieth of a large boundary's sales.
+    """
+    ratio = F.col("ratio")
+    rated = sales.select("boundary_id", "assessed", "sale_price", (F.col("assessed") / F.col("sale_price")).alias("ratio"))
+    totals = rated.groupBy("boundary_id").agg(
+        F.count(F.lit(1)).alias("sales"),
+        (F.avg("ratio") / (F.sum("assessed") / F.sum("sale_price"))).alias("prd"),
+        F.percentile_approx("ratio", [0.49, 0.51]).alias("around"),
+    )
+    low, high = F.get("around", F.lit(0)), F.get("around", F.lit(1))
+    placed = rated.join(totals, "boundary_id")
+    below = placed.groupBy("boundary_id").agg(F.count_if(ratio < low).alias("below"))
+    rank = F.col("below") + F.row_number().over(Window.partitionBy("boundary_id").orderBy("ratio"))
+    medians = (
+        placed.where(ratio.between(low, high))
+        .join(below, "boundary_id")
+        .withColumn("rank", rank)
+        .where(F.col("rank").between(F.floor((F.col("sales") + 1) / 2), F.floor(F.col("sales") / 2) + 1))
+        .groupBy("boundary_id")
+        .agg(F.avg("ratio").alias("median_ratio"))
+    )
+    spread = (
+        rated.join(medians, "boundary_id")
+        .groupBy("boundary_id", "median_ratio")
+        .agg((100 * F.avg(F.abs(ratio - F.col("median_ratio"))) / F.col("median_ratio")).alias("cod"))
+    )
+    return totals.join(spread, "boundary_id").select("boundary_id", "sales", "median_ratio", "cod", "prd")
+
+
 def lookup_keys(requests: DataFrame, col: str = "parcel_number") -> DataFrame:
     """Distinct standard parcel ids asked for; blank ones dropped."""
     return requests.select(standard_id(col).alias("parcel_number")).where(F.col("parcel_number").isNotNull()).distinct()

@@ -90,10 +90,10 @@ def match_candidates(parsed: DataFrame, current: DataFrame) -> DataFrame:
     smallest parcel number. Candidates with an empty house number or street
     name match nothing but still get a row.
     """
-    cands = parsed.select(
-        "query_id", "rank", "house_number", "street_name", F.col("zip_code").alias("cand_zip")
-    )
-    usable = cands.where((F.col("house_number") != "") & (F.col("street_name") != ""))
+    searched = ["house_number", "street_name", "cand_zip"]
+    cands = parsed.select("query_id", "rank", "house_number", "street_name", null_to_empty("zip_code").alias("cand_zip"))
+    # An address is matched once, however many searches ask for it.
+    usable = cands.where((F.col("house_number") != "") & (F.col("street_name") != "")).select(*searched).distinct()
     props = current.select(
         F.col("property_id").alias("parcel_number"),
         F.col("house_number"),
@@ -110,11 +110,11 @@ def match_candidates(parsed: DataFrame, current: DataFrame) -> DataFrame:
 
     same_zip = (F.col("cand_zip") != "") & (F.col("prop_zip") == F.col("cand_zip"))
     zip_first = F.coalesce(same_zip, F.lit(False)).cast("int")
-    best = matched.groupBy("query_id", "rank").agg(
+    best = matched.groupBy(*searched).agg(
         F.count(F.lit(1)).alias("matches"),
         F.min(F.struct((F.lit(1) - zip_first).alias("z"), F.col("parcel_number"))).parcel_number.alias("parcel_number"),
     )
-    return cands.select("query_id", "rank").join(best, ["query_id", "rank"], "left").select(
+    return cands.join(best, searched, "left").select(
         "query_id", "rank", F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"), "parcel_number"
     )
 

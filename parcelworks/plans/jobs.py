@@ -212,6 +212,11 @@ def validate_property_extract(spark: SparkSession, tables_dir: str, store: Table
     return bad
 
 
+def property_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each drop altered: every changed field between successive versions of a property's record."""
+    return P.change_log(read_table(spark, tables_dir, "property_records"))
+
+
 def training_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.training_population(current_properties(spark, tables_dir))
 
@@ -312,6 +317,22 @@ def current_assessment_bins(spark: SparkSession, tables_dir: str, store: TableSt
     return st.replace("current_assessment_bins", D.value_bins(preds))
 
 
+def publish_weekly_charts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Publish both chart files of the reviewer page: bins per tax year, and bins of the stored predictions."""
+    st = store or warehouse(spark, tables_dir)
+    if not st.exists("current_predictions"):
+        score_properties(spark, tables_dir, store=st)
+    predicted = st.replace("current_assessment_bins", D.value_bins(st.read("current_predictions")))
+    assessed = tax_year_assessment_bins(spark, tables_dir, st)
+    X.export_chart(st, "charts/tax_year_assessment_bins", assessed, ["tax_year", "lower_bound"])
+    X.export_chart(st, "charts/current_assessment_bins", predicted, ["lower_bound"])
+    assessed, predicted = (
+        bins.agg(F.lit(chart).alias("chart"), F.count(F.lit(1)).alias("records"), F.sum("property_count").alias("property_count"))
+        for chart, bins in (("tax_year_assessment_bins", assessed), ("current_assessment_bins", predicted))
+    )
+    return assessed.union(predicted).where("records > 0")
+
+
 def fit_price_model_least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact least-squares fitted sale prices over the whole training population."""
     rows = _training_frame(spark, tables_dir, current_properties(spark, tables_dir))
@@ -457,6 +478,19 @@ def area_value_summary(spark: SparkSession, tables_dir: str, store: TableStore |
     return summary.select("kind", "boundary_id", "name", "properties", "valued", "avg_market_value")
 
 
+def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """How closely and evenly assessed values follow sale prices in each neighborhood."""
+    st = _store(spark, store)
+    sold = P.sold_residential(current_properties(spark, tables_dir)).where(number("market_value") > 0)
+    sales = st.replace("located_sales", P.with_points(sold).select(
+        "property_id", "lon", "lat", number("market_value").alias("assessed"), number("sale_price").alias("sale_price")))
+    neighborhoods = boundary_shapes(spark, tables_dir, st).where(F.col("kind") == "neighborhood")
+    located = G.locate_in_boundaries(sales, neighborhoods).join(sales, "property_id")
+    ratios = R.sales_ratios(st.replace("neighborhood_sales", located.select("boundary_id", "assessed", "sale_price")))
+    names = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "name")
+    return ratios.join(names, "boundary_id").select("boundary_id", "name", "sales", "median_ratio", "cod", "prd")
+
+
 def parcel_account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     return G.account_coverage(current_properties(spark, tables_dir), parcels)

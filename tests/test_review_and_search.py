@@ -103,6 +103,43 @@ def test_match_prefers_candidate_zip_then_smallest_parcel(spark):
     assert got == {1: (2, "000000003"), 2: (2, "000000002"), 3: (0, None), 4: (2, "000000002")}
 
 
+def test_repeated_searches_all_get_the_match(spark):
+    cur = P.current_records(records(spark, [{"parcel_number": "000000001", "house_number": "12", "location": "12 ELM ST", "zip_code": "19104"}]))
+    cands = spark.range(1000).selectExpr("id AS query_id", "0 AS rank", "'12 Elm St' AS location", "IF(id % 2 = 0, '19104', NULL) AS zip_code")
+    got = S.match_candidates(S.parse_addresses(cands), cur).groupBy("matches", "parcel_number").count().collect()
+    assert [tuple(r) for r in got] == [(1, "000000001", 1000)]
+
+
+def test_sales_ratios_match_brute_force(spark):
+    import random
+    from statistics import mean, median
+
+    rnd = random.Random(5)
+    rows = [(b, float(rnd.randint(1, 900)), float(rnd.randint(100, 900))) for b, n in ((1, 1), (2, 2), (3, 301), (4, 20_000)) for _ in range(n)]
+    rows += [(5, 100.0, 200.0)] * 40 + [(5, 300.0, 200.0)] * 40  # ties around the median
+    got = {r.boundary_id: r for r in R.sales_ratios(spark.createDataFrame(rows, "boundary_id bigint, assessed double, sale_price double")).collect()}
+    assert set(got) == {1, 2, 3, 4, 5}
+    for b, r in got.items():
+        own = [(v, s) for o, v, s in rows if o == b]
+        ratios = [v / s for v, s in own]
+        mid = median(ratios)
+        prd = mean(ratios) / (sum(v for v, _ in own) / sum(s for _, s in own))
+        cod = 100 * mean(abs(x - mid) for x in ratios) / mid
+        assert r.sales == len(own) and r.median_ratio == mid
+        assert abs(r.cod - cod) < 1e-9 * max(1, cod) and abs(r.prd - prd) < 1e-9
+
+
+def test_change_log_lists_changed_fields_once(spark):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 6)
+    first = {"parcel_number": "1", "objectid": "9", "market_value": "12", "zoning": None, "landed_at": t}
+    second = {"parcel_number": " 1", "objectid": "10", "market_value": "12.0", "landed_at": t}
+    log = P.change_log(records(spark, [second, first, second, first, {"parcel_number": " ", "objectid": "11"}]))
+    got = sorted((r.property_id, r.objectid, r.column_name, r.old_value, r.new_value) for r in log.collect())
+    assert got == [("1", "10", "market_value", "12", "12.0"), ("1", "10", "parcel_number", "1", " 1")]
+
+
 def test_upsert_is_idempotent_and_keeps_the_latest_version(spark):
     import datetime as dt
 
