@@ -1,27 +1,30 @@
-"""The sale-price model: inputs, split, MLlib training and scoring, evaluation.
+"""The sale-price model: inputs, split, training, scoring, evaluation.
 
 Ten features: log livable area and three ZIP census figures (numbers), and
 six text codes treated as categories (bathrooms, interior condition, quality
-grade, garage spaces, central air, ZIP). The census figures are functions of
-the ZIP, so the design is rank-deficient: training adds a tiny ridge penalty
-(the unpenalised intercept keeps the mean prediction equal to the mean
-price), and the exact least-squares fit solves a reduced QR system instead
-of the normal equations.
-
-Only fixed-size summaries ever reach the driver: column means, category
-levels and the (p+1)x(p+1) triangular factors of the QR fit.
+grade, garage spaces, central air, ZIP). NULL numbers take the training mean;
+each code has one 0/1 indicator per value seen, NULL and '' being one value.
+
+The fit is exact least squares at every size. ZIP texts grow with the city
+(nine digits name a few houses), so their indicators are never laid out as
+columns: taking each ZIP's means off its rows removes them from the problem
+without changing the fit (Frisch-Waugh-Lovell), and each ZIP's effect follows
+from its means. Census figures are functions of the ZIP, so their deviations
+vanish and the ZIP effects carry them. About 50 columns remain, reduced to one
+triangular factor by a tall-skinny QR.
+
+Only fixed-size summaries reach the driver: column means, the short code
+lists and that factor. ZIP effects stay a distributed table.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +38,7 @@ ship_by_value(__name__)
 CATEGORY_FEATURES = ["number_of_bathrooms", "interior_condition", "quality_grade", "garage_spaces", "central_air", "zip_code"]
 NUMERIC_FEATURES = ["log_livable_area", *CENSUS_FEATURES]
 HOLDOUT_PERCENT = 20
-RIDGE = 1e-6
-ZIP_SLOTS = 1 << 16
-# Category label shared by NULL and '' codes.
-MISSING = "(missing)"
+MODEL_SCHEMA = "feature string, value string, fill double, scale double, coefficient double"
 
 
 def model_inputs(records: DataFrame, census_zip: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
@@ -63,68 +63,6 @@ def split_inputs(population: DataFrame, percent: int = HOLDOUT_PERCENT) -> DataF
     return population.select("property_id", holdout_flag(F.col("property_id"), percent).alias("is_holdout"))
 
 
-def _mean_fill_stage(means: dict[str, float]) -> SQLTransformer:
-    fills = ", ".join(f"coalesce({c}, {repr(float(means[c]))}D) AS {c}__f" for c in NUMERIC_FEATURES)
-    cats = ", ".join(f"CASE WHEN {c} IS NULL OR {c} = '' THEN '{MISSING}' ELSE {c} END AS {c}__c" for c in CATEGORY_FEATURES)
-    return SQLTransformer(statement=f"SELECT *, {fills}, {cats} FROM __THIS__")
-
-
-def numeric_means(df: DataFrame) -> dict[str, float]:
-    row = df.agg(*[F.avg(c).alias(c) for c in NUMERIC_FEATURES]).first()
-    return {c: (row[c] if row[c] is not None and not math.isnan(row[c]) else 0.0) for c in NUMERIC_FEATURES}
-
-
-def train_price_model(train: DataFrame, label: str = "sale_price", ridge: float = RIDGE) -> PipelineModel:
-    """Fit the pipeline (mean fill, indicators of the codes, linear regression).
-
-    NULL and '' share one missing category. The short code lists get one
-    indicator per seen value, and a value unseen in training maps to none, so
-    scoring never fails on new codes. ZIP texts grow with the city (nine
-    digits name a few houses), so they are hashed to ``ZIP_SLOTS`` indicators
-    without a list of them, and one iterative solver serves every size.
-    """
-    means = numeric_means(train)
-    codes = [c for c in CATEGORY_FEATURES if c != "zip_code"]
-    idx = [f"{c}__i" for c in codes]
-    ohe = [f"{c}__o" for c in codes]
-    stages = [
-        _mean_fill_stage(means),
-        StringIndexer(inputCols=[f"{c}__c" for c in codes], outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep", dropLast=True),
-        FeatureHasher(inputCols=["zip_code__c"], outputCol="zip_code__o", numFeatures=ZIP_SLOTS),
-        VectorAssembler(inputCols=[f"{c}__f" for c in NUMERIC_FEATURES] + ohe + ["zip_code__o"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction", solver="l-bfgs", maxIter=200,
-                         regParam=ridge, elasticNetParam=0.0, fitIntercept=True, standardization=True),
-    ]
-    return Pipeline(stages=stages).fit(train)
-
-
-def score(model: PipelineModel, inputs: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Predicted value of every input row, unclamped, stamped with ``as_of`` (or now)."""
-    stamp = utc_timestamp(as_of) if as_of else F.current_timestamp()
-    return model.transform(inputs).select(
-        "property_id", F.col("prediction").alias("predicted_value"), stamp.alias("predicted_at")
-    )
-
-
-def fit_metrics(scored: DataFrame, by: str) -> DataFrame:
-    """rows, R² (1 - SSE/SST around the group mean) and mean absolute error per group."""
-    y, p = F.col("y"), F.col("p")
-    stats = scored.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum((y - p) * (y - p)).alias("sse"),
-        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
-        F.avg(F.abs(y - p)).alias("mean_abs_error"),
-        F.min(y).alias("lo"),
-        F.max(y).alias("hi"),
-    )
-    r2 = F.when((F.col("rows") >= 2) & (F.col("lo") != F.col("hi")), F.lit(1.0) - F.col("sse") / F.col("sst"))
-    return stats.select(by, "rows", r2.alias("r2"), "mean_abs_error")
-
-
-# ----------------------------------------------------------- exact least squares
-
-
 def _qr_factor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Triangular factor of the stacked [X | y] rows of one partition."""
     r = None
@@ -145,78 +83,155 @@ def _fitted(beta: np.ndarray):
                 continue
             w = np.vstack(b["w"].to_numpy())
             yield pd.DataFrame(
-                {"property_id": b["property_id"], "sale_price": b["sale_price"], "fitted_value": b["group_mean"] + w @ beta}
+                {"property_id": b["property_id"], "sale_price": b["y"], "fitted_value": b["m_y"] + w @ beta}
             )
 
     return apply
 
 
-def least_squares_fit(rows: DataFrame, label: str = "sale_price", absorb: str = "zip_code", rcond: float = 1e-9) -> DataFrame:
-    """Least-squares fitted values of ``label`` over the ten features (orthogonal projection).
+class Term(NamedTuple):
+    """One design column: a number, filled and scaled, or the indicator of one value of a code."""
 
-    Design: intercept, mean-filled numbers, and one 0/1 indicator per value
-    of each text feature (NULL and '' one value). The indicators of
-    ``absorb`` (ZIP, the feature with the most values) are absorbed exactly
-    (Frisch-Waugh-Lovell): the fit equals the ZIP mean of the label plus the
-    least-squares fit of the within-ZIP deviations of the label on the
-    within-ZIP deviations of the other columns. Census figures are functions
-    of the ZIP, so their deviations vanish and the rank cut drops them.
-
-    The small remaining system (about 50 columns) is solved by a tall-skinny
-    QR: each partition reduces its rows to a triangular factor, factors
-    merge in a small tree, and the driver receives one factor and solves it
-    by SVD with a relative rank cut. Only column means, category levels and
-    that factor reach the driver; fitted values are computed in Arrow batches.
-    """
-    spark = rows.sparkSession
-    others = [c for c in CATEGORY_FEATURES if c != absorb]
+    feature: str
+    value: str | None
+    fill: float
+    scale: float
+
+    def column(self) -> Column:
+        if self.value is None:
+            fill = F.lit(self.fill)
+            return (F.coalesce(F.col(self.feature), fill) - fill) / F.lit(self.scale)
+        return (F.coalesce(F.col(self.feature), F.lit("")) == F.lit(self.value)).cast("double")
+
+
+def _terms(rows: DataFrame) -> list[Term]:
+    """Design columns of all features but the ZIP, from the values that ``rows`` hold."""
+    codes = [c for c in CATEGORY_FEATURES if c != "zip_code"]
     stats = rows.agg(
         *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES],
-        *[F.sort_array(F.collect_set(F.coalesce(F.col(c), F.lit("")))).alias(f"l_{c}") for c in others],
+        *[F.sort_array(F.collect_set(F.coalesce(F.col(c), F.lit("")))).alias(f"l_{c}") for c in codes],
     ).first()
-    cols = []
-    for c in NUMERIC_FEATURES:
-        mean = stats[f"m_{c}"] if stats[f"m_{c}"] is not None else 0.0
-        scale = stats[f"s_{c}"] or 1.0
-        cols.append((F.coalesce(F.col(c), F.lit(mean)) - F.lit(mean)) / F.lit(scale))
-    for c in others:
-        v = F.coalesce(F.col(c), F.lit(""))
-        cols.extend((v == F.lit(level)).cast("double") for level in stats[f"l_{c}"])
-    names = [f"w{i}" for i in range(len(cols))]
+    numbers = [Term(c, None, stats[f"m_{c}"] or 0.0, stats[f"s_{c}"] or 1.0) for c in NUMERIC_FEATURES]
+    return numbers + [Term(c, level, 0.0, 1.0) for c in codes for level in stats[f"l_{c}"]]
+
+
+def _design(rows: DataFrame, terms: list[Term], label: str) -> tuple[DataFrame, DataFrame]:
+    """Design columns w0, w1, ... and label ``y`` of every row, and their means and row count per ZIP."""
+    names = [f"w{i}" for i in range(len(terms))]
     design = rows.select(
         "property_id",
-        F.col(label).cast("double").alias("sale_price"),
-        F.coalesce(F.col(absorb), F.lit("")).alias("_group"),
-        *[c.alias(n) for c, n in zip(cols, names)],
+        F.coalesce(F.col("zip_code"), F.lit("")).alias("zip"),
+        F.col(label).cast("double").alias("y"),
+        *[t.column().alias(n) for t, n in zip(terms, names)],
     )
-    means = design.groupBy("_group").agg(
-        F.avg("sale_price").alias("group_mean"), *[F.avg(n).alias(f"m_{n}") for n in names]
+    means = design.groupBy("zip").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("y").alias("m_y"), *[F.avg(n).alias(f"m_{n}") for n in names]
     )
-    shared_folder(spark)
-    # Read twice (QR factors, then fitted values): checkpoint into the shared
-    # folder so the inputs are not recomputed and survive executor loss.
-    within = design.join(means, "_group").select(
+    return design, means
+
+
+def _within(design: DataFrame, means: DataFrame, width: int) -> DataFrame:
+    """Deviations of every row from its ZIP's means: ``w`` of the design columns, ``dy`` of the label."""
+    return design.join(means, "zip").select(
         "property_id",
-        "sale_price",
-        "group_mean",
-        F.array(*[F.col(n) - F.col(f"m_{n}") for n in names]).alias("w"),
-        (F.col("sale_price") - F.col("group_mean")).alias("dy"),
-    ).checkpoint()
-    aug = within.select(F.concat("w", F.array("dy")).alias("row"))
-    groups = max(1, int(math.sqrt(int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    factors = aug.mapInPandas(_qr_factor, "row array<double>")
+        "y",
+        "m_y",
+        F.array(*[F.col(f"w{i}") - F.col(f"m_w{i}") for i in range(width)]).alias("w"),
+        (F.col("y") - F.col("m_y")).alias("dy"),
+    )
+
+
+def _solve(within: DataFrame, width: int, rcond: float = 1e-9) -> np.ndarray:
+    """Least-squares coefficients of ``dy`` on ``w``.
+
+    Each partition reduces its rows to a triangular factor, factors merge in
+    a small tree, and the driver solves the last one with a relative rank cut.
+    """
+    groups = max(1, int(math.sqrt(int(within.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    factors = within.select(F.concat("w", F.array("dy")).alias("row")).mapInPandas(_qr_factor, "row array<double>")
     merged = factors.repartition(groups).mapInPandas(_qr_factor, "row array<double>")
-    final = merged.repartition(1).mapInPandas(_qr_factor, "row array<double>")
-    r_rows = [np.asarray(r["row"], dtype=float) for r in final.collect()]
-    p = len(names)
-    beta = np.zeros(p)
-    if r_rows:
-        r = np.linalg.qr(np.vstack(r_rows), mode="r")
-        beta, *_ = np.linalg.lstsq(r[:, :p], r[:, p], rcond=rcond)
+    final = [np.asarray(r["row"], dtype=float) for r in merged.repartition(1).mapInPandas(_qr_factor, "row array<double>").collect()]
+    if not final:
+        return np.zeros(width)
+    r = np.vstack(final)
+    return np.linalg.lstsq(r[:, :width], r[:, width], rcond=rcond)[0]
+
+
+def _weighted(columns: list[Column], weights: list[float]) -> Column:
+    """Sum of the columns times their weights, as one flat expression."""
+    products = F.array(*[c * F.lit(float(w)) for c, w in zip(columns, weights)])
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
+def train_price_model(train: DataFrame, label: str = "sale_price") -> DataFrame:
+    """The fitted model as a table of terms: encoding and coefficient of each design column and each ZIP.
+
+    The intercept is the mean price at mean features, so a code or ZIP unseen
+    in training contributes nothing, and the mean prediction over the
+    training rows equals their mean price.
+    """
+    terms = _terms(train)
+    design, means = _design(train, terms, label)
+    beta = _solve(_within(design, means, len(terms)), len(terms))
+    level = F.col("m_y") - _weighted([F.col(f"m_w{i}") for i in range(len(terms))], list(beta))
+    levels = means.select("zip", "n", level.alias("level"))
+    intercept = levels.agg(F.try_divide(F.sum(F.col("level") * F.col("n")), F.sum("n"))).first()[0] or 0.0
+    rows = [("intercept", None, 0.0, 1.0, intercept)] + [(*t, float(b)) for t, b in zip(terms, beta)]
+    zips = levels.select(F.lit("zip_code").alias("feature"), F.col("zip").alias("value"), F.lit(0.0).alias("fill"),
+                         F.lit(1.0).alias("scale"), (F.col("level") - F.lit(intercept)).alias("coefficient"))
+    return train.sparkSession.createDataFrame(rows, MODEL_SCHEMA).unionByName(zips)
+
+
+def predict(model: DataFrame, inputs: DataFrame) -> DataFrame:
+    """``inputs`` with the model's ``prediction``."""
+    fixed = model.where("feature <> 'zip_code'").collect()
+    intercept = next(r.coefficient for r in fixed if r.feature == "intercept")
+    terms = [r for r in fixed if r.feature != "intercept"]
+    columns = [Term(r.feature, r.value, r.fill, r.scale).column() for r in terms]
+    effects = model.where("feature = 'zip_code'").select(F.col("value").alias("_zip"), F.col("coefficient").alias("_effect"))
+    known = inputs.join(effects, F.coalesce(inputs["zip_code"], F.lit("")) == F.col("_zip"), "left")
+    price = F.lit(intercept) + _weighted(columns, [r.coefficient for r in terms]) + F.coalesce("_effect", F.lit(0.0))
+    return known.withColumn("prediction", price).drop("_zip", "_effect")
+
+
+def score(model: DataFrame, inputs: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Predicted value of every input row, unclamped, stamped with ``as_of`` (or now)."""
+    stamp = utc_timestamp(as_of) if as_of else F.current_timestamp()
+    return predict(model, inputs).select("property_id", F.col("prediction").alias("predicted_value"), stamp.alias("predicted_at"))
+
+
+def least_squares_fit(rows: DataFrame, label: str = "sale_price") -> DataFrame:
+    """Least-squares fitted values of ``label`` over the ten features (orthogonal projection).
+
+    Each fitted value is its ZIP's mean plus the fit of the deviations from
+    it, computed in Arrow batches.
+    """
+    terms = _terms(rows)
+    design, means = _design(rows, terms, label)
+    shared_folder(rows.sparkSession)
+    # Read twice (QR factors, then fitted values): checkpoint into the shared
+    # folder so the inputs are not recomputed and survive executor loss.
+    within = _within(design, means, len(terms)).checkpoint()
+    beta = _solve(within, len(terms))
     return within.mapInPandas(_fitted(beta), "property_id string, sale_price double, fitted_value double")
 
 
+def fit_metrics(scored: DataFrame, by: str) -> DataFrame:
+    """rows, R² (1 - SSE/SST around the group mean) and mean absolute error per group."""
+    y, p = F.col("y"), F.col("p")
+    stats = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((y - p) * (y - p)).alias("sse"),
+        (F.var_pop(y) * F.count(F.lit(1))).alias("sst"),
+        F.avg(F.abs(y - p)).alias("mean_abs_error"),
+        F.min(y).alias("lo"),
+        F.max(y).alias("hi"),
+    )
+    r2 = F.when((F.col("rows") >= 2) & (F.col("lo") != F.col("hi")), F.lit(1.0) - F.col("sse") / F.col("sst"))
+    return stats.select(by, "rows", r2.alias("r2"), "mean_abs_error")
+
+
 # --------------------------------------------------------------- screening
 
 SCREEN_VARIABLES = ["age", "age_squared", "bedrooms", "rooms", "sale_price"]

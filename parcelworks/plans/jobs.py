@@ -253,18 +253,17 @@ def _training_frame(spark: SparkSession, tables_dir: str, current: DataFrame) ->
     return inputs.withColumn("is_holdout", M.holdout_flag(F.col("property_id")))
 
 
-def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame):
+def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training frame (cached) and the model fitted on its train side, stored."""
     frame = _training_frame(spark, tables_dir, current).cache()
-    model = M.train_price_model(frame.where(~F.col("is_holdout")))
-    st.save_model("price_model", model)
-    return frame, model
+    return frame, st.replace("price_model", M.train_price_model(frame.where(~F.col("is_holdout"))))
 
 
 def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Fit on the train side, replace the stored model, report held-out R²."""
     st = store or warehouse(spark, tables_dir)
     frame, model = _fit_and_store(spark, tables_dir, st, current_properties(spark, tables_dir))
-    scored = model.transform(frame).select("is_holdout", F.col("sale_price").alias("y"), F.col("prediction").alias("p"))
+    scored = M.predict(model, frame).select("is_holdout", F.col("sale_price").alias("y"), F.col("prediction").alias("p"))
     metrics = M.fit_metrics(scored, "is_holdout")
     out = metrics.agg(
         F.sum(F.when(~F.col("is_holdout"), F.col("rows"))).alias("rows_train"),
@@ -278,14 +277,11 @@ def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore |
     return written
 
 
-def _stored_model(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame):
-    from pyspark.ml import PipelineModel
-
-    path = st.model_path("price_model")
-    if path is None:
+def _stored_model(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame) -> DataFrame:
+    """The stored price model; trained first where there is none yet."""
+    if not st.exists("price_model"):
         _fit_and_store(spark, tables_dir, st, current)[0].unpersist()
-        path = st.model_path("price_model")
-    return PipelineModel.load(path)
+    return st.read("price_model")
 
 
 def score_properties(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 00:00:00",

@@ -93,8 +93,7 @@ class TableStore:
         done = []
         for status in fs.listStatus(p):
             child = status.getPath()
-            complete = fs.exists(child.suffix("/_SUCCESS")) or fs.exists(child.suffix("/_done/_SUCCESS"))
-            if child.getName().startswith("version=") and complete:
+            if child.getName().startswith("version=") and fs.exists(child.suffix("/_SUCCESS")):
                 done.append(child.toString())
         return sorted(done)
 
@@ -114,17 +113,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.latest_path(name) is not None
 
-    def save_model(self, name: str, model) -> str:
-        """Save an MLlib model as the new version of ``name``; the marker is written last."""
-        path = f"{self.location(name)}/version={new_run_id()}"
-        model.write().save(f"{path}/model")
-        self.spark.createDataFrame([("done",)], "value string").write.text(f"{path}/_done")
-        return f"{path}/model"
-
-    def model_path(self, name: str) -> str | None:
-        latest = self.latest_path(name)
-        return f"{latest}/model" if latest else None
-
     def write_report(self, name: str, counts: dict) -> dict:
         """Record a job's counters next to its table (one row per counter) and log them."""
         log.info("%s: %s", name, json.dumps(counts, default=str))
