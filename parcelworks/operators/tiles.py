@@ -8,13 +8,13 @@ Plan, for zooms 12-18:
    snapped to the tile's integer grid and encoded as MVT geometry commands,
    in Arrow batches (``mapInPandas``); the per-feature work is a small numpy
    helper.
-3. The size cap: a tile whose encoded features exceed ``max_bytes`` keeps
-   its largest features and drops the smallest. The cut is found from a
-   histogram of feature sizes per over-full tile (a few rows per tile), so
-   no task ever sorts a crowded zoom-12 tile's features.
-4. Kept features are hash-partitioned and sorted by tile, and each
-   partition is assembled in one ``mapInPandas`` pass, one gzip-compressed
-   tile per run of rows (a tile's rows are bounded by the cap).
+3. Encoded features are hash-partitioned by tile and sorted by tile, largest
+   first, and each partition is assembled in one streaming ``mapInPandas``
+   pass: one gzip-compressed tile per run of rows.
+4. The size cap bears on the compressed tile. Only a tile above ``max_bytes``
+   loses features, the smallest first. Once a tile has grown to twice the
+   cap, further features are measured and counted but not held, so memory
+   stays bounded however crowded a tile is.
 """
 
 from __future__ import annotations
@@ -22,17 +22,19 @@ from __future__ import annotations
 import gzip
 import math
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelworks.functions.geometry import positions
 from parcelworks.functions.tiles import tile_x, tile_y
 from parcelworks.functions.workers import ship_by_value
+from parcelworks.sources.store import TableStore, qualified
 
 ship_by_value(__name__)
 
@@ -192,56 +194,81 @@ ENCODED_SCHEMA = T.StructType(
 )
 
 
-def _assemble(key, rows: list[tuple]) -> tuple:
-    """(z, x, y, features, tile bytes, size) of one tile; ``rows`` are (feature_id, type, geom, *tags)."""
-    z, x, y = key
-    keys_part = b"".join(_field(3, 2, k.encode("utf-8")) for k in TAG_KEYS)
-    values: dict = {}
-    feats = []
-    for fid, gtype, geom, *tag_values in rows:
+class _Tile:
+    """One tile under assembly; features arrive largest first."""
+
+    def __init__(self, key: tuple, max_bytes: int):
+        self.key, self.max_bytes = key, max_bytes
+        self.features: list[bytes] = []
+        self.values: dict = {}
+        self.values_through: list[int] = []
+        self.seen = 0
+        self.meter = zlib.compressobj()
+        self.measured = 0
+
+    def add(self, fid: int, gtype: str, geom: bytes, *tag_values) -> None:
+        self.seen += 1
+        present = [(i, v) for i, v in enumerate(tag_values) if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        self.measured += len(self.meter.compress(geom + b"".join(_value(v) for _, v in present)))
+        if self.measured > 2 * self.max_bytes:
+            return
         tags = []
-        for i, v in enumerate(tag_values):
-            if v is None or (isinstance(v, float) and math.isnan(v)):
-                continue
-            tag = (type(v).__name__, v)
-            if tag not in values:
-                values[tag] = len(values)
-            tags += [i, values[tag]]
+        for i, v in present:
+            tags += [i, self.values.setdefault((type(v).__name__, v), len(self.values))]
         body = _field(1, 0, _varint(int(fid))) + _packed(2, tags)
-        body += _field(3, 0, _varint(_GEOM_TYPE[gtype])) + _field(4, 2, bytes(geom))
-        feats.append(_field(2, 2, body))
-    vals = b"".join(_field(4, 2, _value(v)) for (_, v), _ in sorted(values.items(), key=lambda kv: kv[1]))
-    layer = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode()) + b"".join(feats) + keys_part + vals
-    layer += _field(5, 0, _varint(EXTENT))
-    tile = gzip.compress(_field(3, 2, layer), mtime=0)
-    return int(z), int(x), int(y), len(feats), tile, len(tile)
-
-
-def _assemble_clustered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Assemble tiles from rows sorted by tile then feature id, in one pass.
-
-    A tile's rows may span two Arrow batches; the open tile is carried over.
-    """
-    cols = ["z", "x", "y", "features", "tile", "bytes"]
-    key, rows = None, []
-    for b in batches:
-        out = []
-        zs, xs, ys = b["z"].tolist(), b["x"].tolist(), b["y"].tolist()
-        payload = zip(b["feature_id"].tolist(), b["geometry_type"].tolist(), b["geom"].tolist(),
-                      *[b[k].tolist() for k in TAG_KEYS])
-        for z, x, y, row in zip(zs, xs, ys, payload):
-            if (z, x, y) != key:
-                if rows:
-                    out.append(_assemble(key, rows))
-                key, rows = (z, x, y), []
-            rows.append(row)
-        if out:
-            yield pd.DataFrame(out, columns=cols)
-    if rows:
-        yield pd.DataFrame([_assemble(key, rows)], columns=cols)
-
-
-TILE_SCHEMA = "z int, x bigint, y bigint, features bigint, tile binary, bytes bigint"
+        body += _field(3, 0, _varint(_GEOM_TYPE[gtype])) + _field(4, 2, geom)
+        self.features.append(_field(2, 2, body))
+        self.values_through.append(len(self.values))
+
+    def compressed(self, count: int) -> bytes:
+        """The gzip-compressed tile of the first ``count`` features."""
+        used = list(self.values)[: self.values_through[count - 1] if count else 0]
+        layer = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode()) + b"".join(self.features[:count])
+        layer += b"".join(_field(3, 2, k.encode("utf-8")) for k in TAG_KEYS)
+        layer += b"".join(_field(4, 2, _value(v)) for _, v in used) + _field(5, 0, _varint(EXTENT))
+        return gzip.compress(_field(3, 2, layer), mtime=0)
+
+    def finished(self) -> tuple:
+        """(z, x, y, features, dropped, tile, bytes, full_bytes), dropping the fewest features that meet the cap."""
+        kept = len(self.features)
+        tile = self.compressed(kept)
+        full = len(tile) if kept == self.seen else self.measured + len(self.meter.flush())
+        if len(tile) > self.max_bytes:
+            kept, above = 0, kept
+            while above - kept > 1:
+                middle = (kept + above) // 2
+                if len(self.compressed(middle)) <= self.max_bytes:
+                    kept = middle
+                else:
+                    above = middle
+            tile = self.compressed(kept)
+        return (*self.key, kept, self.seen - kept, tile, len(tile), full)
+
+
+TILE_SCHEMA = "z int, x bigint, y bigint, features bigint, dropped bigint, tile binary, bytes bigint, full_bytes bigint"
+TILE_COLUMNS = ["z", "x", "y", "features", "dropped", "tile", "bytes", "full_bytes"]
+
+
+def _assemble_clustered(max_bytes: int):
+    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Tiles from rows sorted by tile; a tile whose rows span two Arrow batches is carried over."""
+        tile = None
+        for b in batches:
+            keys = zip(b["z"].tolist(), b["x"].tolist(), b["y"].tolist())
+            rows = zip(b["feature_id"].tolist(), b["geometry_type"].tolist(), map(bytes, b["geom"]), *[b[k].tolist() for k in TAG_KEYS])
+            done = []
+            for key, row in zip(keys, rows):
+                if tile is None or key != tile.key:
+                    if tile is not None:
+                        done.append(tile.finished())
+                    tile = _Tile(key, max_bytes)
+                tile.add(*row)
+            if done:
+                yield pd.DataFrame(done, columns=TILE_COLUMNS)
+        if tile is not None:
+            yield pd.DataFrame([tile.finished()], columns=TILE_COLUMNS)
+
+    return assemble
 
 
 def tile_pairs(features: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame:
@@ -264,94 +291,65 @@ def tile_pairs(features: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame
     return per_zoom.withColumn("x", F.explode(xs)).withColumn("y", F.explode(ys)).withColumn("z", z.cast("int"))
 
 
-def capped(encoded: DataFrame, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:
-    """Encoded features that fit their tile's byte budget, largest first.
-
-    Tiles under budget keep everything. For an over-full tile, a histogram of
-    feature sizes gives the smallest size still kept whole and how many
-    features of the boundary size fit; ties at that size go by feature id.
-    """
-    tile = ["z", "x", "y"]
-    totals = encoded.groupBy(*tile).agg(F.sum("size").alias("total"))
-    over = totals.where(F.col("total") > max_bytes).select(*tile)
-    hist = encoded.join(over, tile, "left_semi").groupBy(*tile, "size").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*tile).orderBy(F.col("size").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("bytes_through", F.sum(F.col("size") * F.col("n")).over(w))
-    before = F.col("bytes_through") - F.col("size") * F.col("n")
-    cut = cum.where(before <= max_bytes).select(
-        *tile, "size", F.least(F.col("n"), F.floor((F.lit(max_bytes) - before) / F.col("size"))).alias("fit")
-    )
-    flagged = encoded.join(over.withColumn("_over", F.lit(True)), tile, "left")
-    keep_all = flagged.where(F.col("_over").isNull()).drop("_over")
-    crowded = flagged.where(F.col("_over")).drop("_over").join(cut, [*tile, "size"])
-    ranked = crowded.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*tile, "size").orderBy("feature_id"))
-    ).where(F.col("_r") <= F.col("fit")).drop("_r", "fit")
-    return keep_all.unionByName(ranked)
-
-
 def encode_pairs(features: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame:
     """Clipped, encoded geometry of every (feature, tile) pair with a non-empty result."""
-    pairs = tile_pairs(features, zmin, zmax).select(
+    # Listing the tiles multiplies rows within a partition, so spread the
+    # features over all cores first, while each is still one row.
+    spread = features.repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pairs = tile_pairs(spread, zmin, zmax).select(
         "z", "x", "y", "feature_id", "geometry_type", *TAG_KEYS, "lon", "lat", "ring_sizes", "ring_is_outer"
     )
-    # The explode multiplies rows inside the input's few partitions; spread
-    # the pairs over all cores before the Python step.
-    spread = pairs.repartition(int(features.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return spread.mapInPandas(_encode_batches, ENCODED_SCHEMA)
+    return pairs.mapInPandas(_encode_batches, ENCODED_SCHEMA)
 
 
 def build_tiles(encoded: DataFrame, max_bytes: int = MAX_TILE_BYTES) -> DataFrame:
     """One gzip-compressed vector tile per (z, x, y) from encoded pairs.
 
-    ``encoded`` is read several times (budget, histogram, assembly), so pass
-    a materialised table (see ``encode_pairs`` and ``TableStore.replace``).
+    ``dropped`` counts the features left out to meet the cap and
+    ``full_bytes`` is the compressed size with all of them.
     """
-    kept = capped(encoded, max_bytes)
-    clustered = kept.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y", "feature_id")
-    tiles = clustered.mapInPandas(_assemble_clustered, TILE_SCHEMA)
-    totals = encoded.groupBy("z", "x", "y").agg(F.count(F.lit(1)).alias("candidates"))
-    return tiles.join(totals, ["z", "x", "y"]).withColumn("dropped", F.col("candidates") - F.col("features")).drop("candidates")
+    clustered = encoded.repartition("z", "x", "y").sortWithinPartitions("z", "x", "y", F.col("size").desc(), "feature_id")
+    return clustered.mapInPandas(_assemble_clustered(max_bytes), TILE_SCHEMA)
 
 
 def _write_files(root: str):
-    import os
-
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        store, base = fs.FileSystem.from_uri(root)
+        folders = set()
         for b in batches:
             for r in b.itertuples(index=False):
-                folder = os.path.join(root, str(r.z), str(r.x))
-                os.makedirs(folder, exist_ok=True)
-                target = os.path.join(folder, f"{r.y}.pbf")
-                tmp = f"{target}.{os.getpid()}.part"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(r.tile))
-                os.replace(tmp, target)
+                if (r.z, r.x) not in folders:
+                    store.create_dir(f"{base}/{r.z}/{r.x}", recursive=True)
+                    folders.add((r.z, r.x))
+                with store.open_output_stream(f"{base}/{r.z}/{r.x}/{r.y}.pbf") as out:
+                    out.write(bytes(r.tile))
             yield b[["z", "x", "y"]]
 
     return write
 
 
-def publish_tiles(store, features: DataFrame, zmin: int = 12, zmax: int = 18, max_bytes: int = MAX_TILE_BYTES,
+def publish_tiles(store: TableStore, features: DataFrame, zmin: int = 12, zmax: int = 18, max_bytes: int = MAX_TILE_BYTES,
                   files_root: str | None = None) -> DataFrame:
-    """Encode once into a stored table, build capped tiles, write them; returns per-tile counts."""
-    encoded = store.replace("vector_tile_features", encode_pairs(features, zmin, zmax), partition_by=["z"])
-    return write_tiles(store, build_tiles(encoded, max_bytes), files_root)
-
-
-def write_tiles(store, tiles: DataFrame, files_root: str | None = None) -> DataFrame:
-    """Store tiles as a keyed table (partitioned by zoom) and, where possible, as z/x/y.pbf files.
+    """Build capped tiles, store them as a keyed table and as z/x/y.pbf files; returns sizes and counts per tile.
 
-    The keyed table is the durable output. Files are written by the
-    executors with plain file I/O, so they need a folder every executor can
-    write (a local or mounted shared path); a retried task rewrites the same
-    bytes, so the output is idempotent. With an object-store or HDFS root and
-    no ``files_root``, only the table is written.
+    Executors write the files to any store that Arrow can open from a URI
+    (by default next to the table). A retried task rewrites the same bytes.
     """
-    table = store.replace("vector_tiles", tiles, partition_by=["z"])
-    root = files_root or store.location("vector_tile_files")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" not in root:
-        table.select("z", "x", "y", "tile").mapInPandas(_write_files(root), "z int, x bigint, y bigint").count()
-    return table.select("z", "x", "y", "features", "dropped", "bytes")
+    table = store.replace("vector_tiles", build_tiles(encode_pairs(features, zmin, zmax), max_bytes), partition_by=["z"])
+    root = qualified(store.spark, files_root or store.location("vector_tile_files"))
+    table.select("z", "x", "y", "tile").mapInPandas(_write_files(root), "z int, x bigint, y bigint").write.format("noop").mode("overwrite").save()
+    return table.drop("tile")
+
+
+def size_report(tiles: DataFrame) -> DataFrame:
+    """Per zoom: tiles, those above the cap, features dropped to meet it, and the largest tile, for tuning the cap."""
+    largest = F.min(F.struct((-F.col("full_bytes")).alias("size"), "x", "y"))
+    return tiles.groupBy("z").agg(
+        F.count(F.lit(1)).alias("tiles"),
+        F.count_if(F.col("dropped") > 0).alias("tiles_over_cap"),
+        F.sum("dropped").alias("features_dropped"),
+        largest.alias("top"),
+    ).select("z", "tiles", "tiles_over_cap", "features_dropped", F.col("top.x").alias("largest_x"),
+             F.col("top.y").alias("largest_y"), (-F.col("top.size")).alias("largest_bytes"))

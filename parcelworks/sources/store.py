@@ -31,6 +31,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, a bare path being one of the cluster's default store."""
+    fs, p = _fs(spark, path)
+    uri = fs.makeQualified(p).toUri()
+    return f"file://{uri.getPath()}" if uri.getScheme() == "file" else uri.toString()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 

@@ -3,9 +3,11 @@
 import gzip
 import json
 
+import numpy as np
 
 from parcelworks.functions.geometry import with_geojson
 from parcelworks.operators import tiles as T
+from parcelworks.sources.store import TableStore
 
 
 def _varint(buf, i):
@@ -68,13 +70,43 @@ def test_tiles_decode_and_every_feature_lands_at_zoom_18(spark):
 
 
 def test_cap_drops_the_smallest_features_first(spark):
-    feats = _features(spark)
-    enc = T.encode_pairs(feats, 12, 12)
+    enc = T.encode_pairs(_features(spark, 55), 12, 12)
     sizes = {r.feature_id: r.size for r in enc.collect()}
-    budget = sum(sorted(sizes.values(), reverse=True)[:10])
-    kept = {r.feature_id for r in T.capped(enc, budget).collect()}
-    assert sum(sizes[k] for k in kept) <= budget
+    (full,) = T.build_tiles(enc).collect()
+    assert full.features == len(sizes) and full.dropped == 0 and full.full_bytes == full.bytes
+    cap = full.bytes // 2
+    (tile,) = T.build_tiles(enc, cap).collect()
+    kept = {f[1] for f in decode(bytes(tile.tile))["features"]}
     dropped = set(sizes) - kept
-    assert dropped and min(sizes[k] for k in kept) >= max(sizes[d] for d in dropped)
-    (tile,) = T.build_tiles(enc, budget).collect()
-    assert tile.features == len(kept) and tile.dropped == len(dropped)
+    assert tile.bytes <= cap < tile.full_bytes
+    assert tile.features == len(kept) and tile.dropped == len(dropped) > 0
+    assert min(sizes[k] for k in kept) >= max(sizes[d] for d in dropped)
+
+
+def test_cap_bears_on_the_compressed_size(spark):
+    enc = T.encode_pairs(_features(spark, 55), 12, 12)
+    (full,) = T.build_tiles(enc).collect()
+    assert len(gzip.decompress(bytes(full.tile))) > full.bytes + 1
+    (tile,) = T.build_tiles(enc, full.bytes + 1).collect()
+    assert tile.dropped == 0
+
+
+def test_tile_far_above_the_cap_is_measured_whole():
+    tile = T._Tile((12, 0, 0), 20_000)
+    random = np.random.default_rng(3)
+    for i in range(3000):
+        tile.add(i, "Polygon", random.bytes(50), f"{i:09d}", 1.0 * i, None, "1 ELM ST")
+    *_, kept, dropped, data, size, full = tile.finished()
+    assert kept + dropped == 3000 and kept == len(decode(data)["features"])
+    assert size == len(data) <= 20_000 and full > 150_000 and len(tile.features) < 1500
+
+
+def test_tiles_are_written_as_files_to_a_uri(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    tiles = T.publish_tiles(store, _features(spark), 17, 18, files_root=f"file://{tmp_path}/tiles")
+    found = {p.relative_to(tmp_path / "tiles").as_posix() for p in (tmp_path / "tiles").rglob("*.pbf")}
+    assert found == {f"{t.z}/{t.x}/{t.y}.pbf" for t in tiles.collect()}
+    assert all(decode((tmp_path / "tiles" / f).read_bytes())["features"] for f in found)
+    report = {r.z: r for r in T.size_report(tiles).collect()}
+    assert set(report) == {17, 18} and report[18].features_dropped == report[18].tiles_over_cap == 0
+    assert report[18].largest_bytes == max(t.full_bytes for t in tiles.collect() if t.z == 18)
