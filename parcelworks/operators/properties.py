@@ -80,6 +80,13 @@ def _shape_body(shape_col: str) -> Column:
     return F.trim(F.when(F.instr(shape, ";") > 0, F.regexp_extract(shape, r"^[^;]*;(.*)$", 1)).otherwise(shape))
 
 
+def plane_points(records: DataFrame, shape_col: str = "shape") -> DataFrame:
+    """Records that have a point, with its state-plane x and y in feet."""
+    body = _shape_body(shape_col)
+    x, y = (F.regexp_extract(body, POINT_PATTERN, part).cast("double") for part in (1, 2))
+    return records.where(body.rlike(POINT_PATTERN)).withColumns({"x": x, "y": y})
+
+
 def with_points(records: DataFrame, shape_col: str = "shape") -> DataFrame:
     """Adds lon, lat (WGS84 degrees) and shape_reject from the state-plane shape.
 

@@ -20,6 +20,7 @@ from parcelworks.operators import model as M
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
+from parcelworks.operators import nearest as N
 from parcelworks.operators.census import census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
 from parcelworks.sources.store import TableStore, run_store, shared_folder
@@ -487,6 +488,16 @@ def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore |
     return ratios.join(names, "boundary_id").select("boundary_id", "name", "sales", "median_ratio", "cod", "prd")
 
 
+def nearest_sales(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The five nearest sales around every scored property: the evidence its value is compared with."""
+    st = _store(spark, store)
+    current = current_properties(spark, tables_dir)
+    subjects = st.replace("scored_points", P.plane_points(P.residential(current)).select("property_id", "x", "y"))
+    sales = st.replace("sale_points", P.plane_points(P.sold_residential(current)).select(
+        "property_id", "x", "y", number("sale_price").alias("sale_price"), "sale_date"))
+    return N.nearest_sales(subjects, sales)
+
+
 def parcel_account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     return G.account_coverage(current_properties(spark, tables_dir), parcels)
