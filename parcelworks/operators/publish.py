@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelworks.operators.geo import assign_tiles
 from parcelworks.sources.export import feature_json
 
 
@@ -24,6 +25,20 @@ def property_tile_info(predictions: DataFrame, parcels: DataFrame, latest: DataF
     )
 
 
+def changed_features(before: DataFrame, after: DataFrame) -> DataFrame:
+    """feature_id of every tile-info row that only one side has, or whose shown values differ."""
+    key = ["property_id", "feature_id"]
+    shown = F.struct("predicted_value", "market_value")
+    old, new = before.select(*key, shown.alias("old")), after.select(*key, shown.alias("new"))
+    return old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("feature_id").distinct()
+
+
+def stale_tiles(changed: DataFrame, parcels: DataFrame, zmin: int = 12, zmax: int = 18) -> DataFrame:
+    """Tiles that show a changed feature, with the number of such features: the ones to rebuild."""
+    shapes = parcels.join(changed, "feature_id", "left_semi")
+    return assign_tiles(shapes, zmin, zmax).groupBy("z", "x", "y").agg(F.countDistinct("feature_id").alias("stale_features"))
+
+
 def tile_features(tile_info: DataFrame) -> DataFrame:
     """Tile-info rows whose geometry is usable, each with its Feature text and type.
 

@@ -131,6 +131,32 @@ def search_properties(
     return rows.orderBy("parcel_number").limit(limit)
 
 
+def search_areas(members: DataFrame, min_value: int, max_value: int, limit: int = 100) -> DataFrame:
+    """The reviewer search run for every area at once: its first ``limit`` properties in the value range, by id.
+
+    ``members`` lists each area's (kind, name) properties with location, market_value, lon and lat.
+    """
+    by_id = Window.partitionBy("kind", "name").orderBy("property_id")
+    found = members.withColumn("market_value", integer_prefix("market_value")).where(F.col("market_value").between(min_value, max_value))
+    return found.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= limit).select(
+        "kind", "name", "property_id", "location", "market_value", "lon", "lat")
+
+
+def area_overview(catalog: DataFrame, results: DataFrame, pad: float = 0.15) -> DataFrame:
+    """Result count, mean value and padded map view of every listed area; 0 and NULLs for one without results."""
+    stats = results.groupBy("kind", "name").agg(
+        F.count(F.lit(1)).alias("n"), round_half_up(F.avg("market_value")).cast("bigint").alias("avg_market_value"),
+        *[f(c).alias(f"{side}_{c}") for c in ("lon", "lat") for side, f in (("min", F.min), ("max", F.max))])
+
+    def moved(side: str, c: str) -> Column:
+        margin = (F.col(f"max_{c}") - F.col(f"min_{c}")) * F.lit(pad)
+        return (F.col(f"{side}_{c}") + (margin if side == "max" else -margin)).alias(f"{side}_{c}")
+
+    return catalog.select("kind", "name").join(stats, ["kind", "name"], "left").select(
+        "kind", "name", F.coalesce("n", F.lit(0)).cast("bigint").alias("results"), "avg_market_value",
+        moved("min", "lon"), moved("min", "lat"), moved("max", "lon"), moved("max", "lat"))
+
+
 def result_stats(current: DataFrame, by: str = "zip_code") -> DataFrame:
     """Count and rounded mean value per group; a value without digits counts as 0."""
     return (

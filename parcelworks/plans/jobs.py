@@ -17,10 +17,10 @@ from parcelworks.operators import assessments as A
 from parcelworks.operators import distributions as D
 from parcelworks.operators import geo as G
 from parcelworks.operators import model as M
+from parcelworks.operators import nearest as N
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
-from parcelworks.operators import nearest as N
 from parcelworks.operators.census import census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
 from parcelworks.sources.store import TableStore, run_store, shared_folder
@@ -488,6 +488,18 @@ def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore |
     return ratios.join(names, "boundary_id").select("boundary_id", "name", "sales", "median_ratio", "cod", "prd")
 
 
+def reviewer_area_search(spark: SparkSession, tables_dir: str, min_value: int = 100000, max_value: int = 500000,
+                         store: TableStore | None = None) -> DataFrame:
+    """Store the reviewer's search results for every area of the area filter; return each area's statistics and map view."""
+    st = _store(spark, store)
+    points = st.replace("searched_points", located_properties(spark, tables_dir).select("property_id", "location", "market_value", "lon", "lat"))
+    named = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "kind", "name").distinct()
+    located = G.locate_in_boundaries(points, boundary_shapes(spark, tables_dir, st))
+    members = located.join(named, ["boundary_id", "kind"]).join(points, "property_id")
+    results = st.replace("area_search_results", R.search_areas(members, min_value, max_value))
+    return R.area_overview(G.boundary_catalog(named), results)
+
+
 def nearest_sales(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The five nearest sales around every scored property: the evidence its value is compared with."""
     st = _store(spark, store)

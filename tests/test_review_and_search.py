@@ -1,6 +1,7 @@
 """Review tables and address search on small made-up rows."""
 
 from parcelworks.operators import properties as P
+from parcelworks.operators import publish as PB
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
 from parcelworks.sources.tables import PROPERTY_RECORDS
@@ -158,3 +159,22 @@ def test_upsert_is_idempotent_and_keeps_the_latest_version(spark):
     assert sorted(map(tuple, again.collect())) == first
     got = {r.property_id: (r.objectid, r.market_value, r.versions, r.first_landed_at) for r in merged.collect()}
     assert got == {"1": ("11", "c", 3, t - dt.timedelta(days=7)), "2": ("20", "b", 1, t), "3": ("30", "d", 1, t + dt.timedelta(days=7))}
+
+
+def test_area_search_keeps_the_first_matches_and_pads_their_extent(spark):
+    rows = [("zipcode", "A", f"{i:03d}", "1 ELM ST", str(100000 + i), -75.0 - i / 1000, 40.0 + i / 1000) for i in range(5)]
+    rows += [("zipcode", "A", "000x", None, "99999", 0.0, 0.0), ("zipcode", "A", "000y", None, "", 0.0, 0.0)]
+    members = spark.createDataFrame(rows, "kind string, name string, property_id string, location string, market_value string, lon double, lat double")
+    results = R.search_areas(members, 100000, 500000, limit=3)
+    assert sorted(r.property_id for r in results.collect()) == ["000", "001", "002"]
+    catalog = spark.createDataFrame([("zipcode", "A"), ("zipcode", "B")], "kind string, name string")
+    a, b = R.area_overview(catalog, results).orderBy("name").collect()
+    assert (a.results, a.avg_market_value) == (3, 100001) and abs(a.min_lon + 75.0023) < 1e-9 and abs(a.max_lat - 40.0023) < 1e-9
+    assert (b.results, b.avg_market_value, b.min_lon) == (0, None, None)
+
+
+def test_changed_features_are_those_shown_differently(spark):
+    schema = "property_id string, feature_id bigint, predicted_value double, market_value string"
+    before = spark.createDataFrame([("a", 1, 1.0, "5"), ("b", 2, None, "5"), ("c", 3, 1.0, None), ("d", 4, 1.0, "5")], schema)
+    after = spark.createDataFrame([("a", 1, 1.0, "5"), ("b", 2, None, "5"), ("c", 3, 1.0, "5"), ("e", 5, None, None)], schema)
+    assert sorted(r.feature_id for r in PB.changed_features(before, after).collect()) == [3, 4, 5]

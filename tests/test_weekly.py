@@ -1,7 +1,8 @@
 """The weekly refresh runs every stage once and, re-run with the same id, resumes instead of redoing work."""
 
-from parcelworks.plans import weekly
-from parcelworks.sources.store import new_run_id
+from parcelworks.plans import jobs, weekly
+from parcelworks.sources.export import read_chart
+from parcelworks.sources.store import new_run_id, run_store
 
 
 def test_weekly_refresh_resumes_from_completed_stages(spark, data_root):
@@ -13,3 +14,13 @@ def test_weekly_refresh_resumes_from_completed_stages(spark, data_root):
     again = {r.stage: (r.status, r.rows) for r in weekly.weekly_refresh(spark, tables, run_id=run_id, with_tiles=False).collect()}
     assert set(s for s, _ in again.values()) == {"skipped"}
     assert {k: v[1] for k, v in again.items()} == {k: v[1] for k, v in first.items()}
+
+
+def test_weekly_charts_hold_the_stored_predictions(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    store = run_store(spark)
+    charts = {r.chart: r for r in jobs.publish_weekly_charts(spark, tables, store).collect()}
+    bins = read_chart(store, "charts/current_assessment_bins", store.read("current_assessment_bins").schema).collect()
+    assert [b.lower_bound for b in bins] == sorted(b.lower_bound for b in bins)
+    assert sum(b.property_count for b in bins) == charts["current_assessment_bins"].property_count == jobs.scoring_population(spark, tables).count()
+    assert charts["tax_year_assessment_bins"].records == store.read("tax_year_assessment_bins").count()
