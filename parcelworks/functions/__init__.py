@@ -1,37 +0,0 @@
-"""Column expressions shared by the operators (JVM-side, codegen friendly)."""
-
-from parcelworks.functions.text import (
-    DATE_PATTERN,
-    NUMBER_PATTERN,
-    blank_to_null,
-    integer_prefix,
-    is_blank,
-    money_text,
-    null_to_empty,
-    number,
-    parse_date,
-    round_half_up,
-    standard_id,
-    title_case,
-    utc_date,
-    utc_timestamp,
-    ws_trim,
-)
-
-__all__ = [
-    "DATE_PATTERN",
-    "NUMBER_PATTERN",
-    "blank_to_null",
-    "integer_prefix",
-    "is_blank",
-    "money_text",
-    "null_to_empty",
-    "number",
-    "parse_date",
-    "round_half_up",
-    "standard_id",
-    "title_case",
-    "utc_date",
-    "utc_timestamp",
-    "ws_trim",
-]
