@@ -90,7 +90,7 @@ def with_base_spans(texts: DataFrame) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: F.length(word) > 3))
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda word: word != ""))
 
 
 def disclosing_terms(texts: DataFrame) -> DataFrame:

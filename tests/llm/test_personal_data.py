@@ -48,3 +48,11 @@ def test_terms_that_disclose_a_value(spark):
     clean = dict(sanitise(docs).collect())
     assert clean[1] == "Call  at [EMAIL] today" and clean[3] == "nothing today" and clean[6] == ""
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_short_names_disclose_a_value_and_common_short_words_do_not(spark):
+    rows = [(1, "Ask Kim at kl@example.org"), (2, "write to 李明, at kl@example.org"), (3, "KIM: kl@example.org"), (4, "李明 kl@example.org")]
+    rows += [(i, "we met at noon") for i in range(5, 9)]
+    clean = dict(sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert clean[1] == "Ask  at [EMAIL]" and clean[2] == "write to , at [EMAIL]"
+    assert clean[3] == ": [EMAIL]" and clean[4] == " [EMAIL]" and clean[5] == "we met at noon"
