@@ -63,7 +63,7 @@ def _shingle_sets(texts: list[str]):
     weights, total = powers(0xD6E8FEB86659FD93, SHINGLE_WORDS), np.zeros(n, np.uint64)
     for k in range(SHINGLE_WORDS):
         part = np.zeros(n, np.uint64)
-        part[: n - k] = words[k:] * weights[k]
+        part[: max(n - k, 0)] = words[k:] * weights[k]
         total += np.where(k < size, part, np.uint64(0))
     hashes, owner = mixed(total + size.astype(np.uint64), 3)[keep], owner[keep]
     order = np.lexsort((hashes, owner))
