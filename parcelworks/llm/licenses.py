@@ -6,9 +6,11 @@ template is normalised to lower-case words and compared with the template by
 the Dice coefficient of their word bigrams.
 
 To reach the threshold, a text must hold most of a template's bigrams. So a
-text without any of a few telling words of each template is not read further,
-and runs are compared only where enough of the template's bigrams stand close
-together. Neither changes the result.
+text without any of a few telling words of each template is not read further;
+the others meet the templates in a join on bigrams, and only pairs with enough
+of them in common are compared. Runs are compared only where these bigrams
+stand close together. None of this changes the result. Bigrams are compared by
+64-bit hashes.
 
 Defined results: every document gives one row; missing, empty or very short
 texts have no notice; a notice repeated in the same words counts once, and a
@@ -27,7 +29,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelworks.llm.texts import read_table, text_of
+from parcelworks.llm.texts import read_table, text_of, written
 
 LEAST_DICE = 0.8
 LONG = 400  # words; longer templates are looked for in long texts only
@@ -78,11 +80,16 @@ TEXTS = [(path.stem, path.read_text()) for path in sorted((Path(__file__).parent
 TEMPLATES = NOTICES + TEXTS
 
 
+def _words(text: Column) -> Column:
+    """The words in lower case, without punctuation; an empty one may stand at either end."""
+    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+
+
 def _pairs(text: Column) -> Column:
-    """The pairs of neighbouring words in order, lower-cased and without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    """Hashes of the pairs of neighbouring words, in order."""
+    words = F.filter(_words(text), lambda w: w != "")
     following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b))
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.xxhash64(a, b))
 
 
 def word_bigrams(text: Column) -> Column:
@@ -106,14 +113,13 @@ def _telling_words(notice: str, least: float) -> tuple[set[str], int]:
 
 def _may_hold(text: Column, templates: list[tuple[str, str]], least: float) -> Column:
     """Whether a text has a telling word of a template that is not too long for it."""
-    conditions = [F.lit(False)]
+    conditions = []
     for is_long in (False, True):
         found = [_telling_words(notice, least) for _, notice in templates if (len(notice.split()) > LONG) == is_long]
-        if words := set().union(*(telling for telling, _ in found)):
-            shortest = 2 * min(needed for _, needed in found)  # a word and a blank for each bigram
-            any_word = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(words))})(?![\p{{L}}\p{{N}}])"
-            conditions.append((F.length(text) >= shortest) & F.lower(text).rlike(any_word))
-    return reduce(or_, conditions)
+        telling = sorted(set().union(*(words for words, _ in found)))
+        shortest = 2 * min((needed for _, needed in found), default=0)  # a word and a blank for each bigram
+        conditions.append(lambda words, telling=telling, shortest=shortest: (F.length(text) >= shortest) & F.arrays_overlap(words, F.lit(telling or [None])))
+    return F.exists(F.array(_words(text)), lambda words: F.coalesce(reduce(or_, [c(words) for c in conditions]), F.lit(False)))
 
 
 def _dice(bigrams: Column) -> Column:
@@ -139,22 +145,27 @@ def _best_run() -> Column:
 
 def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST_DICE) -> DataFrame:
     """Each document's licences, its number of notices, and the best notice's licence and similarity."""
-    known = docs.sparkSession.createDataFrame(templates, "license string, notice string")
-    known = known.select("license", word_bigrams(F.col("notice")).alias("template"), F.size(_pairs(F.col("notice"))).alias("length"))
+    spark = docs.sparkSession
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "number int, license string, notice string")
+    known = known.select("number", "license", word_bigrams(F.col("notice")).alias("template"), F.size(_pairs(F.col("notice"))).alias("length"))
     known = known.where(F.size("template") > 0).withColumn("needed", F.ceil(F.size("template") * least / (2 - least) - 1e-9).cast("int"))
     known = F.broadcast(known)  # a short fixed list
+
     texts = docs.select("doc_id", text_of(docs).alias("text")).where(_may_hold(F.col("text"), templates, least))
+    texts = written(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", _pairs(F.col("text")).alias("pairs")), "license-texts")
+    hits = texts.select("row", F.explode(F.array_distinct("pairs")).alias("bigram")).join(
+        F.broadcast(known.select("number", "needed", F.explode("template").alias("bigram"))), "bigram"
+    )
+    similar = hits.groupBy("row", "number", "needed").count().where("count >= needed").select("row", "number")
+    compared = texts.join(similar, "row").join(known, "number")
 
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n[\x20\t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    segments = texts.select("doc_id", F.explode(F.concat(lines, paragraphs)).alias("segment"))
-    sized = segments.select("doc_id", word_bigrams(F.col("segment")).alias("bigrams")).withColumn("n_bigrams", F.size("bigrams"))
+    segments = compared.select("doc_id", "license", "template", "needed", F.explode(F.concat(lines, paragraphs)).alias("segment"))
+    sized = segments.withColumn("bigrams", word_bigrams(F.col("segment"))).withColumn("n_bigrams", F.size("bigrams"))
     close = F.col("n_bigrams").between(F.col("needed"), F.floor(F.size("template") * (2 - least) / least + 1e-9))
-    whole = sized.join(known, close).select("doc_id", "license", F.lit(True).alias("whole"), _dice(F.col("bigrams")).alias("dice"), "bigrams")
-
-    pairs = texts.select("doc_id", _pairs(F.col("text")).alias("pairs")).withColumn("bigrams", F.array_distinct("pairs"))
-    enough = (F.size("bigrams") >= F.col("needed")) & (F.size(F.array_intersect("bigrams", "template")) >= F.col("needed"))
-    runs = pairs.join(known, enough).select("doc_id", "license", F.lit(False).alias("whole"), F.explode(F.array(_best_run())).alias("run"))
+    whole = sized.where(close).select("doc_id", "license", F.lit(True).alias("whole"), _dice(F.col("bigrams")).alias("dice"), "bigrams")
+    runs = compared.select("doc_id", "license", F.lit(False).alias("whole"), F.explode(F.array(_best_run())).alias("run"))
     found = whole.union(runs.select("doc_id", "license", "whole", "run.dice", "run.bigrams")).where(F.col("dice") >= least)
 
     def add(counted: Column, run: Column) -> Column:
