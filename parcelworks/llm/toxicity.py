@@ -1,12 +1,14 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Small transducers read a clause word by word. The insult transducer maps word
-beginnings to weights learned from labelled documents; target, threat,
-negation and reported-speech transducers map closed word lists to signals.
-Their composition is one automaton whose state is the set of signals seen, so
-an insult is scored by the clause it stands in: aimed at someone, threatened,
-negated or reported. A document's score is a logistic function of these clause
-weights; its factors are fitted on the same labelled documents.
+Five small transducers read a sentence word by word. The insult transducer
+maps word beginnings to weights learned from labelled documents; target,
+threat, negation and reported-speech transducers follow closed word lists.
+Composed, they keep the state of the clause so far, so order matters: a
+negation or a report verb changes what comes after it, and a threat counts
+when its target follows. A report verb also covers the clauses after it in its
+sentence, as in "she wrote: you fool". A document's score is a logistic
+function of the summed insults and threats by the state they were met in; its
+factors are fitted on the same labelled documents.
 
 Training reads a bounded sample: at most ``MAX_LABELLED`` labelled documents,
 picked by a hash of their id. Scoring reads every text whole.
@@ -20,6 +22,7 @@ labels).
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +35,23 @@ MAX_LABELLED = 20_000
 THRESHOLD = 0.3
 # A word beginning is kept if its log odds are this high, exceed this many standard errors, and rest on this many documents.
 LEAST_WEIGHT, CERTAINTY, LEAST_DOCUMENTS, MAX_TERMS = 3.0, 3.0, 4, 5_000
-LEAST_SHARE = 0.01  # of the toxic documents
 STEM_SIZES = (4, 5, 6, 7)
-CLAUSE = re.compile(r"[^.!?;:,\n]+")
+SENTENCE = re.compile(r"[^.!?;\n]+")
+STEP = re.compile(r"[^\W\d_]+|[,:]")
 WORD = re.compile(r"[^\W\d_]+")
 # Closed word lists of the context transducers, in English, German, French and Spanish.
 TARGETS = "you your yours u he she they them du dich dir ihr euch tu te toi vous usted ustedes tú vosotros"
 THREATS = "kill hurt destroy beat burn shoot töten umbringen schlagen tuer frapper brûler matar golpear quemar"
 NEGATIONS = "not never isn't aren't wasn't nicht kein keine nie jamais aucun nunca jamás tampoco"
 REPORTS = "said says wrote called quoted reported sagte schrieb nannte écrit disait appelé dijo escribió llamó"
-SIGNALS = ("target", "threat", "negation", "report")
+PLAIN, AIMED, DENIED, REPORTED, THREAT = range(5)  # what a sum counts: insults by state, then open threats
+
+
+WORD_CLASSES = {
+    word: word_class
+    for word_class, words in (("target", TARGETS), ("threat", THREATS), ("negation", NEGATIONS), ("report", REPORTS))
+    for word in words.split()
+}
 
 
 @dataclass
@@ -52,68 +62,63 @@ class Grammar:
     factors: list[float]
 
     def clause_weights(self, text: str) -> list[float]:
-        """Summed insult weight of the plain clauses, then of those with each signal."""
-        sums = [0.0] * (1 + len(SIGNALS))
-        low = text.lower()
-        done = 0
-        for last, (size, _) in self._matcher().iter(low):
+        """Insult weights summed by the state they were met in, then the number of threats."""
+        sums = [0.0] * 5
+        low, done = text.lower(), 0
+        for last, size in self._matcher().iter(low):
             start = last + 1 - size
             if start < done or (start and low[start - 1].isalpha()):
                 continue
-            begin = max(low.rfind(mark, done, start) for mark in ".!?;:,\n") + 1 or done
-            clause = CLAUSE.match(low, begin)
-            if not clause:
-                continue
-            done = clause.end()
-            weight, signals = self._read(clause.group())
-            if weight:
-                for i in signals or (0,):
-                    sums[i] += weight
+            begin = max(low.rfind(mark, done, start) for mark in ".!?;\n") + 1 or done
+            sentence = SENTENCE.match(low, begin)
+            done = sentence.end()
+            for output, weight in self._read(sentence.group()):
+                sums[output] += weight
         return sums
 
-    def _read(self, clause: str) -> tuple[float, set[int]]:
-        """Run the composed transducers over one clause."""
-        weight, signals = 0.0, set()
-        for word in WORD.findall(clause):
-            signals |= self._signals().get(word, set())
-            for size in (len(word), *reversed(STEM_SIZES)):
-                if found := self.insults.get(word[:size]):
-                    weight += found
+    def _read(self, sentence: str) -> Iterator[tuple[int, float]]:
+        """Run the composed transducers over one sentence."""
+        reported = denied = aimed = threatened = False
+        for step in STEP.findall(sentence):
+            if step in ",:":
+                denied = aimed = threatened = False
+                continue
+            word_class = WORD_CLASSES.get(step)
+            if word_class == "report":
+                reported = True
+            elif word_class == "negation":
+                denied = True
+            elif word_class == "threat":
+                threatened = not (denied or reported)
+            elif word_class == "target":
+                aimed = True
+                if threatened:
+                    threatened = False
+                    yield THREAT, 1.0
+            for size in (len(step), *reversed(STEM_SIZES)):
+                if weight := self.insults.get(step[:size]):
+                    yield REPORTED if reported else DENIED if denied else AIMED if aimed else PLAIN, weight
                     break
-        return weight, signals
 
     def _matcher(self):
+        """Finds the beginnings of insults and threats, so that only their sentences are read."""
         if not hasattr(self, "_automaton"):
             import ahocorasick
 
             self._automaton = ahocorasick.Automaton()
-            for stem in self.insults:
-                self._automaton.add_word(stem, (len(stem), None))
-            if self.insults:
-                self._automaton.make_automaton()
-        return self._automaton if self.insults else _Nothing()
-
-    def _signals(self) -> dict[str, set[int]]:
-        if not hasattr(self, "_by_word"):
-            self._by_word: dict[str, set[int]] = {}
-            for i, words in enumerate((TARGETS, THREATS, NEGATIONS, REPORTS), 1):
-                for word in words.split():
-                    self._by_word.setdefault(word, set()).add(i)
-        return self._by_word
+            for stem in {*self.insults, *THREATS.split()}:
+                self._automaton.add_word(stem, len(stem))
+            self._automaton.make_automaton()
+        return self._automaton
 
     def score(self, text: str) -> float:
         return _logistic(self.factors, _features(self.clause_weights(text)))
 
 
-class _Nothing:
-    def iter(self, _text):
-        return ()
-
-
 def _features(weights: list[float]) -> list[float]:
     from math import log1p
 
-    return [1.0, log1p(sum(weights)), *(log1p(w) for w in weights[1:])]
+    return [1.0, log1p(sum(weights[:THREAT])), *(log1p(w) for w in weights[1:])]
 
 
 def _logistic(factors: list[float], features: list[float]) -> float:
@@ -172,7 +177,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
             texts.mapInArrow(_stem_counts, "stem string, toxic int, n long")
             .groupBy("stem")
             .agg(a.alias("a"), b.alias("b"))
-            .where(F.col("a") >= max(LEAST_DOCUMENTS, LEAST_SHARE * toxic))
+            .where(F.col("a") >= LEAST_DOCUMENTS)
             .select("stem", odds.alias("weight"), (odds / error).alias("certainty"))
             .where((F.col("certainty") >= CERTAINTY) & (F.col("weight") >= LEAST_WEIGHT))
             .orderBy(F.desc("certainty"), "stem")

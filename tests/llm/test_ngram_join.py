@@ -56,6 +56,13 @@ def test_equals_comparing_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_tables_of_a_single_short_text(spark):
+    for text in ("one", "two words", "now three words", "and now four words"):
+        docs = spark.createDataFrame([(7, text), (7, None)], "doc_id long, text string").limit(1)
+        assert [tuple(r) for r in near_duplicates(docs).collect()] == [(7, 1, 7)]
+        assert keep_one_of_each(docs).count() == 1
+
+
 def test_components(spark):
     edges = [(5, 4), (4, 3), (3, 2), (2, 1), (9, 8), (8, 8), (20, 30), (30, 25), (30, 20)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

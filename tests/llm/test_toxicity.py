@@ -30,15 +30,28 @@ def test_learns_word_beginnings_and_separates_unseen_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, _, toxic in rows if not toxic]
 
 
-def test_clauses_carry_their_signals():
+def test_order_of_words_decides_what_an_insult_counts_as():
     grammar = Grammar({"zorkl": 2.0}, [0.0, 1, 0, 0, 0, 0])
     assert grammar.clause_weights("A zorklet. Nothing else, zorkling zorklet") == [6.0, 0, 0, 0, 0]
     assert grammar.clause_weights("You zorklet!") == [0, 2.0, 0, 0, 0]
-    assert grammar.clause_weights("it is not a zorklet") == [0, 0, 0, 2.0, 0]
-    assert grammar.clause_weights("who called it zorkling: nobody") == [0, 0, 0, 0, 2.0]
+    assert grammar.clause_weights("it is not a zorklet") == [0, 0, 2.0, 0, 0]
+    assert grammar.clause_weights("a zorklet it is not") == [2.0, 0, 0, 0, 0]
+    assert grammar.clause_weights("Never, zorklet") == [2.0, 0, 0, 0, 0]
+    assert grammar.clause_weights("she wrote: you zorkling") == [0, 0, 0, 2.0, 0]
     assert grammar.clause_weights("bezorkl " * 50_000) == [0.0] * 5
 
 
+def test_threats_count_when_aimed_at_someone(spark):
+    grammar = Grammar({}, [0.0] * 6)
+    assert grammar.clause_weights("I will kill you") == [0, 0, 0, 0, 1.0]
+    for harmless in ("you kill time", "I will not kill you", "he said I will kill you", "kill time, you know"):
+        assert grammar.clause_weights(harmless) == [0.0] * 5
+    rows = [(i, text if i % 3 else f"{text} i will hurt you", int(i % 3 == 0)) for i, text, _ in made_up(90) if i % 5]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = learn_grammar(docs, docs.select("doc_id", "toxic"))
+    assert learned.score("I will kill you") > 0.5 > learned.score("")
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, 0.1), (2, "", None), (3, "x" * 100_000, 0.2), (3, "a", 0.2)], "doc_id long, text string, score double")
     none = spark.createDataFrame([(1, None), (9, 1), (None, 1)], "doc_id long, toxic int")
