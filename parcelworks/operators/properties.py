@@ -193,49 +193,34 @@ def training_population(current: DataFrame) -> DataFrame:
     )
 
 
-def version_log(records: DataFrame) -> DataFrame:
-    """Distinct record versions (one per objectid) of non-blank properties."""
+def record_versions(records: DataFrame) -> DataFrame:
+    """Current record, first landing and the distinct versions (by objectid) of each non-blank property."""
+    current = F.max_by(F.struct("objectid", "landed_at", "market_value"), version_order()).alias("current")
     return (
-        records.select(property_id().alias("property_id"), "objectid", "landed_at", "market_value")
+        records.withColumn("property_id", property_id())
         .where(F.col("property_id") != "")
-        .dropDuplicates(["property_id", "objectid"])
+        .groupBy("property_id")
+        .agg(current, F.min("landed_at").alias("first_landed_at"), F.sort_array(F.collect_set("objectid")).alias("objectids"))
+        .select("property_id", "current.*", "first_landed_at", "objectids")
     )
 
 
-def summarize_versions(versions: DataFrame) -> DataFrame:
-    """Current record, first landing and version count per property."""
-    return versions.groupBy("property_id").agg(
-        F.max_by(F.struct("objectid", "landed_at", "market_value"), version_order()).alias("cur"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.count(F.lit(1)).alias("versions"),
-    ).select("property_id", "cur.objectid", "cur.landed_at", "cur.market_value", "first_landed_at", "versions")
-
+def merge_versions(core: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Upsert newly landed records into a ``record_versions`` table; merging the same records again changes nothing."""
+    updates = record_versions(arrivals)
+    a, b = (F.struct(*[F.col(f"{side}.{c}") for c in core.columns]) for side in "ab")
+    both = core.alias("a").join(updates.alias("b"), F.col("a.property_id") == F.col("b.property_id"), "full_outer").select(
+        F.when(F.col("a.property_id").isNotNull(), a).alias("a"), F.when(F.col("b.property_id").isNotNull(), b).alias("b")
+    )
 
-def merge_versions(core: DataFrame, log: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upsert newly landed records into the core table, idempotently.
+    def order(side: str) -> Column:
+        return F.struct(F.col(f"{side}.landed_at"), F.trim(F.col(f"{side}.objectid")).try_cast("bigint"), F.col(f"{side}.objectid"))
 
-    ``log`` holds the versions already merged; arrivals whose (property_id,
-    objectid) is in it change nothing, so re-applying a drop is a no-op.
-    Returns the new core table and the versions to append to the log.
-    """
-    fresh = version_log(arrivals).join(log.select("property_id", "objectid"), ["property_id", "objectid"], "left_anti")
-    updates = summarize_versions(fresh)
-    # Only properties present in the drop are merged; the rest of the core
-    # table passes through an anti-join on the (small) set of changed keys,
-    # which adaptive execution broadcasts, so the core is scanned, not shuffled.
-    changed = updates.select("property_id")
-    untouched = core.join(changed, "property_id", "left_anti")
-    touched = core.join(changed, "property_id", "left_semi")
-    a, b = touched.alias("a"), updates.alias("b")
-    a_key = F.struct(F.col("a.landed_at"), F.trim(F.col("a.objectid")).try_cast("bigint"), F.col("a.objectid"))
-    b_key = F.struct(F.col("b.landed_at"), F.trim(F.col("b.objectid")).try_cast("bigint"), F.col("b.objectid"))
-    take_b = F.col("a.property_id").isNull() | (F.col("b.property_id").isNotNull() & (b_key > a_key))
-    merged = a.join(b, F.col("a.property_id") == F.col("b.property_id"), "full_outer").select(
-        F.coalesce("a.property_id", "b.property_id").alias("property_id"),
-        F.when(take_b, F.col("b.objectid")).otherwise(F.col("a.objectid")).alias("objectid"),
-        F.when(take_b, F.col("b.landed_at")).otherwise(F.col("a.landed_at")).alias("landed_at"),
-        F.when(take_b, F.col("b.market_value")).otherwise(F.col("a.market_value")).alias("market_value"),
+    newer = F.when(F.col("a").isNull() | (F.col("b").isNotNull() & (order("b") > order("a"))), F.col("b")).otherwise(F.col("a"))
+    none = F.array().cast("array<string>")
+    seen = F.sort_array(F.array_union(F.coalesce("a.objectids", none), F.coalesce("b.objectids", none)))
+    return both.withColumn("current", newer).select(
+        *[F.col(f"current.{c}").alias(c) for c in ("property_id", "objectid", "landed_at", "market_value")],
         F.least("a.first_landed_at", "b.first_landed_at").alias("first_landed_at"),
-        (F.coalesce("a.versions", F.lit(0)) + F.coalesce("b.versions", F.lit(0))).alias("versions"),
+        seen.alias("objectids"),
     )
-    return untouched.select(*merged.columns).unionByName(merged), fresh

@@ -1,8 +1,9 @@
 """Runnable jobs: each reads the landed tables under ``tables_dir`` and returns a DataFrame.
 
 Jobs that publish or replace a table write it into a table store (by
-default a fresh run folder under the cluster's shared folder) and return the
-written rows read back, so the returned frame is what readers will see.
+default the warehouse kept for ``tables_dir`` under the cluster's shared
+folder) and return the written rows read back, so the returned frame is what
+readers will see.
 """
 
 from __future__ import annotations
@@ -23,20 +24,20 @@ from parcelworks.operators import review as R
 from parcelworks.operators import search as S
 from parcelworks.operators.census import census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
-from parcelworks.sources.store import TableStore, run_store, shared_folder
+from parcelworks.sources.store import TableStore, shared_folder
 from parcelworks.sources.tables import read_table
 
 
-def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
-    return store or run_store(spark)
-
-
 def warehouse(spark: SparkSession, tables_dir: str) -> TableStore:
     """The lasting store of what is derived from the tables in ``tables_dir``: a later job finds what an earlier one stored."""
     name = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     return TableStore(spark, f"{shared_folder(spark)}/parcelworks/warehouse/{name}")
 
 
+def _store(spark: SparkSession, tables_dir: str, store: TableStore | None) -> TableStore:
+    return store or warehouse(spark, tables_dir)
+
+
 def current_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current record per parcel of the landed property extract."""
     return P.current_records(read_table(spark, tables_dir, "property_records"))
@@ -54,19 +55,19 @@ def property_points(spark: SparkSession, tables_dir: str, store: TableStore | No
     filters on lon/lat cannot drag the reprojection maths into other stages.
     """
     points = located_properties(spark, tables_dir).select("property_id", "lon", "lat", "market_value")
-    return _store(spark, store).replace("property_points", points)
+    return _store(spark, tables_dir, store).replace("property_points", points)
 
 
 def parcel_shapes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Written table of usable parcel polygons (GeoJSON parsed once)."""
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
-    return _store(spark, store).replace("parcel_polygons", G.parcel_polygons(parcels))
+    return _store(spark, tables_dir, store).replace("parcel_polygons", G.parcel_polygons(parcels))
 
 
 def boundary_shapes(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Written table of usable boundary polygons (GeoJSON parsed once)."""
     boundaries = read_table(spark, tables_dir, "area_boundaries")
-    return _store(spark, store).replace("boundary_polygons", G.boundary_polygons(boundaries))
+    return _store(spark, tables_dir, store).replace("boundary_polygons", G.boundary_polygons(boundaries))
 
 
 # ---------------------------------------------------------------- assessments
@@ -75,14 +76,20 @@ def boundary_shapes(spark: SparkSession, tables_dir: str, store: TableStore | No
 def tax_year_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the table of assessment rows per tax year and $50K value bin (the flagship histogram)."""
     bins = A.tax_year_bins(read_table(spark, tables_dir, "assessment_rows"))
-    return (store or warehouse(spark, tables_dir)).replace("tax_year_assessment_bins", bins)
+    return _store(spark, tables_dir, store).replace("tax_year_assessment_bins", bins)
+
+
+def stored_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored assessment bins; made first where there are none yet."""
+    st = warehouse(spark, tables_dir)
+    return st.read("tax_year_assessment_bins") if st.exists("tax_year_assessment_bins") else tax_year_assessment_bins(spark, tables_dir, st)
 
 
 def load_core_assessments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the typed core assessment table (partitioned by assessment year)."""
     core = A.core_assessments(read_table(spark, tables_dir, "assessment_rows"))
     core = core.withColumn("assessment_year", F.year("assessment_date"))
-    written = _store(spark, store).replace("core_assessments", core, partition_by=["assessment_year"])
+    written = _store(spark, tables_dir, store).replace("core_assessments", core, partition_by=["assessment_year"])
     return written.select("property_id", "market_value", "market_value_date", "assessment_date", "landed_at")
 
 
@@ -93,7 +100,7 @@ def latest_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tax_year_assessments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the derived table of one assessed value per property and tax year."""
     tya = A.tax_year_assessments(read_table(spark, tables_dir, "assessment_rows"))
-    return _store(spark, store).replace("tax_year_assessments", tya).select("tax_year", "property_id", "assessed_value")
+    return _store(spark, tables_dir, store).replace("tax_year_assessments", tya).select("tax_year", "property_id", "assessed_value")
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +117,7 @@ def assessment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_assessment_rows(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Quarantine failing assessment rows with their reasons; report counts per reason."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     bad = st.replace("assessment_quarantine", A.quarantine_assessment_rows(read_table(spark, tables_dir, "assessment_rows")))
     counts = {r["reason"]: r["n"] for r in bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     st.write_report("assessment_quarantine", counts)
@@ -120,7 +127,7 @@ def validate_assessment_rows(spark: SparkSession, tables_dir: str, store: TableS
 def export_property_histories(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish each property's history as a compact JSON array in one keyed table."""
     hist = A.property_histories(read_table(spark, tables_dir, "assessment_rows"))
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     written = X.export_histories(st, hist)
     st.write_report("property_histories", {"properties": written.count()})
     return written.select("property_id", F.from_json("history", "array<struct<year:bigint,market_value:double>>").alias("history"))
@@ -144,21 +151,21 @@ def approx_distinct_properties_by_bin(spark: SparkSession, tables_dir: str) -> D
 
 
 def assessed_value_chart(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
-    return D.assessed_value_chart(tax_year_assessment_bins(spark, tables_dir), year=year)
+    return D.assessed_value_chart(stored_bins(spark, tables_dir), year=year)
 
 
 def year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.year_coverage(tax_year_assessment_bins(spark, tables_dir))
+    return D.year_coverage(stored_bins(spark, tables_dir))
 
 
 def city_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.city_distribution(tax_year_assessment_bins(spark, tables_dir))
+    return D.city_distribution(stored_bins(spark, tables_dir))
 
 
 def export_latest_year_chart(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish the latest tax year's bins as one ordered JSON array."""
-    bins = D.latest_year_bins(tax_year_assessment_bins(spark, tables_dir))
-    st = _store(spark, store)
+    bins = D.latest_year_bins(stored_bins(spark, tables_dir))
+    st = _store(spark, tables_dir, store)
     n = X.export_chart(st, "latest_year_chart", bins, ["lower_bound"])
     st.write_report("latest_year_chart", {"records": n})
     return X.read_chart(st, "latest_year_chart", bins.schema)
@@ -166,7 +173,7 @@ def export_latest_year_chart(spark: SparkSession, tables_dir: str, store: TableS
 
 def export_tax_year_bins_chart(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish every tax year's bins (NULL year first) as one ordered JSON array."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     bins = tax_year_assessment_bins(spark, tables_dir, st)
     n = X.export_chart(st, "tax_year_bins_chart", bins, ["tax_year", "lower_bound"])
     st.write_report("tax_year_bins_chart", {"records": n})
@@ -178,7 +185,7 @@ def export_tax_year_bins_chart(spark: SparkSession, tables_dir: str, store: Tabl
 
 def ingest_property_extract(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Landed extract to the core property table: current record, lower-case columns, WGS84 point."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     records = read_table(spark, tables_dir, "property_records")
     located = P.with_points(P.current_records(records))
     prepared = st.replace("prepared_properties", located, fmt="json")
@@ -192,21 +199,20 @@ def ingest_property_extract(spark: SparkSession, tables_dir: str, store: TableSt
 
 def upsert_core_properties(spark: SparkSession, tables_dir: str, cutoff: str = "2025-07-01 00:00:00",
                            store: TableStore | None = None) -> DataFrame:
-    """Core table as of ``cutoff``, then later drops merged in by property id (idempotent)."""
-    st = _store(spark, store)
+    """Merge the drops since ``cutoff`` into the stored core table by property id.
+
+    The first run loads the table as of the cutoff; a later one merges into what is stored.
+    """
+    st, name = _store(spark, tables_dir, store), "core_property_versions"
     records = read_table(spark, tables_dir, "property_records")
-    before = records.where(F.col("landed_at") < utc_timestamp(cutoff))
-    after = records.where(F.col("landed_at") >= utc_timestamp(cutoff))
-    log = st.replace("property_versions", P.version_log(before))
-    core = st.replace("core_property_versions", P.summarize_versions(log))
-    merged, fresh = P.merge_versions(core, log, after)
-    new_core = st.replace("core_property_versions", merged)
-    st.replace("property_versions", log.unionByName(fresh.select(*log.columns)))
-    return new_core
+    if not st.exists(name):
+        st.replace(name, P.record_versions(records.where(F.col("landed_at") < utc_timestamp(cutoff))))
+    merged = st.replace(name, P.merge_versions(st.read(name), records.where(F.col("landed_at") >= utc_timestamp(cutoff))))
+    return merged.withColumn("versions", F.size("objectids").cast("bigint")).drop("objectids")
 
 
 def validate_property_extract(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     bad = st.replace("property_quarantine", P.quarantine_property_rows(read_table(spark, tables_dir, "property_records")))
     counts = {r["reason"]: r["n"] for r in bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     st.write_report("property_quarantine", counts)
@@ -227,7 +233,7 @@ def scoring_population(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_zip_census(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    return _store(spark, store).replace("core_census", census_table(read_table(spark, tables_dir, "zip_census")))
+    return _store(spark, tables_dir, store).replace("core_census", census_table(read_table(spark, tables_dir, "zip_census")))
 
 
 def census_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +247,7 @@ def _inputs(spark: SparkSession, tables_dir: str, records: DataFrame, *keep: Col
 def assessment_inputs(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the derived model-input table: ten features per scored property."""
     inputs = _inputs(spark, tables_dir, P.residential(current_properties(spark, tables_dir)))
-    return _store(spark, store).replace("assessment_inputs", inputs)
+    return _store(spark, tables_dir, store).replace("assessment_inputs", inputs)
 
 
 def split_training_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +268,7 @@ def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current
 
 def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Fit on the train side, replace the stored model, report held-out R²."""
-    st = store or warehouse(spark, tables_dir)
+    st = _store(spark, tables_dir, store)
     frame, model = _fit_and_store(spark, tables_dir, st, current_properties(spark, tables_dir))
     scored = M.predict(model, frame).select("is_holdout", F.col("sale_price").alias("y"), F.col("prediction").alias("p"))
     metrics = M.fit_metrics(scored, "is_holdout")
@@ -278,26 +284,27 @@ def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore |
     return written
 
 
-def _stored_model(spark: SparkSession, tables_dir: str, st: TableStore, current: DataFrame) -> DataFrame:
+def stored_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The stored price model; trained first where there is none yet."""
+    st = _store(spark, tables_dir, store)
     if not st.exists("price_model"):
-        _fit_and_store(spark, tables_dir, st, current)[0].unpersist()
+        _fit_and_store(spark, tables_dir, st, current_properties(spark, tables_dir))[0].unpersist()
     return st.read("price_model")
 
 
 def score_properties(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 00:00:00",
                      store: TableStore | None = None) -> DataFrame:
     """Apply the stored model to every scoring-population property; replace current predictions."""
-    st = store or warehouse(spark, tables_dir)
+    st = _store(spark, tables_dir, store)
     current = current_properties(spark, tables_dir)
-    model = _stored_model(spark, tables_dir, st, current)
+    model = stored_model(spark, tables_dir, st)
     inputs = _inputs(spark, tables_dir, P.residential(current))
     return st.replace("current_predictions", M.score(model, inputs, as_of))
 
 
 def evaluate_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Accuracy of the stored model's predictions on the train and held-out sides."""
-    st = store or warehouse(spark, tables_dir)
+    st = _store(spark, tables_dir, store)
     preds = score_properties(spark, tables_dir, store=st)
     pop = training_population(spark, tables_dir)
     sides = pop.select("property_id", F.col("sale_price").alias("y")).join(M.split_inputs(pop), "property_id")
@@ -309,14 +316,14 @@ def evaluate_price_model(spark: SparkSession, tables_dir: str, store: TableStore
 
 def current_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Bin the stored model's predictions in $50K bins; replace the derived predicted-bins table."""
-    st = store or warehouse(spark, tables_dir)
+    st = _store(spark, tables_dir, store)
     preds = score_properties(spark, tables_dir, store=st)
     return st.replace("current_assessment_bins", D.value_bins(preds))
 
 
 def publish_weekly_charts(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Publish both chart files of the reviewer page: bins per tax year, and bins of the stored predictions."""
-    st = store or warehouse(spark, tables_dir)
+    st = _store(spark, tables_dir, store)
     if not st.exists("current_predictions"):
         score_properties(spark, tables_dir, store=st)
     predicted = st.replace("current_assessment_bins", D.value_bins(st.read("current_predictions")))
@@ -405,7 +412,7 @@ def address_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_parcel_features(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Parcel features to prepared WKT rows and the typed core parcel table; report rejects."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     prepared = st.replace("prepared_parcels", G.prepared_parcels(parcels), fmt="json")
     core = st.replace("core_parcels", G.core_parcels(prepared))
@@ -430,7 +437,7 @@ def boundary_extents(spark: SparkSession, tables_dir: str, store: TableStore | N
 
 def ingest_area_boundaries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load boundaries into one core table with names and typed geometry; report rejects."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     raw = read_table(spark, tables_dir, "area_boundaries")
     shaped = G.boundary_shapes(G.boundary_names(raw))
     core = st.replace("core_boundaries", shaped.select("boundary_id", "kind", "name", "properties", F.col("shape").alias("geometry"),
@@ -443,12 +450,12 @@ def ingest_area_boundaries(spark: SparkSession, tables_dir: str, store: TableSto
 
 
 def locate_properties_in_boundaries(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     return G.locate_in_boundaries(property_points(spark, tables_dir, st), boundary_shapes(spark, tables_dir, st))
 
 
 def locate_points_in_parcels(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     return G.locate_in_parcels(property_points(spark, tables_dir, st), parcel_shapes(spark, tables_dir, st))
 
 
@@ -465,19 +472,19 @@ def _area_summary(spark: SparkSession, tables_dir: str, st: TableStore, kinds: t
 
 def neighborhood_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Properties and assessed values per neighborhood containing them."""
-    summary = _area_summary(spark, tables_dir, _store(spark, store), ("neighborhood",))
+    summary = _area_summary(spark, tables_dir, _store(spark, tables_dir, store), ("neighborhood",))
     return summary.select("boundary_id", "name", "properties", "valued", "avg_market_value")
 
 
 def area_value_summary(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Properties and assessed values per containing neighborhood, census tract and ZIP area."""
-    summary = _area_summary(spark, tables_dir, _store(spark, store), None)
+    summary = _area_summary(spark, tables_dir, _store(spark, tables_dir, store), None)
     return summary.select("kind", "boundary_id", "name", "properties", "valued", "avg_market_value")
 
 
 def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """How closely and evenly assessed values follow sale prices in each neighborhood."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     sold = P.sold_residential(current_properties(spark, tables_dir)).where(number("market_value") > 0)
     sales = st.replace("located_sales", P.with_points(sold).select(
         "property_id", "lon", "lat", number("market_value").alias("assessed"), number("sale_price").alias("sale_price")))
@@ -491,7 +498,7 @@ def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore |
 def reviewer_area_search(spark: SparkSession, tables_dir: str, min_value: int = 100000, max_value: int = 500000,
                          store: TableStore | None = None) -> DataFrame:
     """Store the reviewer's search results for every area of the area filter; return each area's statistics and map view."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     points = st.replace("searched_points", located_properties(spark, tables_dir).select("property_id", "location", "market_value", "lon", "lat"))
     named = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "kind", "name").distinct()
     located = G.locate_in_boundaries(points, boundary_shapes(spark, tables_dir, st))
@@ -502,7 +509,7 @@ def reviewer_area_search(spark: SparkSession, tables_dir: str, min_value: int =
 
 def nearest_sales(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """The five nearest sales around every scored property: the evidence its value is compared with."""
-    st = _store(spark, store)
+    st = _store(spark, tables_dir, store)
     current = current_properties(spark, tables_dir)
     subjects = st.replace("scored_points", P.plane_points(P.residential(current)).select("property_id", "x", "y"))
     sales = st.replace("sale_points", P.plane_points(P.sold_residential(current)).select(

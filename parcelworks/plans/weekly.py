@@ -1,9 +1,9 @@
 """The weekly run: ingest, load, train, score, bin and publish.
 
-Stages run in order inside one run folder of the shared folder. Each stage
-records a marker table when it completes, so re-running with the same
-``run_id`` after a failure skips what is done and resumes at the first
-unfinished stage. Later stages read what earlier ones wrote (the stored
+Stages run in order and publish their tables to the warehouse, where later
+jobs find them. Each stage records a marker in the run's own folder when it
+completes, so re-running with the same ``run_id`` after a failure skips what
+is done and resumes at the first unfinished stage. Later stages read what earlier ones wrote (the stored
 model, the current predictions), never a recomputation of them.
 """
 
@@ -44,7 +44,7 @@ def _publish_charts(st: TableStore) -> DataFrame:
 
 def weekly_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = None, with_tiles: bool = True) -> DataFrame:
     """Run (or resume) the weekly refresh; returns one row per stage with its row count and status."""
-    st = run_store(spark, run_id)
+    run_folder, st = run_store(spark, run_id), jobs.warehouse(spark, tables_dir)
     stages = [
         ("ingest_properties", lambda: jobs.ingest_property_extract(spark, tables_dir, store=st)),
         ("ingest_parcels", lambda: jobs.ingest_parcel_features(spark, tables_dir, store=st)),
@@ -64,11 +64,11 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = No
     done = []
     for name, run in stages:
         marker = f"_stage_{name}"
-        if st.exists(marker):
-            done.append(st.read(marker).withColumn("status", F.lit("skipped")))
+        if run_folder.exists(marker):
+            done.append(run_folder.read(marker).withColumn("status", F.lit("skipped")))
             continue
         rows = run().count()
-        written = st.replace(marker, spark.createDataFrame([(name, rows)], "stage string, rows bigint"))
+        written = run_folder.replace(marker, spark.createDataFrame([(name, rows)], "stage string, rows bigint"))
         done.append(written.withColumn("status", F.lit("done")))
     order = {name: i for i, (name, _) in enumerate(stages)}
     result = done[0]

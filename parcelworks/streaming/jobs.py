@@ -2,15 +2,13 @@
 
 Each job reads a landing folder of drop files (oldest first), keeps its
 progress in a checkpoint folder, and can be stopped and restarted at any
-point: the file sink and the batch-keyed change log make every micro-batch
-land exactly once, and the state store carries aggregates across batches.
+point: a replayed micro-batch finds its rows stored and adds nothing.
 Runs use ``availableNow``, which processes everything landed so far in
 bounded micro-batches and stops; a scheduler re-runs the job as drops land.
 
-Assessment rows are deduplicated against the stored table, not against
-streaming state, so a row may land at any time after its neighbours. Lookup
-counts keep their state for ``LOOKUP_DELAY``; requests later than that are
-dropped by Spark.
+Rows are compared with the stored table, not with streaming state, so a row
+may land at any time after its neighbours. Lookup counts alone keep their
+state for ``LOOKUP_DELAY``; requests later than that are dropped by Spark.
 """
 
 from __future__ import annotations
@@ -20,9 +18,12 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.text import number, parse_date, standard_id, utc_date
 from parcelworks.operators.assessments import BIN_WIDTH, RAW_COLUMNS, bin_lower
-from parcelworks.operators.properties import property_id, version_order
+from parcelworks.operators.census import census_by_zip
+from parcelworks.operators.model import model_inputs, score
+from parcelworks.operators.properties import current_records, property_id, residential, version_order
+from parcelworks.sources.store import TableStore
 from parcelworks.sources.tables import stream_table
-from parcelworks.streaming.changelog import ChangeLog
+from parcelworks.streaming.merging import merge_rows, read_or_empty
 
 # Requests may be 30 days late; the minute keeps one that is exactly so late.
 LOOKUP_DELAY = "30 days 1 minute"
@@ -36,6 +37,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 CORE_ASSESSMENT = "property_id string, market_value double, market_value_date date, assessment_date date, landed_at timestamp"
+STORED_ASSESSMENT = f"{CORE_ASSESSMENT}, row_a long, row_b long, landed_day string, batch_id long"
 
 
 def _typed_assessments(rows: DataFrame) -> DataFrame:
@@ -53,103 +55,117 @@ def _typed_assessments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _accept_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int, after=None) -> None:
-    """Append the rows of each micro-batch that the table does not hold yet.
+def _accept_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int, after=None) -> DataFrame:
+    """Append the rows of each micro-batch that the table does not hold yet; returns the table.
 
     A repeated row has the same landing time, so only the table's rows of the
-    batch's landing days are compared. A batch that is replayed after a stop
-    finds itself stored. ``after(rows, batch_id)`` then gets the stored rows.
+    batch's landing days are compared. ``after(rows, batch_id)`` then gets the
+    batch's stored rows.
     """
-    log = ChangeLog(spark, table_path, ["row_a", "row_b"])
+    layout = ["landed_day", "batch_id"]
+    spark.createDataFrame([], STORED_ASSESSMENT).write.mode("append").partitionBy(*layout).parquet(table_path)
+
+    def stored() -> DataFrame:
+        return spark.read.schema(STORED_ASSESSMENT).parquet(table_path)
 
     def accept(batch: DataFrame, batch_id: int) -> None:
-        if not log.has_batch(batch_id):
-            typed = _typed_assessments(batch).dropDuplicates(["row_a", "row_b"])
-            stored = log.rows()
-            if stored is not None:
-                days = [r.landed_day for r in typed.select("landed_day").distinct().collect()]
-                seen = stored.where(F.col("landed_day").isin(days)).select("row_a", "row_b")
-                typed = typed.join(seen, ["row_a", "row_b"], "left_anti")
-            log.write_batch(typed, batch_id, partition_by=["landed_day"])
+        typed = _typed_assessments(batch).dropDuplicates(["row_a", "row_b"])
+        days = [r.landed_day for r in typed.select("landed_day").distinct().collect()]
+        seen = stored().where(F.col("landed_day").isin(days)).select("row_a", "row_b")
+        fresh = typed.join(seen, ["row_a", "row_b"], "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        fresh.write.mode("append").partitionBy(*layout).parquet(table_path)
         if after is not None:
-            after(log.rows(batch_id), batch_id)
+            after(stored().where(F.col("batch_id") == batch_id), batch_id)
 
     rows = stream_table(spark, landing, "assessment_rows", files_per_batch)
     _run(rows.writeStream.foreachBatch(accept), checkpoint)
+    return stored()
 
 
 def assessment_drops(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
     """Append typed assessment rows to the core table as drops land; returns the table."""
-    _accept_assessments(spark, landing, table_path, checkpoint, files_per_batch)
-    core = ChangeLog(spark, table_path, ["row_a", "row_b"]).rows()
-    columns = [c.split()[0] for c in CORE_ASSESSMENT.split(", ")]
-    return spark.createDataFrame([], CORE_ASSESSMENT) if core is None else core.select(*columns)
+    core = _accept_assessments(spark, landing, table_path, checkpoint, files_per_batch)
+    return core.select(*[c.split()[0] for c in CORE_ASSESSMENT.split(", ")])
 
 
 def tax_year_bins(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
     """Keep assessment-row counts per tax year and $50K bin current as drops land.
 
-    Each batch stores the counts of the rows it added; a bin's count is their sum.
+    Each batch adds the counts of the rows it stored, once: the table names the last batch counted.
     """
-    counts = ChangeLog(spark, f"{table_path}/bins", ["tax_year", "lower_bound"])
-
-    def count(accepted: DataFrame | None, batch_id: int) -> None:
-        if accepted is not None:
-            valid = accepted.where("market_value > 0").withColumn("tax_year", F.year("assessment_date").cast("bigint"))
-            bins = valid.groupBy("tax_year", bin_lower(F.col("market_value")).alias("lower_bound"))
-            counts.write_batch(bins.agg(F.count(F.lit(1)).alias("property_count")), batch_id)
-
-    _accept_assessments(spark, landing, f"{table_path}/rows", checkpoint, files_per_batch, count)
-    current = counts.rows()
-    if current is None:
-        current = spark.createDataFrame([], "tax_year bigint, lower_bound double, property_count bigint")
-    return current.groupBy("tax_year", "lower_bound").agg(F.sum("property_count").alias("property_count")).select(
+    table, schema = TableStore(spark, table_path), "tax_year bigint, lower_bound double, property_count bigint, batch_id bigint"
+
+    def count(accepted: DataFrame, batch_id: int) -> None:
+        before = read_or_empty(table, "bins", schema)
+        last = before.agg(F.max("batch_id")).first()[0]
+        if last is not None and last >= batch_id:
+            return
+        valid = accepted.where("market_value > 0").withColumn("tax_year", F.year("assessment_date").cast("bigint"))
+        new = valid.groupBy("tax_year", bin_lower(F.col("market_value")).alias("lower_bound")).agg(F.count(F.lit(1)).alias("property_count"))
+        both = before.drop("batch_id").unionByName(new).groupBy("tax_year", "lower_bound").agg(F.sum("property_count").alias("property_count"))
+        table.replace("bins", both.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+    _accept_assessments(spark, landing, table.location("rows"), checkpoint, files_per_batch, count)
+    return read_or_empty(table, "bins", schema).select(
         "tax_year", "lower_bound", (F.col("lower_bound") + F.lit(BIN_WIDTH)).alias("upper_bound"), "property_count"
     )
 
 
 def latest_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
-    """Each property's latest assessment, upserted as drops land (late rows included).
+    """Each property's latest assessment, merged as drops land.
 
-    The per-property state is a running maximum under the same total order
-    as the batch job, so a late row with an older date never wins and one
-    with a newer date does, whatever the arrival order.
+    The order is the batch job's, so a late row with an older date never wins
+    and one with a newer date does, whatever the arrival order.
     """
-    rows = stream_table(spark, landing, "assessment_rows", files_per_batch)
-    best = F.max(
-        F.struct(
-            parse_date("market_value_date").alias("d"),
-            number("market_value").alias("value"),
-            F.col("market_value"),
-            F.col("market_value_date"),
-            F.col("landed_at"),
+    table = TableStore(spark, table_path)
+    order = F.struct("dated", "value", "market_value", "market_value_date", "landed_at")
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.select(
+            standard_id("property_id").alias("property_id"), "market_value", "market_value_date",
+            number("market_value").alias("value"), parse_date("market_value_date").alias("dated"), "landed_at",
         )
-    )
-    latest = (
-        rows.select(standard_id("property_id").alias("property_id"), "market_value", "market_value_date", "landed_at")
-        .where(F.col("property_id").isNotNull())
-        .groupBy("property_id")
-        .agg(best.alias("b"))
-        .select("property_id", "b.market_value", "b.market_value_date", "b.value")
-    )
-    log = ChangeLog(spark, table_path, ["property_id"])
-    _run(latest.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
-    return log.current("property_id string, market_value string, market_value_date string, value double")
+        merge_rows(table, "latest_assessments", rows.where(F.col("property_id").isNotNull()), ["property_id"], order)
+
+    _run(stream_table(spark, landing, "assessment_rows", files_per_batch).writeStream.foreachBatch(merge), checkpoint)
+    schema = "property_id string, market_value string, market_value_date string, value double"
+    return read_or_empty(table, "latest_assessments", schema).select("property_id", "market_value", "market_value_date", "value")
 
 
 def property_upserts(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 4) -> DataFrame:
     """Merge landed property records into the core table by property id."""
-    rows = stream_table(spark, landing, "property_records", files_per_batch)
-    current = (
-        rows.withColumn("property_id", property_id())
-        .where(F.col("property_id") != "")
-        .groupBy("property_id")
-        .agg(F.max_by(F.struct("objectid", "landed_at", "market_value", "location"), version_order()).alias("r"))
-        .select("property_id", "r.*")
-    )
-    log = ChangeLog(spark, table_path, ["property_id"])
-    _run(current.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
-    return log.current("property_id string, objectid string, landed_at timestamp, market_value string, location string")
+    table = TableStore(spark, table_path)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        rows = batch.select(property_id().alias("property_id"), "objectid", "landed_at", "market_value", "location")
+        merge_rows(table, "core_properties", rows.where("property_id != ''"), ["property_id"], version_order())
+
+    _run(stream_table(spark, landing, "property_records", files_per_batch).writeStream.foreachBatch(merge), checkpoint)
+    return read_or_empty(table, "core_properties", "property_id string, objectid string, landed_at timestamp, market_value string, location string")
+
+
+def current_predictions(spark: SparkSession, landing: str, census: DataFrame, model: DataFrame, table_path: str, checkpoint: str,
+                        as_of: str | None = None, files_per_batch: int = 4) -> DataFrame:
+    """Keep predicted values current as property records land; the stored ``model`` is applied, never refitted.
+
+    Only properties whose current record changed are scored again. The table
+    of versions also names the properties that are not scored, so an older
+    record that lands late can't bring one back; the predictions table leaves
+    them out.
+    """
+    table, by_zip = TableStore(spark, table_path), census_by_zip(census)
+    schema = "property_id string, objectid string, landed_at timestamp, predicted_value double, predicted_at timestamp"
+
+    def rescore(batch: DataFrame, _batch_id: int) -> None:
+        known = read_or_empty(table, "scored_versions", schema).select("property_id", version_order().alias("known"))
+        arrived = current_records(batch).join(known, "property_id", "left")
+        changed = table.replace("changed_records", arrived.where(F.col("known").isNull() | (version_order() > F.col("known"))).drop("known"))
+        scored = score(model, model_inputs(residential(changed), by_zip), as_of)
+        rows = changed.select("property_id", "objectid", "landed_at").join(scored, "property_id", "left")
+        merge_rows(table, "scored_versions", rows, ["property_id"], version_order())
+
+    _run(stream_table(spark, landing, "property_records", files_per_batch).writeStream.foreachBatch(rescore), checkpoint)
+    return table.replace("current_predictions", read_or_empty(table, "scored_versions", schema).where("predicted_at is not null"))
 
 
 def lookup_daily_counts(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int = 2) -> DataFrame:
@@ -171,9 +187,14 @@ def lookup_daily_counts(spark: SparkSession, landing: str, table_path: str, chec
         .agg(F.count(F.lit(1)).alias("requests"))
         .select(utc_date("w.start").alias("day"), "surface", "parcel", "requests")
     )
-    log = ChangeLog(spark, table_path, ["day", "surface", "parcel"])
-    _run(per_parcel.writeStream.outputMode("update").foreachBatch(log.write_batch), checkpoint)
-    current = log.current("day date, surface string, parcel string, requests bigint")
+    table = TableStore(spark, table_path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        merge_rows(table, "parcel_requests", counted, ["day", "surface", "parcel"], F.col("batch_id"))
+
+    _run(per_parcel.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
+    current = read_or_empty(table, "parcel_requests", "day date, surface string, parcel string, requests bigint")
     return current.groupBy("day", "surface").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.count(F.when(F.col("parcel") != "", 1)).cast("bigint").alias("parcels"),

@@ -150,14 +150,9 @@ def test_upsert_is_idempotent_and_keeps_the_latest_version(spark):
     drop = records(spark, [{"parcel_number": "1", "objectid": "11", "market_value": "c", "landed_at": t + dt.timedelta(days=7)},
                            {"parcel_number": "1", "objectid": "9", "market_value": "old", "landed_at": t - dt.timedelta(days=7)},
                            {"parcel_number": "3", "objectid": "30", "market_value": "d", "landed_at": t + dt.timedelta(days=7)}])
-    log = P.version_log(early)
-    core = P.summarize_versions(log)
-    merged, fresh = P.merge_versions(core, log, drop)
-    first = sorted(map(tuple, merged.collect()))
-    again, nothing = P.merge_versions(merged, log.unionByName(fresh), drop)
-    assert nothing.count() == 0
-    assert sorted(map(tuple, again.collect())) == first
-    got = {r.property_id: (r.objectid, r.market_value, r.versions, r.first_landed_at) for r in merged.collect()}
+    merged = P.merge_versions(P.record_versions(early), drop)
+    assert sorted(map(tuple, P.merge_versions(merged, drop).collect())) == sorted(map(tuple, merged.collect()))
+    got = {r.property_id: (r.objectid, r.market_value, len(r.objectids), r.first_landed_at) for r in merged.collect()}
     assert got == {"1": ("11", "c", 3, t - dt.timedelta(days=7)), "2": ("20", "b", 1, t), "3": ("30", "d", 1, t + dt.timedelta(days=7))}
 
 

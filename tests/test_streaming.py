@@ -5,7 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from parcelworks.operators import assessments as A
-from parcelworks.sources.tables import ASSESSMENT_ROWS, LOOKUP_REQUESTS
+from parcelworks.operators import model as M
+from parcelworks.operators import properties as P
+from parcelworks.operators.census import census_by_zip
+from parcelworks.sources.tables import ASSESSMENT_ROWS, LOOKUP_REQUESTS, PROPERTY_RECORDS, ZIP_CENSUS
 from parcelworks.streaming import jobs as S
 
 
@@ -69,3 +72,30 @@ def test_lookup_counts_accept_late_rows_and_repeats(spark, tmp_path):
     assert rows == {("2025-03-10", "owner_view"): (2, 1), ("2025-03-11", "search"): (1, 0), ("2025-02-18", "owner_view"): (1, 1),
                     ("2025-02-09", "reviewer"): (1, 1)}
     assert got.agg(F.sum("requests")).first()[0] == 5
+
+
+def _record(oid, pid, week, area="1000", category="1", zip_code="19104"):
+    given = {"objectid": oid, "parcel_number": pid, "total_livable_area": area, "category_code": category, "zip_code": zip_code,
+             "location": "1 ELM ST", "landed_at": dt.datetime(2025, 1, 6) + dt.timedelta(days=7 * week)}
+    return tuple(given.get(f.name) for f in PROPERTY_RECORDS)
+
+
+def test_predictions_follow_the_records_in_any_order(spark, tmp_path):
+    drops = [[_record("1", "a", 0), _record("2", "b", 0), _record("3", " c", 0, category="4")],
+             [_record("4", "a", 3, category="4"), _record("5", "b", 1, area="2000"), _record("5", "b", 1, area="2000")],
+             [_record("6", "a", 2), _record("7", "c", 4, zip_code=None), _record("8", "b", 1, area="50"), _record("9", "", 1)],
+             [_record("10", "d", 1, area="3000"), _record("11", "b", 5, area="3000")]]
+    model = spark.createDataFrame([("intercept", None, 0.0, 1.0, 5.0), ("log_livable_area", None, 0.0, 1.0, 2.0), ("zip_code", "19104", 0.0, 1.0, 7.0)], M.MODEL_SCHEMA)
+    census = spark.createDataFrame([], ZIP_CENSUS)
+    everything = spark.createDataFrame([r for rows in drops for r in rows], PROPERTY_RECORDS)
+    inputs = M.model_inputs(P.residential(P.current_records(everything)), census_by_zip(census))
+    expected = sorted((r.property_id, r.predicted_value) for r in M.score(model, inputs).collect())
+    assert [p for p, _ in expected] == ["b", "c", "d"]
+    for order in ((0, 1, 2, 3), (3, 1, 2, 0)):
+        folder = tmp_path / "".join(map(str, order))
+        landing, table, checkpoint = (str(folder / n) for n in ("landing", "table", "checkpoint"))
+        for half in (order[:2], order[2:]):  # stopped and restarted in between
+            _drops(spark, landing, [(f"{order.index(i):02d}", drops[i]) for i in half], PROPERTY_RECORDS)
+            found = S.current_predictions(spark, landing, census, model, table, checkpoint, "2026-01-01 00:00:00", files_per_batch=1)
+        assert sorted((r.property_id, r.predicted_value) for r in found.collect()) == expected
+        assert {r.property_id: r.objectid for r in found.collect()} == {"b": "11", "c": "7", "d": "10"}
