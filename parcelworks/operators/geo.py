@@ -1,21 +1,26 @@
 """Parcels, boundaries and point-in-polygon location.
 
-Spatial joins are equi-joins on a regular grid: each polygon is listed under
-every grid cell its bounding box touches, each point under its own cell, and
-only pairs sharing a cell (and passing the bounding-box test) go on to the
-exact even-odd ray test, which itself joins each pair only to the polygon
-edges in the point's horizontal band. No pair of rows is compared unless
-they are close, and no polygon's vertex list is walked per point.
+Spatial joins are equi-joins on quadtree cells. A polygon is covered by cells
+as large as its interior allows: a point in a cell that no edge touches is
+settled at once, and only points in cells with edges go on to the exact
+even-odd ray test, which joins each pair to the polygon edges in the point's
+horizontal band. No pair of rows is compared unless they are close, no
+polygon's vertex list is walked per point, and a stray vertex far away costs
+at most ``MAX_CELLS`` cells.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.geometry import from_wkt, measures, to_wkt, with_geojson
 from parcelworks.functions.text import is_blank, ws_trim
 from parcelworks.functions.tiles import tile_x, tile_y
+from parcelworks.functions.workers import ship_by_value
+from parcelworks.sources.store import shared_folder
 
 # Display-name fields of each boundary kind, in priority order (case-sensitive).
 BOUNDARY_NAME_KEYS = {
@@ -26,6 +31,8 @@ BOUNDARY_NAME_KEYS = {
 POLYGON_TYPES = ("Polygon", "MultiPolygon")
 PARCEL_CELL_DEG = 0.002
 BOUNDARY_CELL_DEG = 0.01
+MAX_CELLS = 512  # cells that cover one polygon
+MARGIN = 1e-9  # degrees; an edge this close to a cell counts as touching it
 
 
 def parcel_rows(features: DataFrame) -> DataFrame:
@@ -90,12 +97,80 @@ def boundary_shapes(boundaries: DataFrame) -> DataFrame:
     return with_geojson(boundaries, "geometry", "shape", POLYGON_TYPES)
 
 
-def with_grid_cells(df: DataFrame, cell: float) -> DataFrame:
-    """One row per grid cell touched by each row's bounding box."""
-    def cells(lo: str, hi: str) -> Column:
-        return F.sequence(F.floor(F.col(lo) / cell), F.floor(F.col(hi) / cell))
+def _touching(edges, west: float, south: float, size: float):
+    """Which of the edges ``(ax, ay, bx, by)`` touch a square cell."""
+    import numpy as np
+
+    ax, ay, bx, by = edges[:, :4].T
+    west, south, east, north = west - MARGIN, south - MARGIN, west + size + MARGIN, south + size + MARGIN
+    near = (np.minimum(ax, bx) <= east) & (np.maximum(ax, bx) >= west) & (np.minimum(ay, by) <= north) & (np.maximum(ay, by) >= south)
+    sides = [(bx - ax) * (y - ay) - (by - ay) * (x - ax) for x in (west, east) for y in (south, north)]
+    return near & (np.min(sides, axis=0) <= 0) & (np.max(sides, axis=0) >= 0)
+
 
-    return df.withColumn("cx", F.explode(cells("min_lon", "max_lon"))).withColumn("cy", F.explode(cells("min_lat", "max_lat")))
+def _contains(edges, x: float, y: float) -> bool:
+    """Whether a point is inside any part, by the parity of that part's edges to its right."""
+    import numpy as np
+
+    ax, ay, bx, by, part = edges[(edges[:, 1] > y) != (edges[:, 3] > y)].T
+    right = x < (bx - ax) * (y - ay) / (by - ay) + ax
+    return bool((np.bincount(part[right].astype(int)) % 2).any())
+
+
+def quadtree_cover(parts: list, finest: int) -> list[tuple[int, int, int, bool]]:
+    """Cells ``(level, cx, cy, inside)`` that cover a polygon; ``inside`` cells have no edge.
+
+    A cell of level n is 360 / 2**n degrees wide. The largest cells are split
+    first, down to the ``finest`` level or until there are ``MAX_CELLS``.
+    """
+    from collections import deque
+
+    import numpy as np
+
+    rings = [(i, np.array([p[:2] for p in ring], float)) for i, part in enumerate(parts) for ring in part]
+    edges = np.vstack([np.column_stack([r[:-1], r[1:], np.full(len(r) - 1, i)]) for i, r in rings])
+    low, high = np.minimum(edges[:, :2].min(0), edges[:, 2:4].min(0)) + 180, np.maximum(edges[:, :2].max(0), edges[:, 2:4].max(0)) + 180
+    level = min(finest, int(math.log2(360 / max((high - low).max(), 1e-12))))
+    (west, south), (east, north) = (low // (360 / 2**level)).astype(int).tolist(), (high // (360 / 2**level)).astype(int).tolist()
+    waiting = deque((level, cx, cy, edges) for cx in range(west, east + 1) for cy in range(south, north + 1))
+    cells = []
+    while waiting:
+        level, cx, cy, above = waiting.popleft()
+        size = 360 / 2**level
+        x, y = cx * size - 180, cy * size - 180
+        near = above[_touching(above, x, y, size)]
+        if not len(near):
+            if _contains(edges, x + size / 2, y + size / 2):
+                cells.append((level, cx, cy, True))
+        elif level >= finest or len(cells) + len(waiting) >= MAX_CELLS:
+            cells.append((level, cx, cy, False))
+        else:
+            waiting += [(level + 1, 2 * cx + i, 2 * cy + j, near) for i in (0, 1) for j in (0, 1)]
+    return cells
+
+
+def polygon_cells(polygons: DataFrame, key: str, finest: int) -> DataFrame:
+    """The quadtree cells of every polygon. Small ones simply list the finest cells under their bounding box."""
+    size = 360 / 2**finest
+
+    def span(low: str, high: str) -> Column:
+        return F.sequence(*[F.floor((F.col(c) + 180) / size) for c in (low, high)])
+
+    def cover(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            keys, shapes = (batch.column(name).to_pylist() for name in (key, "coords"))
+            rows = [(k, *cell) for k, parts in zip(keys, shapes) for cell in quadtree_cover(parts, finest)]
+            columns = zip(*rows) if rows else [[]] * 5
+            types = (batch.schema.field(key).type, pa.int32(), pa.int64(), pa.int64(), pa.bool_())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [key, "level", "cx", "cy", "inside"])
+
+    is_small = (F.col("max_lon") - F.col("min_lon") <= size) & (F.col("max_lat") - F.col("min_lat") <= size)
+    small = polygons.where(is_small).select(key, F.lit(finest).alias("level"), F.explode(span("min_lon", "max_lon")).alias("cx"), "min_lat", "max_lat")
+    small = small.select(key, "level", "cx", F.explode(span("min_lat", "max_lat")).alias("cy"), F.lit(False).alias("inside"))
+    schema = f"{key} {polygons.schema[key].dataType.simpleString()}, level int, cx long, cy long, inside boolean"
+    return small.union(polygons.where(~is_small).select(key, "coords").mapInArrow(cover, schema))
 
 
 def polygon_edges(polygons: DataFrame, key: str, band: float) -> DataFrame:
@@ -121,23 +196,20 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: s
     """Distinct (point_key, key) pairs with the point inside the polygon.
 
     ``points`` has ``point_key``, lon, lat; ``polygons`` has ``key``, coords
-    and a bounding box. Two equi-joins replace any pairwise scan: points meet
-    polygon boxes on grid cells, then surviving pairs meet only the edges in
-    the point's horizontal band. A ray from the point crosses an odd number
-    of a part's edges (outer ring and holes) exactly when it is inside that
-    part; the half-open test assigns a point on a shared edge to one side.
-    Everything stays in generated JVM code.
+    and a bounding box; ``cell`` is about the width of the finest quadtree
+    cells. Two equi-joins replace any pairwise scan: points meet polygons on
+    quadtree cells, then pairs not settled there meet only the edges in the
+    point's horizontal band. A ray from the point crosses an odd number of a
+    part's edges (outer ring and holes) exactly when it is inside that part;
+    the half-open test assigns a point on a shared edge to one side.
     """
-    pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
-        point_key, "lon", "lat", F.floor(F.col("lon") / cell).alias("cx"), F.floor(F.col("lat") / cell).alias("cy")
-    )
-    boxes = with_grid_cells(polygons.select(key, "min_lon", "min_lat", "max_lon", "max_lat"), cell)
-    near = pts.join(boxes, ["cx", "cy"]).where(
-        (F.col("lon") >= F.col("min_lon"))
-        & (F.col("lon") <= F.col("max_lon"))
-        & (F.col("lat") >= F.col("min_lat"))
-        & (F.col("lat") <= F.col("max_lat"))
-    ).select(point_key, key, "lon", "lat", F.floor(F.col("lat") / band).alias("band"))
+    shared_folder(points.sparkSession)
+    cells = polygon_cells(polygons, key, round(math.log2(360 / cell))).checkpoint()
+    levels = sorted(r.level for r in cells.select("level").distinct().collect())  # a few whole numbers
+    places = F.array(*[F.struct(F.lit(n).alias("level"), *[F.floor((F.col(c) + 180) / (360 / 2**n)).alias(to) for c, to in (("lon", "cx"), ("lat", "cy"))]) for n in levels or [0]])
+    pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(point_key, "lon", "lat", F.inline(places))
+    met = pts.join(cells, ["level", "cx", "cy"])
+    near = met.where(~F.col("inside")).select(point_key, key, "lon", "lat", F.floor(F.col("lat") / band).alias("band"))
     edges = polygon_edges(polygons, key, band)
     straddles = (F.col("ay") > F.col("lat")) != (F.col("by") > F.col("lat"))
     cross_x = (F.col("bx") - F.col("ax")) * (F.col("lat") - F.col("ay")) / (F.col("by") - F.col("ay")) + F.col("ax")
@@ -147,7 +219,8 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: s
         .groupBy(point_key, key, "part")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return crossings.where(F.col("n") % 2 == 1).select(point_key, key).distinct()
+    settled = met.where(F.col("inside")).select(point_key, key)
+    return settled.union(crossings.where(F.col("n") % 2 == 1).select(point_key, key)).distinct()
 
 
 def polygon_table(df: DataFrame, geom: str) -> DataFrame:
@@ -265,3 +338,6 @@ def account_coverage(current: DataFrame, parcels: DataFrame) -> DataFrame:
     names = both.columns
     stacked = F.explode(F.array(*[F.struct(F.lit(n).alias("measure"), F.col(n).cast("bigint").alias("count")) for n in names]))
     return both.select(stacked.alias("m")).select("m.measure", "m.count")
+
+
+ship_by_value(__name__)

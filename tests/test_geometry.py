@@ -85,6 +85,34 @@ def test_locate_points_matches_brute_force(spark):
     assert len(want) > 50
 
 
+def test_cover_settles_the_interior_and_bounds_stray_shapes():
+    ring = [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]
+    hole = [[0.4, 0.4], [0.6, 0.4], [0.6, 0.6], [0.4, 0.6], [0.4, 0.4]]
+    cells = G.quadtree_cover([[ring, hole]], 12)
+    rnd = random.Random(3)
+    for x, y in ((rnd.uniform(-0.1, 1.1), rnd.uniform(-0.1, 1.1)) for _ in range(3000)):
+        hits = [inside for n, cx, cy, inside in cells if (x + 180) // (360 / 2**n) == cx and (y + 180) // (360 / 2**n) == cy]
+        assert len(hits) <= 1 and (hits or not _inside((x, y), [[ring, hole]]))
+        assert hits != [True] or _inside((x, y), [[ring, hole]])
+    assert sum(inside for *_, inside in cells) > 10
+    stray = [[-75.0, 40.0], [-75.001, 40.0], [0.0, 0.0], [-75.0, 40.0]]
+    assert len(G.quadtree_cover([[stray]], 17)) < 2 * G.MAX_CELLS
+
+
+def test_parcel_with_a_stray_vertex(spark):
+    rnd = random.Random(9)
+    shapes = {i: [[[[x, y], [x + 0.001, y], [x + 0.001, y + 0.001], [x, y + 0.001], [x, y]]]] for i, x, y in
+              ((i, rnd.uniform(-75.2, -75.0), rnd.uniform(39.9, 40.1)) for i in range(300))}
+    shapes[999] = [[[[-75.1, 40.0], [-75.12, 40.02], [0.0, 0.0], [-75.1, 40.0]]]]
+    geo = spark.createDataFrame([(i, json.dumps({"type": "MultiPolygon", "coordinates": s})) for i, s in shapes.items()], "pid int, geometry string")
+    table = G.polygon_table(with_geojson(geo, "geometry", "g").drop("geometry"), "g")
+    pts = [(f"p{i}", rnd.uniform(-75.2, -75.0), rnd.uniform(39.9, 40.1)) for i in range(3000)]
+    points = spark.createDataFrame(pts, "property_id string, lon double, lat double")
+    got = {tuple(r) for r in G.locate_points(points, table, "property_id", "pid", G.PARCEL_CELL_DEG, G.PARCEL_CELL_DEG / 4).collect()}
+    assert got == {(name, pid) for name, x, y in pts for pid, parts in shapes.items() if _inside((x, y), parts)}
+    assert any(pid == 999 for _, pid in got)
+
+
 def test_shared_edge_point_goes_to_one_side(spark):
     left = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
     right = [[1, 0], [2, 0], [2, 1], [1, 1], [1, 0]]
