@@ -104,7 +104,7 @@ class Term(NamedTuple):
         return (F.coalesce(F.col(self.feature), F.lit("")) == F.lit(self.value)).cast("double")
 
 
-def _terms(rows: DataFrame) -> list[Term]:
+def terms_of(rows: DataFrame) -> list[Term]:
     """Design columns of all features but the ZIP, from the values that ``rows`` hold."""
     codes = [c for c in CATEGORY_FEATURES if c != "zip_code"]
     stats = rows.agg(
@@ -171,7 +171,7 @@ def train_price_model(train: DataFrame, label: str = "sale_price") -> DataFrame:
     in training contributes nothing, and the mean prediction over the
     training rows equals their mean price.
     """
-    terms = _terms(train)
+    terms = terms_of(train)
     design, means = _design(train, terms, label)
     beta = _solve(_within(design, means, len(terms)), len(terms))
     level = F.col("m_y") - _weighted([F.col(f"m_w{i}") for i in range(len(terms))], list(beta))
@@ -207,7 +207,7 @@ def least_squares_fit(rows: DataFrame, label: str = "sale_price") -> DataFrame:
     Each fitted value is its ZIP's mean plus the fit of the deviations from
     it, computed in Arrow batches.
     """
-    terms = _terms(rows)
+    terms = terms_of(rows)
     design, means = _design(rows, terms, label)
     shared_folder(rows.sparkSession)
     # Read twice (QR factors, then fitted values): checkpoint into the shared
@@ -237,23 +237,21 @@ def fit_metrics(scored: DataFrame, by: str) -> DataFrame:
 SCREEN_VARIABLES = ["age", "age_squared", "bedrooms", "rooms", "sale_price"]
 
 
-def screening_variables(records: DataFrame, reference_year: int = 2026) -> DataFrame:
+def _digits(c: str) -> Column:
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("double"))
+
+
+def screening_columns(reference_year: int = 2026) -> list[Column]:
     """Candidate features left out of the model, as numbers (NULL when missing)."""
     yb = F.trim("year_built")
     year_ok = yb.rlike(r"^[0-9]{4}$") & (yb.try_cast("int") >= 1700) & (yb.try_cast("int") <= reference_year)
     age = F.when(year_ok, F.lit(reference_year) - yb.try_cast("int")).cast("double")
+    return [age.alias("age"), (age * age).alias("age_squared"), _digits("number_of_bedrooms").alias("bedrooms"), _digits("number_of_rooms").alias("rooms")]
 
-    def digits(c: str) -> Column:
-        t = F.trim(c)
-        return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("double"))
 
-    return records.select(
-        age.alias("age"),
-        (age * age).alias("age_squared"),
-        digits("number_of_bedrooms").alias("bedrooms"),
-        digits("number_of_rooms").alias("rooms"),
-        number("sale_price").alias("sale_price"),
-    )
+def screening_variables(records: DataFrame, reference_year: int = 2026) -> DataFrame:
+    return records.select(*screening_columns(reference_year), number("sale_price").alias("sale_price"))
 
 
 def pairwise_correlations(variables: DataFrame, names: list[str] = SCREEN_VARIABLES) -> DataFrame:
@@ -283,3 +281,49 @@ def pairwise_correlations(variables: DataFrame, names: list[str] = SCREEN_VARIAB
                         F.when(ok, r).alias("correlation"))
 
     return wide.select(F.explode(F.array(*[cell(a, b) for a, b in pairs])).alias("c")).select("c.*")
+
+
+COMPARED_FEATURES = [*NUMERIC_FEATURES, "age", "age_squared", "bedrooms", "rooms", "bathrooms", "garages"]
+
+
+def collinearity_inputs(records: DataFrame, census_zip: DataFrame) -> DataFrame:
+    """The numeric features in the model and those left out of it, with the sale price."""
+    counted = (_digits("number_of_bathrooms").alias("bathrooms"), _digits("garage_spaces").alias("garages"))
+    inputs = model_inputs(records, census_zip, (*screening_columns(), *counted, number("sale_price").alias("sale_price")))
+    return inputs.select(*COMPARED_FEATURES, "sale_price")
+
+
+def _left_over(corr: np.ndarray, of: list[int], others: list[int]) -> np.ndarray:
+    """Correlations of what a least-squares fit on ``others`` leaves of the variables ``of``."""
+    known, cross = corr[np.ix_(others, others)], corr[np.ix_(others, of)]
+    return corr[np.ix_(of, of)] - cross.T @ np.linalg.lstsq(known, cross, rcond=1e-11)[0]
+
+
+def collinearity(rows: DataFrame, features: list[str] = COMPARED_FEATURES, label: str = "sale_price", least: float = 1e-9) -> DataFrame:
+    """How far each feature repeats the others (``vif``), and its correlation with the label beyond them.
+
+    Only rows with all features count. One pass gives the covariances; the
+    rest is a matrix of their number. A feature that is constant, or that the
+    others determine, has neither figure.
+    """
+    names = [*features, label]
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    complete = rows.select(*[F.col(c).cast("double") for c in names]).dropna()
+    varies = F.array(*[F.coalesce(F.min(c) < F.max(c), F.lit(False)) for c in names])
+    sums = complete.agg(F.count(F.lit(1)), *[F.covar_pop(names[i], names[j]) for i, j in pairs], varies).first()
+    cov = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(pairs, sums[1:-1]):
+        cov[i, j] = cov[j, i] = value or 0.0
+    varying = [i for i in range(len(names)) if sums[-1][i]]
+    spread = np.sqrt(np.where(cov.diagonal() > 0, cov.diagonal(), 1))
+    corr, y = cov / np.outer(spread, spread), len(features)
+    out = []
+    for i, name in enumerate(features):
+        vif = partial = None
+        if i in varying:
+            left = _left_over(corr, [i, y], [j for j in varying if j not in (i, y)])
+            if left[0, 0] >= least:
+                vif = max(1.0, 1 / float(left[0, 0]))
+                partial = float(left[0, 1] / np.sqrt(left[0, 0] * left[1, 1])) if y in varying and left[1, 1] >= least else None
+        out.append((name, sums[0], vif, partial))
+    return rows.sparkSession.createDataFrame(out, "feature string, n bigint, vif double, partial_correlation double")

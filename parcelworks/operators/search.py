@@ -11,10 +11,12 @@ trigram, so no match is lost; the exact ``contains`` test runs after.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.text import integer_prefix, null_to_empty
+from parcelworks.operators.geo import PARCEL_CELL_DEG, locate_points
+from parcelworks.operators.review import owner_value_summary
 
 # Directional tokens removed from a parsed street name.
 DIRECTIONS = ("N", "S", "E", "W", "NE", "NW", "SE", "SW")
@@ -57,6 +59,33 @@ def rank_candidates(
     )
 
 
+def located_suggestions(candidates: DataFrame, considered: int = 8) -> DataFrame:
+    """The owner view's suggestions: every located one of the first candidates, whatever its score."""
+    by_rank = Window.partitionBy("query_id").orderBy("rank")
+    first = candidates.withColumn("_n", F.row_number().over(by_rank)).where(F.col("_n") <= considered)
+    before_comma = F.substring_index("address", ",", 1)
+    location = F.when(before_comma != "", before_comma).otherwise(F.col("address")).alias("location")
+    return first.where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("query_id", "rank", location, "lat", "lng")
+
+
+def owner_answers(suggestions: DataFrame, shown: DataFrame, polygons: DataFrame) -> DataFrame:
+    """The property under each suggestion, with its predicted value against its assessed value.
+
+    ``shown`` has property_id, feature_id, predicted_value and market_value
+    (numbers) of the properties on the map, ``polygons`` their parcels. A point
+    in several parcels takes the smallest feature_id; one in none has no property.
+    """
+    places = suggestions.withColumn("place", F.concat_ws(" ", "lng", "lat"))
+    points = places.select("place", F.col("lng").alias("lon"), "lat").distinct()
+    shapes = polygons.join(shown.select("feature_id"), "feature_id", "left_semi")
+    inside = locate_points(points, shapes, "place", "feature_id", PARCEL_CELL_DEG, PARCEL_CELL_DEG / 4)
+    found = inside.groupBy("place").agg(F.min("feature_id").alias("feature_id")).join(shown, "feature_id")
+    gaps = owner_value_summary(shown.select("property_id", "predicted_value", "market_value").distinct()).select("property_id", "position", "gap", "gap_pct")
+    return places.join(found.join(gaps, "property_id", "left"), "place", "left").select(
+        "query_id", "rank", "location", "property_id", "predicted_value", "market_value", "position", "gap", "gap_pct"
+    )
+
+
 def parse_addresses(df: DataFrame, col: str = "location") -> DataFrame:
     """Adds house_number and street_name parsed from a street address.
 
@@ -77,7 +106,7 @@ def parse_addresses(df: DataFrame, col: str = "location") -> DataFrame:
     )
 
 
-def _grams(text) -> F.Column:
+def _grams(text) -> Column:
     return F.array_distinct(
         F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - GRAM + 1, F.lit(1))), lambda i: F.substring(text, i, GRAM))
     )
@@ -160,3 +189,59 @@ def search_results(ranked: DataFrame, matches: DataFrame, current: DataFrame) ->
         F.when(hit, nonempty("r_yb")).alias("year_built"),
     )
 
+
+# ------------------------------------------------------------ typed addresses
+
+
+def _one_blank(text) -> Column:
+    return F.trim(F.regexp_replace(F.upper(text), _WS, " "))
+
+
+def _half_keys(text: Column) -> Column:
+    """Keys of which two texts have one in common if they differ by at most one character.
+
+    Such a difference leaves the first or the second half of the longer text as it is.
+    """
+    keys = []
+    for more in (0, 1):
+        longer = F.length(text) + more
+        half = F.floor(longer / 2).cast("int")
+        keys += [F.concat_ws("|", longer, F.lit("<"), text.substr(F.lit(1), half)), F.concat_ws("|", longer, F.lit(">"), text.substr(half - more + 1, longer))]
+    return F.explode(F.array(*keys))
+
+
+def typed_addresses(candidates: DataFrame) -> DataFrame:
+    """House number and street of what was typed in each search."""
+    typed = candidates.groupBy("query_id").agg(F.min_by("query_text", "rank").alias("typed"))
+    words = F.split(_one_blank("typed"), " ")
+    numbered = words[0].rlike("^[0-9]")
+    street = F.when(numbered, F.array_join(F.slice(words, 2, F.size(words)), " ")).otherwise(F.array_join(words, " "))
+    return typed.select("query_id", F.when(numbered, words[0]).otherwise("").alias("house_number"), street.alias("street"))
+
+
+def resolve_typed(typed: DataFrame, current: DataFrame) -> DataFrame:
+    """The properties that each typed address means, forgiving one wrong, missing or extra character other than a digit.
+
+    A property's street may be typed with or without its direction and its
+    designation. Addresses meet in a join on the house number and half of the
+    street, so a house number alone never pairs them.
+    """
+    parts = [_one_blank(F.coalesce(F.col(c), F.lit(""))) for c in ("street_direction", "street_name", "street_designation")]
+    named = current.select("property_id", "house_number", *[p.alias(n) for p, n in zip(parts, ("before", "name", "after"))]).where("name != ''")
+    forms = F.array_distinct(F.array(*[_one_blank(F.concat_ws(" ", *columns)) for columns in (["name"], ["before", "name"], ["name", "after"], ["before", "name", "after"])]))
+    streets = named.select("property_id", "house_number", F.explode(forms).alias("form"))
+    wanted = typed.where("house_number != '' and street != ''").select("house_number", "street").distinct()
+    met = wanted.withColumn("key", _half_keys(F.col("street"))).join(streets.withColumn("key", _half_keys(F.col("form"))), ["house_number", "key"])
+
+    def digits(c: str) -> Column:
+        return F.regexp_replace(c, "[^0-9]", "")
+
+    errors = F.levenshtein("street", "form", 1)
+    close = met.withColumn("errors", errors).where((F.col("errors") == 0) | ((F.col("errors") == 1) & (digits("street") == digits("form"))))
+    found = close.groupBy("house_number", "street", "property_id").agg(F.min("errors").alias("errors"))
+    by_errors = found.groupBy("house_number", "street", "errors").agg(F.count(F.lit(1)).alias("matches"), F.min("property_id").alias("parcel_number"))
+    best = by_errors.groupBy("house_number", "street").agg(F.min(F.struct("errors", "matches", "parcel_number")).alias("best"))
+    return typed.join(best, ["house_number", "street"], "left").select(
+        "query_id", "house_number", "street", F.col("best.errors").alias("errors"),
+        F.coalesce("best.matches", F.lit(0)).cast("bigint").alias("matches"), F.col("best.parcel_number").alias("parcel_number"),
+    )

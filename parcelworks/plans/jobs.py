@@ -22,6 +22,7 @@ from parcelworks.operators import nearest as N
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
+from parcelworks.operators import zip_effects as Z
 from parcelworks.operators.census import census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
 from parcelworks.sources.store import TableStore, shared_folder
@@ -349,6 +350,35 @@ def screen_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.pairwise_correlations(M.screening_variables(records))
 
 
+def feature_collinearity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each price feature repeats of the others and adds on its own, over the training population."""
+    records = P.sold_residential(current_properties(spark, tables_dir))
+    found = M.collinearity(M.collinearity_inputs(records, census_by_zip(read_table(spark, tables_dir, "zip_census"))))
+    return found.replace("garages", "garage_spaces", "feature")
+
+
+def cross_validate_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every sale's price as predicted without its fold; the accuracy per fold and over all is stored beside it."""
+    st = _store(spark, tables_dir, store)
+    predicted = st.replace("cross_validated_prices", Z.cross_validate(_training_frame(spark, tables_dir, current_properties(spark, tables_dir))))
+    scored = predicted.select(F.explode(F.array(F.col("fold").cast("string"), F.lit("all"))).alias("fold"), F.col("sale_price").alias("y"), F.col("predicted_value").alias("p"))
+    st.replace("cross_validation_accuracy", M.fit_metrics(scored, "fold"))
+    return predicted
+
+
+def fit_pooled_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the price model with pooled ZIP effects, and its held-out accuracy beside the plain model's; return the effects."""
+    st = _store(spark, tables_dir, store)
+    frame = st.replace("training_inputs", _training_frame(spark, tables_dir, current_properties(spark, tables_dir)))
+    train, held_out = frame.where(~F.col("is_holdout")), frame.where("is_holdout")
+    models = {"plain": M.train_price_model(train), "pooled": Z.fit_pooled(train)[0]}
+    scored = [M.predict(m, held_out).select(F.lit(name).alias("model"), F.col("sale_price").alias("y"), F.col("prediction").alias("p")) for name, m in models.items()]
+    st.replace("pooled_model_accuracy", M.fit_metrics(scored[0].union(scored[1]), "model"))
+    model, effects = Z.fit_pooled(frame)
+    st.replace("pooled_price_model", model)
+    return st.replace("zip_effects", effects)
+
+
 def search_properties(spark: SparkSession, tables_dir: str, address: str = "nd st", min_value: int = 100000,
                       max_value: int = 500000, limit: int = 100) -> DataFrame:
     return R.search_properties(current_properties(spark, tables_dir), address, min_value, max_value, limit)
@@ -407,6 +437,12 @@ def address_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.search_results(ranked, matches, current)
 
 
+def resolve_typed_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What people typed, matched straight to property records."""
+    typed = S.typed_addresses(read_table(spark, tables_dir, "geocode_candidates"))
+    return S.resolve_typed(typed, current_properties(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ geometry
 
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from parcelworks.operators import model as M
+from parcelworks.operators import zip_effects as Z
 from parcelworks.plans import jobs
 
 INPUTS = ("property_id string, log_livable_area double, number_of_bathrooms string, interior_condition string, "
@@ -104,3 +105,85 @@ def test_pairwise_correlations_null_when_undefined(spark):
     assert got[("a", "b")][0] == 3 and got[("a", "b")][1] > 0.98
     assert got[("a", "c")] == (3, None)
     assert got[("b", "c")] == (4, None)
+
+
+def _ridge_without(rows, fold, folds):
+    """The fold's predictions by a ridge fit on the other rows, with every ZIP and code laid out."""
+    names = [n.split()[0] for n in INPUTS.split(", ")]
+    table = [dict(zip(names, r)) for r in rows]
+    fitted = [r for r, f in zip(table, folds) if f != fold]
+
+    def columns(part):
+        out = [np.ones(len(part))]
+        for c in M.NUMERIC_FEATURES:
+            known = [r[c] for r in fitted if r[c] is not None]
+            mean = np.mean(known) if known else 0.0
+            spread = np.std([mean if r[c] is None else r[c] for r in fitted])
+            out.append(np.array([0.0 if spread == 0 or r[c] is None else (r[c] - mean) / spread for r in part]))
+        for c in M.CATEGORY_FEATURES:
+            out += [np.array([float((r[c] or "") == level) for r in part]) for level in sorted({r[c] or "" for r in fitted})]
+        return np.column_stack(out)
+
+    x, y = columns(fitted), np.array([r["sale_price"] for r in fitted])
+    beta = np.linalg.solve(x.T @ x + np.diag([0.0] + [1.0] * (x.shape[1] - 1)), x.T @ y)
+    return columns([r for r, f in zip(table, folds) if f == fold]) @ beta
+
+
+def test_cross_validation_equals_separate_ridge_fits(spark):
+    rows = [(r[0][:-1] + "x", *r[1:]) if i % 40 == 0 else r for i, r in enumerate(_rows())]
+    folds = [int(r[0][-1]) % 5 if r[0][-1].isdigit() else 0 for r in rows]
+    got = {(r.property_id, r.fold): r.predicted_value for r in Z.cross_validate(spark.createDataFrame(rows, INPUTS).repartition(3)).collect()}
+    assert len(got) == len(rows)
+    for fold in range(5):
+        ids = [r[0] for r, f in zip(rows, folds) if f == fold]
+        assert np.allclose([got[i, fold] for i in ids], _ridge_without(rows, fold, folds), rtol=1e-7)
+    alone = spark.createDataFrame([r for r, f in zip(rows, folds) if f == 2], INPUTS)
+    assert {r.predicted_value for r in Z.cross_validate(alone).collect()} == {None}
+
+
+def test_pooled_effects_are_the_most_likely(spark):
+    rnd = np.random.default_rng(4)
+    zips = [f"191{i:02d}" for i in range(40) for _ in range(1 + i % 9)]
+    shift = {z: rnd.normal(0, 30000) for z in sorted(set(zips))}
+    rows = []
+    for i, z in enumerate(zips):
+        area = float(rnd.normal(7, 0.4))
+        rows.append((f"{i:09d}", area, "1", "1", "A", "0", "Y", z, 1.0, None, 0.5, float(1e5 + 4e4 * area + shift[z] + rnd.normal(0, 15000))))
+    model, effects = Z.fit_pooled(spark.createDataFrame(rows, INPUTS))
+    found = {r.zip_code: r for r in effects.collect()}
+    x, y = np.column_stack([np.ones(len(rows)), [r[1] for r in rows]]), np.array([r[-1] for r in rows])
+    same = np.array([[a == b for a in zips] for b in zips], float)
+
+    def cost(ratio):
+        weight = np.linalg.inv(np.eye(len(y)) + ratio * same)
+        beta = np.linalg.solve(x.T @ weight @ x, x.T @ weight @ y)
+        left = y - x @ beta
+        return len(y) * np.log(left @ weight @ left) + np.linalg.slogdet(np.eye(len(y)) + ratio * same)[1], left
+
+    ratios = {r.pooled_effect / ((r.own_effect - r.pooled_effect) * r.sales) for r in found.values()}
+    ratio = np.mean(list(ratios))
+    assert max(ratios) - min(ratios) < 1e-6 * ratio
+    assert cost(ratio)[0] <= min(cost(ratio * 0.999)[0], cost(ratio * 1.001)[0])
+    left = cost(ratio)[1]
+    for z, r in found.items():
+        own = np.mean([e for e, code in zip(left, zips) if code == z])
+        assert abs(r.own_effect - own) < 1e-3 and abs(r.pooled_effect) <= abs(r.own_effect)
+    scored = M.predict(model, spark.createDataFrame(rows, INPUTS)).select("property_id", "zip_code", "prediction").collect()
+    assert all(abs(r.prediction - (y[int(r.property_id)] - left[int(r.property_id)]) - found[r.zip_code].pooled_effect) < 1e-3 for r in scored)
+
+
+def test_collinearity_equals_separate_fits(spark):
+    rnd = np.random.default_rng(6)
+    n = 200
+    a, b = rnd.normal(size=n), rnd.normal(size=n)
+    data = {"a": a, "b": b, "c": a + 0.3 * b + 0.1 * rnd.normal(size=n), "same": 1 + 2 * b, "flat": np.full(n, 3.3), "y": a + rnd.normal(size=n)}
+    rows = [tuple(map(float, r)) for r in zip(*data.values())] + [(None, 1.0, 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in data))
+    found = {r.feature: r for r in M.collinearity(df, ["a", "b", "c", "same", "flat"], "y").collect()}
+    assert all(r.n == n for r in found.values())
+    assert [found[c].vif for c in ("b", "same", "flat")] == [None] * 3 == [found[c].partial_correlation for c in ("b", "same", "flat")]
+    for name, others in (("a", "bc"), ("c", "ab")):
+        x = np.column_stack([np.ones(n), *[data[c] for c in others]])
+        left = [v - x @ np.linalg.lstsq(x, v, rcond=None)[0] for v in (data[name], data["y"])]
+        assert np.isclose(found[name].vif, np.var(data[name]) / np.var(left[0]))
+        assert np.isclose(found[name].partial_correlation, np.corrcoef(*left)[0, 1])
