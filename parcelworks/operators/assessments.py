@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelworks.functions.text import NUMBER_PATTERN, number, parse_date, standard_id
+from parcelworks.functions.text import NUMBER_PATTERN, number, parse_date, standard_id, utc_date
 
 RAW_COLUMNS = ["property_id", "market_value", "market_value_date", "assessment_date", "landed_at"]
 BIN_WIDTH = 50000.0
@@ -262,3 +262,27 @@ def approx_distinct_properties_by_bin(raw: DataFrame, rsd: float = 0.01, width:
         .agg(F.approx_count_distinct("property_id", rsd).alias("properties"))
         .select("tax_year", "lower_bound", (F.col("lower_bound") + F.lit(width)).alias("upper_bound"), "properties")
     )
+
+
+# ------------------------------------------------------------ roll progress
+
+
+def drop_week(landed_at: str = "landed_at") -> Column:
+    """The Monday (UTC) of the week in which a row landed."""
+    return F.trunc(utc_date(landed_at), "week")
+
+
+def summarize_drops(raw: DataFrame, precision: int = 14) -> DataFrame:
+    """Per tax year and weekly drop: its valid rows, and a mergeable sketch of their properties."""
+    valid = distinct_rows(raw).select(
+        tax_year("assessment_date").alias("tax_year"), drop_week().alias("drop_week"),
+        standard_id("property_id").alias("property_id"), number("market_value").alias("value"),
+    ).where("value > 0 and tax_year is not null and property_id is not null")
+    return valid.groupBy("tax_year", "drop_week").agg(F.count(F.lit(1)).alias("new_rows"), F.hll_sketch_agg("property_id", precision).alias("sketch"))
+
+
+def roll_progress(summaries: DataFrame) -> DataFrame:
+    """About how many distinct properties each tax year's roll held after every drop."""
+    so_far = Window.partitionBy("tax_year").orderBy("drop_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    properties = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far))
+    return summaries.select("tax_year", "drop_week", "new_rows", properties.alias("properties"))

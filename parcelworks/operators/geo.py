@@ -223,6 +223,40 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: s
     return settled.union(crossings.where(F.col("n") % 2 == 1).select(point_key, key)).distinct()
 
 
+def self_crossings(polygons: DataFrame, key: str) -> DataFrame:
+    """Rings whose edges cross each other, with the number of crossing pairs.
+
+    Each ring is cut into as many horizontal bands as it has edges, and edges
+    meet only in the first band they share. Touching ends and edges that run
+    along each other are no crossings.
+    """
+    rings = polygons.select(key, F.posexplode("coords").alias("part", "rings")).select(key, "part", F.posexplode("rings").alias("ring", "line"))
+    ys = F.transform("line", lambda p: F.get(p, 1))
+    rings = rings.withColumn("low", F.array_min(ys)).withColumn("band", (F.array_max(ys) - F.col("low")) / F.size("line"))
+    ends = F.zip_with(F.slice("line", 1, F.size("line") - 1), F.slice("line", 2, F.size("line") - 1), lambda a, b: F.struct(
+        F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by")))
+    place = [key, "part", "ring"]
+    edges = rings.select(*place, "low", "band", F.posexplode(ends).alias("edge", "e")).select(*place, "low", "band", "edge", "e.*")
+
+    def band_of(y: Column) -> Column:
+        return F.when(F.col("band") > 0, F.floor((y - F.col("low")) / F.col("band"))).otherwise(0)
+
+    first, last = band_of(F.least("ay", "by")), band_of(F.greatest("ay", "by"))
+    listed = edges.withColumn("first", first).withColumn("at", F.explode(F.sequence(first, last))).drop("low", "band")
+    one, two = listed.alias("a"), listed.alias("b")
+
+    def side(line: str, point: str, end: str) -> Column:
+        ax, ay, bx, by = (F.col(f"{line}.{c}") for c in ("ax", "ay", "bx", "by"))
+        return F.signum((bx - ax) * (F.col(f"{point}.{end}y") - ay) - (by - ay) * (F.col(f"{point}.{end}x") - ax))
+
+    same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (*place, "at")]
+    pairs = one.join(two, [*same, F.col("a.edge") < F.col("b.edge"), F.col("a.at") == F.greatest("a.first", "b.first")])
+    crossed = pairs.where((side("a", "b", "a") * side("a", "b", "b") < 0) & (side("b", "a", "a") * side("b", "a", "b") < 0))
+    return crossed.groupBy(*[F.col(f"a.{c}") for c in place]).agg(F.count(F.lit(1)).alias("crossings")).select(
+        key, (F.col("part") + 1).alias("part"), (F.col("ring") + 1).alias("ring"), "crossings"
+    )
+
+
 def polygon_table(df: DataFrame, geom: str) -> DataFrame:
     """Rows with usable polygon geometry, flattened to coords and bounding box."""
     m = measures(F.col(geom))

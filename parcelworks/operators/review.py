@@ -19,6 +19,7 @@ from parcelworks.functions.text import (
     standard_id,
     title_case,
 )
+from parcelworks.operators.properties import property_id, version_order
 
 # Upper limits of the map's value classes 1-5; class 6 is everything above.
 VALUE_CLASS_BREAKS = (50000, 100000, 200000, 350000, 600000)
@@ -301,3 +302,24 @@ def owner_lookup_report(
             F.coalesce("peers", F.lit(0)).cast("bigint").alias("peers"),
         )
     )
+
+
+def changed_answers(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Lookups answered with an assessed value that the property's record no longer has.
+
+    The value shown is that of the latest record landed by the time of the
+    request; a request from before the first record was shown nothing.
+    """
+    asked = requests.dropDuplicates(["request_id"]).withColumn("parcel_number", standard_id("parcel_number"))
+    value = F.struct(integer_prefix("market_value").alias("value"))
+    versions = records.select(property_id().alias("property_id"), "landed_at", value.alias("of"), version_order().alias("version"))
+    current = versions.groupBy("property_id").agg(F.max_by("of", "version").alias("current"))
+    shown = (
+        asked.join(versions, (asked["parcel_number"] == versions["property_id"]) & (versions["landed_at"] <= asked["requested_at"]))
+        .groupBy("request_id", "parcel_number", "surface", "requested_at")
+        .agg(F.max_by("of", "version").alias("shown"))
+    )
+    both = shown.join(current, shown["parcel_number"] == current["property_id"])
+    return both.where(~F.col("shown.value").eqNullSafe(F.col("current.value"))).select(
+        "request_id", "parcel_number", "surface", "requested_at", F.col("shown.value").alias("shown_value"), F.col("current.value").alias("current_value")
+    )

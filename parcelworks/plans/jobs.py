@@ -19,6 +19,7 @@ from parcelworks.operators import distributions as D
 from parcelworks.operators import geo as G
 from parcelworks.operators import model as M
 from parcelworks.operators import nearest as N
+from parcelworks.operators import price_index as I
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
@@ -140,6 +141,21 @@ def lookup_property_histories(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.lookup_histories(keys, hist)
 
 
+def assessment_roll_progress(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """How each tax year's roll filled up with the weekly drops.
+
+    Stored summaries of earlier drops are kept; only rows landed since the
+    last one's week began are read.
+    """
+    st, name = _store(spark, tables_dir, store), "assessment_drop_summaries"
+    rows = read_table(spark, tables_dir, "assessment_rows")
+    last = st.read(name).agg(F.max("drop_week")).first()[0] if st.exists(name) else None
+    if last is None:
+        return A.roll_progress(st.replace(name, A.summarize_drops(rows)))
+    fresh = A.summarize_drops(rows.where(F.col("landed_at") >= utc_timestamp(f"{last} 00:00:00")))
+    return A.roll_progress(st.replace(name, st.read(name).where(F.col("drop_week") < F.lit(last)).unionByName(fresh)))
+
+
 def approx_value_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.value_quantiles_by_year(read_table(spark, tables_dir, "assessment_rows"))
 
@@ -379,6 +395,11 @@ def fit_pooled_price_model(spark: SparkSession, tables_dir: str, store: TableSto
     return st.replace("zip_effects", effects)
 
 
+def repeat_sales_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sale prices moved from year to year, from properties sold more than once."""
+    return I.repeat_sales_index(I.dated_sales(read_table(spark, tables_dir, "property_records")))
+
+
 def search_properties(spark: SparkSession, tables_dir: str, address: str = "nd st", min_value: int = 100000,
                       max_value: int = 500000, limit: int = 100) -> DataFrame:
     return R.search_properties(current_properties(spark, tables_dir), address, min_value, max_value, limit)
@@ -410,6 +431,11 @@ def lookup_property_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.property_details(keys, current_properties(spark, tables_dir))
 
 
+def changed_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookups whose answer has changed since, for telling the people who asked."""
+    return R.changed_answers(read_table(spark, tables_dir, "lookup_requests"), read_table(spark, tables_dir, "property_records"))
+
+
 def zip_value_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.zip_peers(read_table(spark, tables_dir, "lookup_requests"), current_properties(spark, tables_dir))
 
@@ -553,6 +579,11 @@ def nearest_sales(spark: SparkSession, tables_dir: str, store: TableStore | None
     return N.nearest_sales(subjects, sales)
 
 
+def self_crossing_parcels(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Parcels whose outline crosses itself, whose area and location results can't be trusted."""
+    return G.self_crossings(parcel_shapes(spark, tables_dir, store), "feature_id")
+
+
 def parcel_account_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
     return G.account_coverage(current_properties(spark, tables_dir), parcels)

@@ -72,3 +72,28 @@ def test_bin_counts_sum_to_valid_rows_on_real_tables(spark, sf001):
     raw = read_table(spark, sf001, "assessment_rows")
     total = A.tax_year_bins(raw).agg(F.sum("property_count")).first()[0]
     assert total == A.valid_values(raw).count()
+
+
+def test_roll_progress_takes_in_drops_one_by_one(spark, tmp_path):
+    import datetime as dt
+
+    from parcelworks.plans import jobs
+    from parcelworks.sources.store import TableStore
+    from parcelworks.sources.tables import ASSESSMENT_ROWS
+
+    monday = dt.datetime(2025, 1, 6, 3)
+    rows = [(f"{i % 700}", "70000", "", f"{2023 + i % 2}-05-01", monday + dt.timedelta(days=i // 60)) for i in range(2400)]
+    rows += rows[:50] + [("", "5", "", "2024-01-01", monday), ("1", "0", "", "2024-01-01", monday), ("1", "5", "", "2024", monday)]
+    store, tables = TableStore(spark, str(tmp_path / "store")), str(tmp_path)
+    for end in (900, len(rows)):  # the second run finds the summaries of the first
+        folder = f"{tables}/{end}"
+        spark.createDataFrame(rows[:end], ASSESSMENT_ROWS).write.parquet(f"{folder}/assessment_rows.parquet")
+        found = jobs.assessment_roll_progress(spark, folder, store).collect()
+    valid = {r for r in rows if r[0] and r[1] != "0" and len(r[3]) > 4}
+    week = lambda t: (t - dt.timedelta(days=t.weekday())).date()
+    expected = {(int(r[3][:4]), week(r[4])) for r in valid}
+    assert {(r.tax_year, r.drop_week) for r in found} == expected and len(found) == len(expected)
+    for r in found:
+        assert r.new_rows == sum(int(v[3][:4]) == r.tax_year and week(v[4]) == r.drop_week for v in valid)
+        exact = len({v[0] for v in valid if int(v[3][:4]) == r.tax_year and week(v[4]) <= r.drop_week})
+        assert abs(r.properties - exact) <= max(2, 0.05 * exact)

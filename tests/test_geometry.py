@@ -113,6 +113,26 @@ def test_parcel_with_a_stray_vertex(spark):
     assert any(pid == 999 for _, pid in got)
 
 
+def _crossings(ring):
+    def side(a, b, p):
+        return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
+
+    edges = list(zip(ring, ring[1:]))
+    return sum(side(a, b, c) * side(a, b, d) < 0 and side(c, d, a) * side(c, d, b) < 0 for i, (a, b) in enumerate(edges) for c, d in edges[i + 1 :])
+
+
+def test_self_crossings_equal_testing_all_pairs_of_edges(spark):
+    rnd = random.Random(5)
+    shapes = {1: [[[[0, 0], [1, 1], [1, 0], [0, 1], [0, 0]]]], 2: [[[[0, 0], [2, 0], [2, 2], [0, 0]]]], 3: [[[[0, 0], [2, 0], [1, 0], [2, 0], [0, 0]]]]}
+    for i in range(4, 40):
+        rings = [[[rnd.randrange(9), rnd.uniform(0, 9)] for _ in range(rnd.choice([3, 5, 30]))] for _ in range(3)]
+        shapes[i] = [[[*r, r[-1], r[0]] for r in rings[:2]], [[*rings[2], rings[2][0]]]]
+    geo = spark.createDataFrame([(i, json.dumps({"type": "MultiPolygon", "coordinates": s})) for i, s in shapes.items()], "pid int, geometry string")
+    table = G.polygon_table(with_geojson(geo, "geometry", "g").drop("geometry"), "g")
+    want = {(i, p, r, _crossings(ring)) for i, parts in shapes.items() for p, rings in enumerate(parts, 1) for r, ring in enumerate(rings, 1)}
+    assert {tuple(r) for r in G.self_crossings(table, "pid").collect()} == {w for w in want if w[3]}
+
+
 def test_shared_edge_point_goes_to_one_side(spark):
     left = [[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]
     right = [[1, 0], [2, 0], [2, 1], [1, 1], [1, 0]]
