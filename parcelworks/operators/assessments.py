@@ -286,3 +286,18 @@ def roll_progress(summaries: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("tax_year").orderBy("drop_week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     properties = F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far))
     return summaries.select("tax_year", "drop_week", "new_rows", properties.alias("properties"))
+
+
+def sales_chasing(changes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per tax year, the median change of properties sold in the year before against that of the others.
+
+    A gap means that assessments chase sale prices. ``changes`` has
+    property_id, tax_year and pct_change; ``sales`` has property_id and sold_on.
+    """
+    just_sold = sales.select("property_id", (F.year("sold_on") + 1).alias("tax_year"), F.lit(True).alias("sold")).distinct()
+    known = changes.join(just_sold, ["property_id", "tax_year"], "left").withColumn("sold", F.coalesce("sold", F.lit(False)))
+    of_sold, of_others = F.when(F.col("sold"), F.col("pct_change")), F.when(~F.col("sold"), F.col("pct_change"))
+    medians = known.groupBy("tax_year").agg(
+        F.count(of_sold).alias("sold"), F.count(of_others).alias("unsold"), F.median(of_sold).alias("median_sold"), F.median(of_others).alias("median_unsold")
+    )
+    return medians.withColumn("gap", F.col("median_sold") - F.col("median_unsold"))

@@ -16,9 +16,12 @@ from parcelworks.functions.text import number, parse_date
 from parcelworks.operators.properties import property_id, sold_residential
 
 
-def dated_sales(records: DataFrame) -> DataFrame:
-    """The residential sales that any record version tells of: one price, the highest, per property and date."""
-    sales = sold_residential(records, min_sale_year="").select(
+def dated_sales(records: DataFrame, since: str = "") -> DataFrame:
+    """The residential sales that any record version tells of: one price, the highest, per property and date.
+
+    ``since`` is the first year that counts.
+    """
+    sales = sold_residential(records, min_sale_year=since).select(
         property_id().alias("property_id"), parse_date("sale_date").alias("sold_on"), number("sale_price").alias("price")
     )
     return sales.where("property_id != '' and sold_on is not null").groupBy("property_id", "sold_on").agg(F.max("price").alias("price"))

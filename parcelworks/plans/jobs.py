@@ -109,6 +109,13 @@ def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.year_over_year_change(A.tax_year_assessments(read_table(spark, tables_dir, "assessment_rows")))
 
 
+def sales_chasing_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether properties that had just sold were reassessed differently from the others."""
+    scored = scoring_population(spark, tables_dir).select("property_id")
+    changes = year_over_year_change(spark, tables_dir).join(scored, "property_id", "left_semi")
+    return A.sales_chasing(changes, I.dated_sales(read_table(spark, tables_dir, "property_records"), since="2010"))
+
+
 def distinct_properties_by_year_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.distinct_properties_by_year_bin(A.tax_year_assessments(read_table(spark, tables_dir, "assessment_rows")))
 
