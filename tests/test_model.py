@@ -187,3 +187,14 @@ def test_collinearity_equals_separate_fits(spark):
         left = [v - x @ np.linalg.lstsq(x, v, rcond=None)[0] for v in (data[name], data["y"])]
         assert np.isclose(found[name].vif, np.var(data[name]) / np.var(left[0]))
         assert np.isclose(found[name].partial_correlation, np.corrcoef(*left)[0, 1])
+
+
+def test_fit_metrics_equal_numpy(spark):
+    rnd = np.random.default_rng(8)
+    rows = [(side, float(rnd.normal(2e5, 5e4)), float(rnd.normal(2e5, 3e4))) for side in ("train", "holdout") for _ in range(40)] + [("one", 1.0, 2.0), ("flat", 3.0, 1.0), ("flat", 3.0, 2.0)]
+    found = {r.side: r for r in M.fit_metrics(spark.createDataFrame(rows, "side string, y double, p double"), "side").collect()}
+    assert found["one"].r2 is None and found["flat"].r2 is None and found["flat"].mean_abs_error == 1.5
+    for side in ("train", "holdout"):
+        y, p = (np.array([r[i] for r in rows if r[0] == side]) for i in (1, 2))
+        assert found[side].rows == 40 and np.isclose(found[side].mean_abs_error, np.abs(y - p).mean())
+        assert np.isclose(found[side].r2, 1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum())
