@@ -6,15 +6,18 @@ are compared:
 * A small set lists all its subsets of the sizes that a linked set must share
   with it; linked small sets always have a subset in common. Sets are small
   while that costs no more keys than a large set has.
-* A large set is entered in inverted lists, one for each pair of its least
-  hashes under ``LISTS`` orders. A linked pair misses all lists with a
-  probability under 3e-9, of the order of a hash collision.
-
-Lists are not expanded into pairs. First each class is compared with the one
-document it shares most lists with, which joins the copies of a text however
-many there are. After that only pairs in different components are left, and
-bounds on their sizes and on the parity of their elements rule out most of
-them. Every link is decided on the full sets.
+* A large set is entered in inverted lists of shingles, but only with its
+  rarest ones: linked sets of ``n`` shingles must share one of their
+  ``n - 3n/4 + 1`` rarest. Shingles of a passage that many texts share come
+  last in that order, so such a passage alone makes no pairs.
+
+Only sets that may have a partner get that far. Pairs of least hashes under
+``LISTS`` orders find them; a linked pair misses all of these with a
+probability under 3e-9, of the order of a hash collision. Each class is first
+compared with the one document it shares most of them with, which joins the
+copies of a text however many there are. What the lists then compare are sets
+of different components, and bounds on their sizes and on the parity of their
+elements rule out most pairs. Every link is decided on the full sets.
 
 Defined results: A-Z are lower-cased; a text of fewer than five words has its
 whole sequence as one shingle; missing texts and texts without words have no
@@ -39,7 +42,7 @@ SHINGLE_WORDS = 5
 LISTS = 24
 PARITY_WORDS = 8  # of 64 bits
 SLICE_BYTES = 1 << 20
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, parity array<long>"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, subsets array<long>, parity array<long>"
 
 
 def shared_sizes(size: int) -> range:
@@ -93,23 +96,25 @@ def _sketches(batches):
                 keys[full, i] = mixed(pair[0] + mixed(pair[1], 6), 100 + i)
         bits = np.bincount(owner * (64 * PARITY_WORDS) + (hashes % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=rows * 64 * PARITY_WORDS)
         parity = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
-        own = []
+        own, subsets = [], []
         for row, size in enumerate(sizes):
-            listed = keys[row].view(np.int64).tolist() if size > SMALL else []
+            own.append(keys[row].view(np.int64).tolist() if size > SMALL else [])
+            listed = []
             if 0 < size <= SMALL * 4 // 3:
                 elements = hashes[bounds[row] : bounds[row + 1]].tolist()
                 for c in shared_sizes(int(size)):
                     listed += [hash((c, *subset)) for subset in combinations(elements, c)]
-            own.append(listed)
+            subsets.append(listed)
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("doc_id"),
                 pa.array(sizes.astype(np.int64)),
                 *(pa.array(s.view(np.int64)) for s in sums),
                 pa.array(own, pa.list_(pa.int64())),
+                pa.array(subsets, pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(np.arange(0, len(parity) + 1, PARITY_WORDS, dtype=np.int32), parity),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "keys", "parity"],
+            ["doc_id", "n_shingles", "set_a", "set_b", "keys", "subsets", "parity"],
         )
 
 
@@ -136,6 +141,24 @@ def _differing_bits(a: str, b: str) -> Column:
     return reduce(Column.__add__, [F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS)])
 
 
+def _rarest_elements(sets: DataFrame) -> DataFrame:
+    """``(doc_id, key)`` for those of each large set's rarest elements that another set has too.
+
+    Elements found in one set only come first in the order from rare to
+    common; they take up places but need no list.
+    """
+    elements = sets.where(F.col("n_shingles") > SMALL).select("doc_id", "n_shingles", F.explode("elements").alias("key"))
+    repeated = elements.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    places = F.floor(F.col("n_shingles") / 4) + 1 - (F.col("n_shingles") - F.size("common"))
+    return (
+        elements.join(repeated, "key")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("common"))
+        .select("doc_id", F.explode(F.slice("common", F.lit(1), F.greatest(places, F.lit(0)).cast("int"))).alias("entry"))
+        .select("doc_id", "entry.key")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's number of shingles and the smallest ``doc_id`` reachable from it by links."""
     texts = docs.select("doc_id", text_of(docs).alias("text"))
@@ -145,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = sketches.select("doc_id", *same).join(classes, same, "left").select("doc_id", "n_shingles", "class_id")
 
     heads = sketches.join(classes, same).where("doc_id = class_id")
-    lists = heads.select("doc_id", F.explode(F.array_distinct("keys")).alias("key"))
+    lists = heads.select("doc_id", F.explode(F.array_distinct(F.concat("keys", "subsets"))).alias("key"))
     shared = lists.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = written(lists.join(shared, "key").select("key", "doc_id", "first"), "lists")
     ids = entries.select("doc_id").distinct()
@@ -163,7 +186,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     entries = entries.join(joined, entries["doc_id"] == joined["node"], "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     open_lists = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
-    rest = entries.join(open_lists, "key").join(heads.select("doc_id", "n_shingles", "parity"), "doc_id")
+    apart = entries.join(open_lists, "key").select("doc_id", "part").distinct()
+    apart = written(apart.join(heads.select("doc_id", "n_shingles", "subsets", "parity"), "doc_id"), "apart")
+    keys = apart.select("doc_id", F.explode(F.array_distinct("subsets")).alias("key")).unionByName(
+        _rarest_elements(apart.select("doc_id", "n_shingles").join(sets, "doc_id"))
+    )
+    rest = written(keys.join(apart.drop("subsets"), "doc_id"), "keys")
     one, two = (rest.select(*(F.col(c).alias(f"{c}_{side}") for c in rest.columns)) for side in "ab")
     both = F.col("n_shingles_a") + F.col("n_shingles_b")
     across = (

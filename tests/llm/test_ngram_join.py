@@ -2,7 +2,7 @@ import random
 import re
 
 from parcelworks.llm.components import connected_components
-from parcelworks.llm.ngram_join import keep_one_of_each, near_duplicates
+from parcelworks.llm.ngram_join import _rarest_elements, keep_one_of_each, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,3 +67,13 @@ def test_components(spark):
     edges = [(5, 4), (4, 3), (3, 2), (2, 1), (9, 8), (8, 8), (20, 30), (30, 25), (30, 20)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert dict(found) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 8: 8, 9: 8, 20: 20, 25: 20, 30: 20}
+
+
+def test_a_shared_passage_makes_no_keys(spark):
+    """Sets of 40 elements that share 25 common ones have enough rarer elements to be told apart."""
+    rows = [(i, 40, [*range(25), *range(1000 * i, 1000 * i + 15)]) for i in range(1, 50)]
+    close = [(100, 40, [*range(90_000, 90_040)]), (101, 41, [*range(90_003, 90_044)])]
+    sets = spark.createDataFrame(rows + close, "doc_id long, n_shingles long, elements array<long>")
+    found = _rarest_elements(sets).collect()
+    assert {r.doc_id for r in found} == {100, 101}
+    assert {r.key for r in found if r.doc_id == 100} & {r.key for r in found if r.doc_id == 101}
