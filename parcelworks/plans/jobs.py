@@ -19,12 +19,13 @@ from parcelworks.operators import distributions as D
 from parcelworks.operators import geo as G
 from parcelworks.operators import model as M
 from parcelworks.operators import nearest as N
+from parcelworks.operators import overlay as O
 from parcelworks.operators import price_index as I
 from parcelworks.operators import properties as P
 from parcelworks.operators import review as R
 from parcelworks.operators import search as S
 from parcelworks.operators import zip_effects as Z
-from parcelworks.operators.census import census_by_zip, census_coverage, census_table
+from parcelworks.operators.census import CENSUS_FEATURES, census_by_zip, census_coverage, census_table
 from parcelworks.sources import export as X
 from parcelworks.sources.store import TableStore, shared_folder
 from parcelworks.sources.tables import read_table
@@ -551,6 +552,18 @@ def area_value_summary(spark: SparkSession, tables_dir: str, store: TableStore |
     return summary.select("kind", "boundary_id", "name", "properties", "valued", "avg_market_value")
 
 
+def area_census_estimates(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Income, education and labour force of every neighborhood and census tract, from the ZIP areas they overlap."""
+    polys = boundary_shapes(spark, tables_dir, store)
+    named = G.boundary_names(read_table(spark, tables_dir, "area_boundaries")).select("boundary_id", "kind", "name").distinct()
+    by_zip = census_by_zip(read_table(spark, tables_dir, "zip_census"))
+    is_zip = F.col("kind").eqNullSafe("zipcode")
+    zips = polys.where(is_zip).join(named.select("boundary_id", "name"), "boundary_id")
+    zips = zips.join(by_zip, F.col("name") == by_zip.zip_text, "left").withColumnRenamed("boundary_id", "zip_id")
+    found = O.carried_over(polys.where(~is_zip), zips, "boundary_id", "zip_id", CENSUS_FEATURES)
+    return found.join(named, "boundary_id").select("boundary_id", "kind", "name", "covered_share", *CENSUS_FEATURES)
+
+
 def sales_ratio_study(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """How closely and evenly assessed values follow sale prices in each neighborhood."""
     st = _store(spark, tables_dir, store)
