@@ -37,11 +37,11 @@ def _run(writer, checkpoint: str) -> None:
 
 
 CORE_ASSESSMENT = "property_id string, market_value double, market_value_date date, assessment_date date, landed_at timestamp"
-STORED_ASSESSMENT = f"{CORE_ASSESSMENT}, row_a long, row_b long, landed_day string, batch_id long"
+STORED_ASSESSMENT = f"{CORE_ASSESSMENT}, row_a long, row_b long, landed_month string, batch_id long"
 
 
 def _typed_assessments(rows: DataFrame) -> DataFrame:
-    """Typed rows with their landing day and two hashes that tell different raw rows apart."""
+    """Typed rows with their landing month and two hashes that tell different raw rows apart."""
     raw = [x for c in RAW_COLUMNS for x in (F.col(c), F.col(c).isNull())]
     return rows.select(
         standard_id("property_id").alias("property_id"),
@@ -51,7 +51,7 @@ def _typed_assessments(rows: DataFrame) -> DataFrame:
         "landed_at",
         F.xxhash64(*raw).alias("row_a"),
         F.xxhash64(F.lit(1), *raw).alias("row_b"),
-        F.coalesce(utc_date("landed_at").cast("string"), F.lit("none")).alias("landed_day"),
+        F.coalesce(F.date_format(utc_date("landed_at"), "yyyy-MM"), F.lit("none")).alias("landed_month"),
     )
 
 
@@ -59,10 +59,11 @@ def _accept_assessments(spark: SparkSession, landing: str, table_path: str, chec
     """Append the rows of each micro-batch that the table does not hold yet; returns the table.
 
     A repeated row has the same landing time, so only the table's rows of the
-    batch's landing days are compared. ``after(rows, batch_id)`` then gets the
-    batch's stored rows.
+    batch's landing months are compared. ``after(rows, batch_id)`` then gets the
+    batch's stored rows. Rows are gathered by month before they are written, so
+    a batch adds few files, and a large month is split over several.
     """
-    layout = ["landed_day", "batch_id"]
+    layout = ["landed_month", "batch_id"]
     spark.createDataFrame([], STORED_ASSESSMENT).write.mode("append").partitionBy(*layout).parquet(table_path)
 
     def stored() -> DataFrame:
@@ -70,10 +71,10 @@ def _accept_assessments(spark: SparkSession, landing: str, table_path: str, chec
 
     def accept(batch: DataFrame, batch_id: int) -> None:
         typed = _typed_assessments(batch).dropDuplicates(["row_a", "row_b"])
-        days = [r.landed_day for r in typed.select("landed_day").distinct().collect()]
-        seen = stored().where(F.col("landed_day").isin(days)).select("row_a", "row_b")
+        months = [r.landed_month for r in typed.select("landed_month").distinct().collect()]
+        seen = stored().where(F.col("landed_month").isin(months)).select("row_a", "row_b")
         fresh = typed.join(seen, ["row_a", "row_b"], "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        fresh.write.mode("append").partitionBy(*layout).parquet(table_path)
+        fresh.hint("rebalance", "landed_month").write.mode("append").partitionBy(*layout).parquet(table_path)
         if after is not None:
             after(stored().where(F.col("batch_id") == batch_id), batch_id)
 
