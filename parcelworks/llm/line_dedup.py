@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelworks.llm.texts import read_table, text_of, written
+from parcelworks.llm.texts import join_heavy_light, read_table, text_of, written
 
 MIN_DOCUMENTS = 10
 MIN_CHARS = 1
@@ -42,10 +42,11 @@ def dropped_line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     in_order = Window.partitionBy("a", "b", "doc_id").orderBy("line_no")
     ordered = hashed.repartitionByRange("a", "b", "doc_id").sortWithinPartitions("a", "b", "doc_id", "line_no")
     ordered = written(ordered.withColumn("first", F.row_number().over(in_order) == 1), "lines")
-    frequent = ordered.where("first").groupBy("a", "b").count().where(F.col("count") >= min_documents).select("a", "b")
+    counts = ordered.groupBy("a", "b").agg(F.count_if("first").alias("documents"), F.count(F.lit(1)).alias("n"))
+    frequent = counts.where(F.col("documents") >= min_documents).select("a", "b", "n")
     word, bit = F.shiftright("line_no", 6), F.expr("shiftleft(1L, line_no & 63)")
     return (
-        ordered.join(frequent, ["a", "b"])
+        join_heavy_light(ordered, frequent, ["a", "b"], "n", ordered.count())
         .groupBy("doc_id", word.alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
         .groupBy("doc_id")

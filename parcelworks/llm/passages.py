@@ -11,7 +11,8 @@ block of about 70 words:
   single windows compared, once for each distinct block.
 
 Everything is grouped by content hashes of 128 bits with partial aggregation, so
-a passage that a third of all documents share is combined before the shuffle.
+a passage that a third of all documents share is combined before the shuffle,
+and joined back without one.
 
 Defined results: words are runs of characters other than ASCII white space; a
 missing text has none; passages repeated only within one document stay; a text
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parcelworks.functions.workers import ship_by_value
 from parcelworks.llm.hashing import mixed, range_hashes, word_hashes
-from parcelworks.llm.texts import byte_slices, read_table, text_of, written
+from parcelworks.llm.texts import byte_slices, join_heavy_light, read_table, text_of, written
 
 WINDOW = 50
 PHRASE = 8
@@ -108,13 +109,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, end)``: stretches of words, counted from 0, that an earlier document also has. They may overlap."""
     texts = docs.where(docs["doc_id"].isNotNull()).select("doc_id", text_of(docs).alias("text"))
     blocks = written(texts.mapInArrow(_blocks, BLOCKS), "blocks")
-    recurring = blocks.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("phrase")
-    blocks = written(blocks.join(recurring, "phrase"), "recurring")
+    rows = F.count(F.lit(1)).alias("n")
+    phrases = blocks.groupBy("phrase").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), rows)
+    recurring = phrases.where("low < high").select("phrase", "n")
+    blocks = written(join_heavy_light(blocks, recurring, ["phrase"], "n", blocks.count()), "recurring")
 
     content = ["phrase", "a", "b"]
-    firsts = blocks.groupBy(*content).agg(F.min("doc_id").alias("first"))
+    firsts = blocks.groupBy(*content).agg(F.min("doc_id").alias("first"), rows)
     edges = firsts.groupBy("phrase").count().where("count > 1").select("phrase")
-    settled = written(blocks.join(firsts, content), "settled")
+    settled = written(join_heavy_light(blocks, firsts, content, "n", blocks.count()), "settled")
     open_blocks = settled.where("doc_id = first").join(edges, "phrase").groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("blocks"))
     windows = written(texts.join(open_blocks, "doc_id").mapInArrow(_windows, "doc_id long, a long, b long, start int"), "windows")
     earliest = windows.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")

@@ -16,6 +16,7 @@ from parcelworks.sources.store import new_run_id, shared_folder
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]"
 BATCH_BYTES = 4 << 20
+HEAVY_KEYS = 1000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,6 +40,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_heavy_light(rows: DataFrame, keyed: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row for each key and, in ``weight``, how many of the ``total`` rows hold it.
+
+    Keys with at least a thousandth of all rows are broadcast, so that their
+    rows are joined where they lie; there can't be more than a thousand such
+    keys. The other rows are joined by a shuffle.
+    """
+    heavy = F.col(weight) * HEAVY_KEYS >= total
+    few = F.broadcast(keyed.where(heavy).drop(weight))
+    light = rows.join(few.select(*keys), keys, "left_anti").join(keyed.where(~heavy).drop(weight), keys)
+    return rows.join(few, keys).unionByName(light)
+
+
 def byte_slices(batches: Iterator, column: str, limit: int = BATCH_BYTES) -> Iterator:
     """Cut Arrow batches so that each slice holds about ``limit`` bytes of ``column``."""
     import numpy as np
