@@ -32,6 +32,7 @@ POLYGON_TYPES = ("Polygon", "MultiPolygon")
 PARCEL_CELL_DEG = 0.002
 BOUNDARY_CELL_DEG = 0.01
 MAX_CELLS = 512  # cells that cover one polygon
+SMALLEST_LEVEL = 26  # of the cells listed for small polygons, about 0.6 m wide
 MARGIN = 1e-9  # degrees; an edge this close to a cell counts as touching it
 
 
@@ -150,11 +151,18 @@ def quadtree_cover(parts: list, finest: int) -> list[tuple[int, int, int, bool]]
 
 
 def polygon_cells(polygons: DataFrame, key: str, finest: int) -> DataFrame:
-    """The quadtree cells of every polygon. Small ones simply list the finest cells under their bounding box."""
+    """The quadtree cells of every polygon.
+
+    A polygon smaller than the ``finest`` cells simply lists the cells of about
+    its own size under its bounding box, at most four of them, with that box.
+    """
     size = 360 / 2**finest
+    box = ["min_lon", "min_lat", "max_lon", "max_lat"]
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"), F.lit(360 / 2**SMALLEST_LEVEL))
+    own_level = F.greatest(F.floor(F.log2(360 / extent)), F.lit(finest)).cast("int")
 
     def span(low: str, high: str) -> Column:
-        return F.sequence(*[F.floor((F.col(c) + 180) / size) for c in (low, high)])
+        return F.sequence(*[F.floor((F.col(c) + 180) / (360 / F.pow(F.lit(2.0), F.col("level")))) for c in (low, high)])
 
     def cover(batches):
         import pyarrow as pa
@@ -167,10 +175,11 @@ def polygon_cells(polygons: DataFrame, key: str, finest: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [key, "level", "cx", "cy", "inside"])
 
     is_small = (F.col("max_lon") - F.col("min_lon") <= size) & (F.col("max_lat") - F.col("min_lat") <= size)
-    small = polygons.where(is_small).select(key, F.lit(finest).alias("level"), F.explode(span("min_lon", "max_lon")).alias("cx"), "min_lat", "max_lat")
-    small = small.select(key, "level", "cx", F.explode(span("min_lat", "max_lat")).alias("cy"), F.lit(False).alias("inside"))
+    small = polygons.where(is_small).select(key, *box, own_level.alias("level")).withColumn("cx", F.explode(span("min_lon", "max_lon")))
+    small = small.withColumn("cy", F.explode(span("min_lat", "max_lat"))).withColumn("inside", F.lit(False))
     schema = f"{key} {polygons.schema[key].dataType.simpleString()}, level int, cx long, cy long, inside boolean"
-    return small.union(polygons.where(~is_small).select(key, "coords").mapInArrow(cover, schema))
+    large = polygons.where(~is_small).select(key, "coords").mapInArrow(cover, schema)
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def polygon_edges(polygons: DataFrame, key: str, band: float) -> DataFrame:
@@ -197,7 +206,7 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: s
 
     ``points`` has ``point_key``, lon, lat; ``polygons`` has ``key``, coords
     and a bounding box; ``cell`` is about the width of the finest quadtree
-    cells. Two equi-joins replace any pairwise scan: points meet polygons on
+    cells of polygons larger than that. Two equi-joins replace any pairwise scan: points meet polygons on
     quadtree cells, then pairs not settled there meet only the edges in the
     point's horizontal band. A ray from the point crosses an odd number of a
     part's edges (outer ring and holes) exactly when it is inside that part;
@@ -208,7 +217,9 @@ def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: s
     levels = sorted(r.level for r in cells.select("level").distinct().collect())  # a few whole numbers
     places = F.array(*[F.struct(F.lit(n).alias("level"), *[F.floor((F.col(c) + 180) / (360 / 2**n)).alias(to) for c, to in (("lon", "cx"), ("lat", "cy"))]) for n in levels or [0]])
     pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(point_key, "lon", "lat", F.inline(places))
-    met = pts.join(cells, ["level", "cx", "cy"])
+    # The bounding box is tested within the join, so that only pairs which are likely hits are passed on.
+    boxed = F.col("lon").between(F.col("min_lon"), F.col("max_lon")) & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
+    met = pts.join(cells, ["level", "cx", "cy"]).where(F.coalesce(boxed, F.lit(True)))
     near = met.where(~F.col("inside")).select(point_key, key, "lon", "lat", F.floor(F.col("lat") / band).alias("band"))
     edges = polygon_edges(polygons, key, band)
     straddles = (F.col("ay") > F.col("lat")) != (F.col("by") > F.col("lat"))

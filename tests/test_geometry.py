@@ -113,6 +113,21 @@ def test_parcel_with_a_stray_vertex(spark):
     assert any(pid == 999 for _, pid in got)
 
 
+def test_small_polygons_meet_few_points(spark):
+    """In a dense block, a point meets the parcels around it and not all of the block's."""
+    side = 0.0001
+    corners = {i: (-75.1 + side * (i % 20), 40.0 + side * (i // 20)) for i in range(400)}
+    geo = spark.createDataFrame([(i, json.dumps({"type": "Polygon", "coordinates": [[[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]]}))
+                                 for i, (x, y) in corners.items()], "pid int, geometry string")
+    table = G.polygon_table(with_geojson(geo, "geometry", "g").drop("geometry"), "g")
+    cells = G.polygon_cells(table, "pid", 17)
+    assert cells.count() <= 4 * len(corners)
+    assert cells.groupBy("level", "cx", "cy").count().agg(F.max("count")).first()[0] <= 9
+    points = spark.createDataFrame([(f"p{i}", x + side / 2, y + side / 2) for i, (x, y) in corners.items()], "property_id string, lon double, lat double")
+    got = {tuple(r) for r in G.locate_points(points, table, "property_id", "pid", G.PARCEL_CELL_DEG, G.PARCEL_CELL_DEG / 4).collect()}
+    assert got == {(f"p{i}", i) for i in corners}
+
+
 def _crossings(ring):
     def side(a, b, p):
         return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0])
