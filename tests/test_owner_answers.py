@@ -1,4 +1,5 @@
 from parcelworks.operators import search as S
+from parcelworks.operators.geo import polygon_cells
 
 
 def square(x, y, size):
@@ -23,3 +24,18 @@ def test_suggestions_in_one_parcel_in_two_and_in_none(spark):
         (7, 4, "5 ELM ST", None, None, None, None, None, None),
         (8, 0, "1 ELM ST", "a", 250000.0, 200000.0, "above", 50000.0, 25),
     ]
+
+
+def test_suggestions_in_a_dense_block(spark):
+    """Each address meets the few parcels around it, so the search stays small where parcels are many."""
+    side = 0.0001
+    corners = {i: (side * (i % 15), side * (i // 15)) for i in range(225)}
+    rows = [(i, square(x, y, side), x, y, x + side, y + side) for i, (x, y) in corners.items()]
+    polygons = spark.createDataFrame(rows, "feature_id bigint, coords array<array<array<array<double>>>>, min_lon double, min_lat double, max_lon double, max_lat double")
+    cells = polygon_cells(polygons, "feature_id", 17)
+    assert cells.groupBy("level", "cx", "cy").count().agg({"count": "max"}).first()[0] <= 9
+    shown = spark.createDataFrame([(str(i), i, 3.0, 2.0) for i in corners], "property_id string, feature_id bigint, predicted_value double, market_value double")
+    candidates = spark.createDataFrame([(i, 0, "1 ELM ST", x + side / 3, y + side / 3, 99.0) for i, (x, y) in corners.items()],
+                                       "query_id bigint, rank int, address string, lng double, lat double, score double")
+    answers = S.owner_answers(S.located_suggestions(candidates), shown, polygons).collect()
+    assert {r.query_id: r.property_id for r in answers} == {i: str(i) for i in corners}
