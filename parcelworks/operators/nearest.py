@@ -2,10 +2,12 @@
 
 Cells of a square grid are nested: each level doubles the side of the one
 below. For each place, the finest cell around it that holds enough sales
-bounds the search, as the answer lies within that cell's diagonal. Only sales
-in the few cells of that level which the bound reaches are compared, so dense
-blocks search feet and remote places search miles. Places and sales at one
-point (a condominium tower) are searched once and held to the few that can win.
+bounds the search, as the answer is no farther than the nearest of that cell's
+sales. Only the few cells of that level which the bound reaches are searched, so
+dense blocks search feet and remote places search miles. Each cell's sales are
+one list, from which a place takes the few nearest at once: no pairs are sorted
+or shuffled. Places and sales at one point (a condominium tower) are searched
+once and held to the few that can win.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FINEST_CELL_FT = 50.0
+BLOCK_LEVEL = 6  # cells of 3,200 ft
 
 
-def _cell(value: Column, low: float) -> Column:
-    side = F.lit(FINEST_CELL_FT) * F.pow(F.lit(2.0), F.col("level"))
+def _cell(value: Column, low: float, level: Column | None = None) -> Column:
+    side = F.lit(FINEST_CELL_FT) * F.pow(F.lit(2.0), F.col("level") if level is None else level)
     return F.floor((value - F.lit(low)) / side)
 
 
@@ -47,20 +50,33 @@ def nearest_sales(subjects: DataFrame, sales: DataFrame, k: int = 5) -> DataFram
     around = places.select("*", levels).withColumns({"cx": _cell(F.col("x"), low_x), "cy": _cell(F.col("y"), low_y)})
     bounded = around.join(enough, ["level", "cx", "cy"]).groupBy("x", "y").agg(F.min("level").alias("level"))
 
-    # A little over the diagonal, so rounding loses no sale on its edge.
-    reach = F.lit(FINEST_CELL_FT * math.sqrt(2.0) * 1.0001) * F.pow(F.lit(2.0), F.col("level"))
+    # The sales of a cell are one list, or one for each block in cells that are larger than a block.
+    blocks = [F.when(F.col("level") > BLOCK_LEVEL, _cell(F.col(c), low, F.lit(BLOCK_LEVEL))).alias(to) for c, low, to in (("sale_x", low_x, "bx"), ("sale_y", low_y, "by"))]
+    listed = cells.groupBy("level", "cx", "cy", *blocks).agg(F.collect_list(F.struct(*sold.columns)).alias("sales")).drop("bx", "by")
+
+    def closest(within: Column | None = None) -> Column:
+        """The k + 1 sales of a list that are nearest to the place, in order."""
+        def measured(s: Column) -> Column:
+            dx, dy = F.col("x") - s.sale_x, F.col("y") - s.sale_y
+            return F.struct(F.sqrt(dx * dx + dy * dy).alias("distance_ft"), s.sale_property_id.alias("sale_property_id"),
+                            s.sale_price.alias("sale_price"), s.sale_date.alias("sale_date"))
+
+        found = F.transform("sales", measured)
+        return F.slice(F.array_sort(found if within is None else F.filter(found, lambda s: s.distance_ft <= within)), 1, k + 1)
+
+    # The sales of a place's own cell bound its search, at most by the cell's diagonal.
+    # A little is added, so rounding loses no sale on the edge.
+    diagonal = F.lit(FINEST_CELL_FT * math.sqrt(2.0)) * F.pow(F.lit(2.0), F.col("level"))
+    own = bounded.withColumns({"cx": _cell(F.col("x"), low_x), "cy": _cell(F.col("y"), low_y)}).join(listed, ["level", "cx", "cy"])
+    reach = own.groupBy("x", "y", "level").agg((F.least(F.min(F.get(closest(), k).distance_ft), F.first(diagonal)) * 1.0001 + 0.001).alias("reach"))
 
     def reached(c: str, low: float) -> Column:
-        return F.explode(F.sequence(_cell(F.col(c) - reach, low), _cell(F.col(c) + reach, low)))
-
-    searched = bounded.withColumn("cx", reached("x", low_x)).withColumn("cy", reached("y", low_y))
-    dx, dy = F.col("x") - F.col("sale_x"), F.col("y") - F.col("sale_y")
-    pairs = searched.join(cells, ["level", "cx", "cy"]).select(
-        "x", "y", "sale_property_id", F.sqrt(dx * dx + dy * dy).alias("distance_ft"), "sale_price", "sale_date")
-    nearest = Window.partitionBy("x", "y").orderBy("distance_ft", "sale_property_id")
-    near = pairs.withColumn("_n", F.row_number().over(nearest)).where(F.col("_n") <= k + 1).drop("_n")
-
-    ranked = Window.partitionBy("property_id").orderBy("distance_ft", "sale_property_id")
-    others = subjects.select("property_id", "x", "y").join(near, ["x", "y"]).where(F.col("property_id") != F.col("sale_property_id"))
-    return others.withColumn("sale_rank", F.row_number().over(ranked)).where(F.col("sale_rank") <= k).select(
-        "property_id", "sale_rank", "sale_property_id", "distance_ft", "sale_price", "sale_date")
+        return F.explode(F.sequence(_cell(F.col(c) - F.col("reach"), low), _cell(F.col(c) + F.col("reach"), low)))
+
+    searched = reach.withColumn("cx", reached("x", low_x)).withColumn("cy", reached("y", low_y))
+    near = searched.join(listed, ["level", "cx", "cy"]).select("x", "y", closest(F.col("reach")).alias("near")).where(F.size("near") > 0)
+    near = near.groupBy("x", "y").agg(F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k + 1).alias("near"))
+
+    others = F.slice(F.filter("near", lambda s: s.sale_property_id != F.col("property_id")), 1, k)
+    ranked = subjects.select("property_id", "x", "y").join(near, ["x", "y"]).select("property_id", F.posexplode(others).alias("sale_rank", "sale"))
+    return ranked.select("property_id", (F.col("sale_rank") + 1).alias("sale_rank"), "sale.sale_property_id", "sale.distance_ft", "sale.sale_price", "sale.sale_date")

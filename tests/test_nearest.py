@@ -31,3 +31,10 @@ def test_nearest_sales_match_every_pair_compared(spark, sold):
     want = _brute(points, sales)
     assert len(found) == len(got) and got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and got[k][1] == pytest.approx(want[k][1]) for k in want)
+
+
+def test_compared_pairs_are_not_sorted_or_shuffled(spark):
+    points = spark.createDataFrame([(f"{i:04d}", float(i % 20), float(i // 20)) for i in range(400)], POINTS)
+    sales = points.selectExpr("*", "1000.0D as sale_price", "'2024-01-01' as sale_date")
+    plan = nearest_sales(points, sales)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "distance_ft" in line and ("Window" in line or "Sort " in line)]
