@@ -50,6 +50,8 @@ _GEOM_TYPE = {"Point": 1, "Polygon": 3, "MultiPolygon": 3}
 
 
 def _varint(n: int) -> bytes:
+    if n < len(_SHORT):
+        return _SHORT[n]
     out = bytearray()
     while True:
         b = n & 0x7F
@@ -61,6 +63,10 @@ def _varint(n: int) -> bytes:
             return bytes(out)
 
 
+_SHORT: list[bytes] = []  # the encoded numbers that most geometry consists of
+_SHORT = [_varint(n) for n in range(1 << 14)]
+
+
 def _zigzag(n: int) -> int:
     return (n << 1) ^ (n >> 63)
 
@@ -85,9 +91,9 @@ def _value(v) -> bytes:
 # --------------------------------------------------------------- geometry
 
 
-def _clip_ring(xs: np.ndarray, ys: np.ndarray, lo: float, hi: float) -> list[tuple[float, float]]:
+def _clip_ring(xs: list[float], ys: list[float], lo: float, hi: float) -> list[tuple[float, float]]:
     """Sutherland-Hodgman clip of a closed ring (without its closing point) to a square."""
-    pts = list(zip(xs.tolist(), ys.tolist()))
+    pts = list(zip(xs, ys))
     for axis, bound, keep_below in ((0, lo, False), (0, hi, True), (1, lo, False), (1, hi, True)):
         if not pts:
             break
@@ -127,28 +133,40 @@ def _area2(ring) -> float:
     return s
 
 
-def encode_geometry(gtype: str, lon, lat, ring_sizes, ring_is_outer, z: int, x: int, y: int) -> list[int]:
-    """MVT command integers of one feature clipped to tile (z, x, y); [] when nothing remains."""
+def _in_tile(lon, lat, z, x, y) -> tuple[np.ndarray, np.ndarray]:
+    """Positions on the grid of their tile; z, x and y are numbers, or one for each position."""
     n = 2.0**z
-    lon = np.asarray(lon, dtype=float)
-    lat = np.radians(np.asarray(lat, dtype=float))
+    lat = np.radians(lat)
     tx = ((lon + 180.0) / 360.0 * n - x) * EXTENT
     ty = ((1.0 - np.log(np.tan(lat) + 1.0 / np.cos(lat)) / math.pi) / 2.0 * n - y) * EXTENT
+    return tx, ty
+
+
+def encode_geometry(gtype: str, lon, lat, ring_sizes, ring_is_outer, z: int, x: int, y: int) -> list[int]:
+    """MVT command integers of one feature clipped to tile (z, x, y); [] when nothing remains."""
+    tx, ty = _in_tile(np.asarray(lon, dtype=float), np.asarray(lat, dtype=float), z, x, y)
+    return _commands(gtype, tx.tolist(), ty.tolist(), ring_sizes, ring_is_outer)
+
+
+def _commands(gtype: str, tx: list[float], ty: list[float], ring_sizes, ring_is_outer) -> list[int]:
     cmds: list[int] = []
     cx = cy = 0
+    lo, hi = -BUFFER, EXTENT + BUFFER
     if gtype == "Point":
         px, py = int(round(tx[0])), int(round(ty[0]))
-        if -BUFFER <= px <= EXTENT + BUFFER and -BUFFER <= py <= EXTENT + BUFFER:
+        if lo <= px <= hi and lo <= py <= hi:
             return [(1 & 7) | (1 << 3), _zigzag(px), _zigzag(py)]
         return []
     start = 0
     for size, outer in zip(ring_sizes, ring_is_outer):
         rx, ry = tx[start:start + size - 1], ty[start:start + size - 1]
         start += size
-        ring = _snap(_clip_ring(rx, ry, -BUFFER, EXTENT + BUFFER))
-        if len(ring) < 3 or _area2(ring) == 0:
+        whole = lo <= min(rx) and max(rx) <= hi and lo <= min(ry) and max(ry) <= hi
+        ring = _snap(zip(rx, ry) if whole else _clip_ring(rx, ry, lo, hi))
+        area = _area2(ring) if len(ring) >= 3 else 0
+        if area == 0:
             continue
-        if (_area2(ring) > 0) != bool(outer):
+        if (area > 0) != bool(outer):
             ring.reverse()
         cmds.append((1 & 7) | (1 << 3))
         dx, dy = ring[0][0] - cx, ring[0][1] - cy
@@ -164,13 +182,21 @@ def encode_geometry(gtype: str, lon, lat, ring_sizes, ring_is_outer, z: int, x:
 
 def _encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        geoms, sizes = [], []
-        for r in b.itertuples(index=False):
-            cmds = encode_geometry(r.geometry_type, r.lon, r.lat, r.ring_sizes, r.ring_is_outer, r.z, r.x, r.y)
-            blob = b"".join(_varint(c) for c in cmds)
+        if b.empty:
+            continue
+        # All positions of a batch are projected at once; a feature is too small for that to pay.
+        counts = b["lon"].map(len).to_numpy()
+        place = [np.repeat(b[c].to_numpy(), counts) for c in ("z", "x", "y")]
+        tx, ty = (v.tolist() for v in _in_tile(np.concatenate(b["lon"].to_list()), np.concatenate(b["lat"].to_list()), *place))
+        geoms, sizes, start = [], [], 0
+        tags = zip(*[b[k].tolist() for k in TAG_KEYS])
+        for gtype, count, rings, outer, values in zip(b["geometry_type"], counts.tolist(), b["ring_sizes"], b["ring_is_outer"], tags):
+            end = start + count
+            cmds = _commands(gtype, tx[start:end], ty[start:end], rings.tolist(), outer.tolist())
+            start = end
+            blob = b"".join(map(_varint, cmds))
             geoms.append(blob)
-            tags = sum(len(str(v)) + 4 for v in (r.property_id, r.predicted_value, r.market_value, r.address) if v is not None)
-            sizes.append(len(blob) + tags + 8 if blob else 0)
+            sizes.append(len(blob) + sum(len(str(v)) + 4 for v in values if v is not None) + 8 if blob else 0)
         out = b[["z", "x", "y", "feature_id", "geometry_type", *TAG_KEYS]].copy()
         out["geom"] = geoms
         out["size"] = np.asarray(sizes, dtype="int64")

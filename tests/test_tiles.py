@@ -110,3 +110,13 @@ def test_tiles_are_written_as_files_to_a_uri(spark, tmp_path):
     report = {r.z: r for r in T.size_report(tiles).collect()}
     assert set(report) == {17, 18} and report[18].features_dropped == report[18].tiles_over_cap == 0
     assert report[18].largest_bytes == max(t.full_bytes for t in tiles.collect() if t.z == 18)
+
+
+def test_rings_inside_a_tile_are_not_clipped(monkeypatch):
+    """Clipping is the slow part, and most rings lie within their tile."""
+    def clip(*_):
+        raise AssertionError("clipped")
+
+    monkeypatch.setattr(T, "_clip_ring", clip)
+    lon, lat = [-75.165, -75.164, -75.164, -75.165], [39.95, 39.95, 39.951, 39.95]
+    assert T.encode_geometry("Polygon", lon, lat, [4], [True], 12, 1192, 1551)
