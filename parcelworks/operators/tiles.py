@@ -226,7 +226,7 @@ class _Tile:
     def __init__(self, key: tuple, max_bytes: int):
         self.key, self.max_bytes = key, max_bytes
         self.features: list[bytes] = []
-        self.values: dict = {}
+        self.values: dict[bytes, int] = {}
         self.values_through: list[int] = []
         self.seen = 0
         self.meter = zlib.compressobj()
@@ -234,13 +234,13 @@ class _Tile:
 
     def add(self, fid: int, gtype: str, geom: bytes, *tag_values) -> None:
         self.seen += 1
-        present = [(i, v) for i, v in enumerate(tag_values) if v is not None and not (isinstance(v, float) and math.isnan(v))]
-        self.measured += len(self.meter.compress(geom + b"".join(_value(v) for _, v in present)))
+        present = [(i, _value(v)) for i, v in enumerate(tag_values) if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        self.measured += len(self.meter.compress(geom + b"".join(v for _, v in present)))
         if self.measured > 2 * self.max_bytes:
             return
         tags = []
         for i, v in present:
-            tags += [i, self.values.setdefault((type(v).__name__, v), len(self.values))]
+            tags += [i, self.values.setdefault(v, len(self.values))]
         body = _field(1, 0, _varint(int(fid))) + _packed(2, tags)
         body += _field(3, 0, _varint(_GEOM_TYPE[gtype])) + _field(4, 2, geom)
         self.features.append(_field(2, 2, body))
@@ -251,7 +251,7 @@ class _Tile:
         used = list(self.values)[: self.values_through[count - 1] if count else 0]
         layer = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode()) + b"".join(self.features[:count])
         layer += b"".join(_field(3, 2, k.encode("utf-8")) for k in TAG_KEYS)
-        layer += b"".join(_field(4, 2, _value(v)) for _, v in used) + _field(5, 0, _varint(EXTENT))
+        layer += b"".join(_field(4, 2, v) for v in used) + _field(5, 0, _varint(EXTENT))
         return gzip.compress(_field(3, 2, layer), mtime=0)
 
     def finished(self) -> tuple:

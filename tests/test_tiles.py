@@ -120,3 +120,13 @@ def test_rings_inside_a_tile_are_not_clipped(monkeypatch):
     monkeypatch.setattr(T, "_clip_ring", clip)
     lon, lat = [-75.165, -75.164, -75.164, -75.165], [39.95, 39.95, 39.951, 39.95]
     assert T.encode_geometry("Polygon", lon, lat, [4], [True], 12, 1192, 1551)
+
+
+def test_each_value_of_a_feature_is_encoded_once(monkeypatch):
+    calls, encode = [], T._value
+    monkeypatch.setattr(T, "_value", lambda v: calls.append(v) or encode(v))
+    tile = T._Tile((12, 0, 0), 10**6)
+    for i in range(20):
+        tile.add(i, "Point", b"\t\x02\x02", str(i), float(i), "5", None)
+    assert tile.finished()[3] == 20
+    assert len(calls) == 60
