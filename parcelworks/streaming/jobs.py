@@ -55,6 +55,11 @@ def _typed_assessments(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_assessments(rows: DataFrame) -> DataFrame:
+    """Typed rows, each once. They are dealt out first, so that no task sorts a whole drop file to find its few repeats."""
+    return _typed_assessments(rows).repartition("row_a", "row_b").dropDuplicates(["row_a", "row_b"])
+
+
 def _accept_assessments(spark: SparkSession, landing: str, table_path: str, checkpoint: str, files_per_batch: int, after=None) -> DataFrame:
     """Append the rows of each micro-batch that the table does not hold yet; returns the table.
 
@@ -70,7 +75,7 @@ def _accept_assessments(spark: SparkSession, landing: str, table_path: str, chec
         return spark.read.schema(STORED_ASSESSMENT).parquet(table_path)
 
     def accept(batch: DataFrame, batch_id: int) -> None:
-        typed = _typed_assessments(batch).dropDuplicates(["row_a", "row_b"])
+        typed = distinct_assessments(batch)
         months = [r.landed_month for r in typed.select("landed_month").distinct().collect()]
         seen = stored().where(F.col("landed_month").isin(months)).select("row_a", "row_b")
         fresh = typed.join(seen, ["row_a", "row_b"], "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -8,7 +8,7 @@ from parcelworks.operators import assessments as A
 from parcelworks.operators import model as M
 from parcelworks.operators import properties as P
 from parcelworks.operators.census import census_by_zip
-from parcelworks.sources.tables import ASSESSMENT_ROWS, LOOKUP_REQUESTS, PROPERTY_RECORDS, ZIP_CENSUS
+from parcelworks.sources.tables import ASSESSMENT_ROWS, LOOKUP_REQUESTS, PROPERTY_RECORDS, ZIP_CENSUS, read_table
 from parcelworks.streaming import jobs as S
 
 
@@ -99,3 +99,11 @@ def test_predictions_follow_the_records_in_any_order(spark, tmp_path):
             found = S.current_predictions(spark, landing, census, model, table, checkpoint, "2026-01-01 00:00:00", files_per_batch=1)
         assert sorted((r.property_id, r.predicted_value) for r in found.collect()) == expected
         assert {r.property_id: r.objectid for r in found.collect()} == {"b": "11", "c": "7", "d": "10"}
+
+
+def test_repeats_are_looked_for_after_the_rows_are_dealt_out(spark, sf001):
+    """No task sorts or gathers the rows of a whole drop file."""
+    rows = S.distinct_assessments(read_table(spark, sf001, "assessment_rows"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    below = plan[plan.index("Exchange"):]
+    assert "Aggregate" in plan and "Aggregate" not in below and "Sort " not in below
