@@ -3,15 +3,17 @@
 Spatial joins are equi-joins on quadtree cells. A polygon is covered by cells
 as large as its interior allows: a point in a cell that no edge touches is
 settled at once, and only points in cells with edges go on to the exact
-even-odd ray test, which joins each pair to the polygon edges in the point's
-horizontal band. No pair of rows is compared unless they are close, no
-polygon's vertex list is walked per point, and a stray vertex far away costs
-at most ``MAX_CELLS`` cells.
+even-odd ray test. Small polygons of few edges carry these along, so the test
+is part of the join and no pair is passed on that fails it; the other pairs
+join the polygon edges in the point's horizontal band. No pair of rows is
+compared unless they are close, no long vertex list is walked per point, and a
+stray vertex far away costs at most ``MAX_CELLS`` cells.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ POLYGON_TYPES = ("Polygon", "MultiPolygon")
 PARCEL_CELL_DEG = 0.002
 BOUNDARY_CELL_DEG = 0.01
 MAX_CELLS = 512  # cells that cover one polygon
+MAX_OWN_POINTS = 64  # of a small polygon that carries its edges along
 SMALLEST_LEVEL = 26  # of the cells listed for small polygons, about 0.6 m wide
 MARGIN = 1e-9  # degrees; an edge this close to a cell counts as touching it
 
@@ -150,13 +153,23 @@ def quadtree_cover(parts: list, finest: int) -> list[tuple[int, int, int, bool]]
     return cells
 
 
+def _is_small(finest: int) -> Column:
+    size = 360 / 2**finest
+    return (F.col("max_lon") - F.col("min_lon") <= size) & (F.col("max_lat") - F.col("min_lat") <= size)
+
+
+def _few_points() -> Column:
+    return F.size(F.flatten(F.flatten("coords"))) <= MAX_OWN_POINTS
+
+
 def polygon_cells(polygons: DataFrame, key: str, finest: int) -> DataFrame:
     """The quadtree cells of every polygon.
 
     A polygon smaller than the ``finest`` cells simply lists the cells of about
-    its own size under its bounding box, at most four of them, with that box.
+    its own size under its bounding box, at most four of them, with that box and,
+    if it has at most ``MAX_OWN_POINTS``, its edges.
     """
-    size = 360 / 2**finest
+    shared_folder(polygons.sparkSession)
     box = ["min_lon", "min_lat", "max_lon", "max_lat"]
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"), F.lit(360 / 2**SMALLEST_LEVEL))
     own_level = F.greatest(F.floor(F.log2(360 / extent)), F.lit(finest)).cast("int")
@@ -174,14 +187,32 @@ def polygon_cells(polygons: DataFrame, key: str, finest: int) -> DataFrame:
             types = (batch.schema.field(key).type, pa.int32(), pa.int64(), pa.int64(), pa.bool_())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [key, "level", "cx", "cy", "inside"])
 
-    is_small = (F.col("max_lon") - F.col("min_lon") <= size) & (F.col("max_lat") - F.col("min_lat") <= size)
-    small = polygons.where(is_small).select(key, *box, own_level.alias("level")).withColumn("cx", F.explode(span("min_lon", "max_lon")))
+    is_small = _is_small(finest)
+    own_edges = F.when(_few_points(), part_edges(F.col("coords"))).alias("edges")
+    small = polygons.where(is_small).select(key, *box, own_edges, own_level.alias("level")).withColumn("cx", F.explode(span("min_lon", "max_lon")))
     small = small.withColumn("cy", F.explode(span("min_lat", "max_lat"))).withColumn("inside", F.lit(False))
     schema = f"{key} {polygons.schema[key].dataType.simpleString()}, level int, cx long, cy long, inside boolean"
-    large = polygons.where(~is_small).select(key, "coords").mapInArrow(cover, schema)
+    large = polygons.where(~is_small).select(key, "coords").mapInArrow(cover, schema).checkpoint()
     return small.unionByName(large, allowMissingColumns=True)
 
 
+def part_edges(coords: Column) -> Column:
+    """The non-horizontal edges of each part of a polygon, all rings together."""
+
+    def ring_edges(ring: Column) -> Column:
+        ends = F.size(ring) - 1
+        return F.zip_with(F.slice(ring, 1, ends), F.slice(ring, 2, ends), lambda a, b: F.struct(
+            F.get(a, 0).alias("ax"), F.get(a, 1).alias("ay"), F.get(b, 0).alias("bx"), F.get(b, 1).alias("by")))
+
+    return F.transform(coords, lambda rings: F.filter(F.flatten(F.transform(rings, ring_edges)), lambda e: e.ay != e.by))
+
+
+def _right_of_point(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
+    """Whether a ray from the point (lon, lat) to the east crosses an edge."""
+    lon, lat = F.col("lon"), F.col("lat")
+    return ((ay > lat) != (by > lat)) & (lon < (bx - ax) * (lat - ay) / (by - ay) + ax)
+
+
 def polygon_edges(polygons: DataFrame, key: str, band: float) -> DataFrame:
     """Non-horizontal edges of every ring, listed under each horizontal band they span."""
     parts = polygons.select(key, F.posexplode("coords").alias("part", "rings"))
@@ -201,37 +232,52 @@ def polygon_edges(polygons: DataFrame, key: str, band: float) -> DataFrame:
     return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
+def _points_inside(points: DataFrame, polygons: DataFrame, point_key: str, key: str, cell: float, band: float) -> DataFrame:
+    """(point_key, key) pairs with the point inside the polygon; a pair may come more than once."""
+    finest = round(math.log2(360 / cell))
+    cells = polygon_cells(polygons, key, finest)
+    levels = sorted(r.level for r in cells.select("level").distinct().collect())  # a few whole numbers
+    places = F.array(*[F.struct(F.lit(n).alias("level"), *[F.floor((F.col(c) + 180) / (360 / 2**n)).alias(to) for c, to in (("lon", "cx"), ("lat", "cy"))]) for n in levels or [0]])
+    pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(point_key, "lon", "lat", F.inline(places))
+    # The bounding box and the edges are tested within the join, so that only hits are passed on.
+    boxed = F.coalesce(F.col("lon").between(F.col("min_lon"), F.col("max_lon")) & F.col("lat").between(F.col("min_lat"), F.col("max_lat")), F.lit(True))
+    odd = F.exists("edges", lambda part: F.size(F.filter(part, lambda e: _right_of_point(e.ax, e.ay, e.bx, e.by))) % 2 == 1)
+    tested = pts.join(cells.where(F.col("edges").isNotNull()), ["level", "cx", "cy"]).where(boxed & odd)
+
+    met = pts.join(cells.where(F.col("edges").isNull()).drop("edges"), ["level", "cx", "cy"]).where(boxed)
+    near = met.where(~F.col("inside")).select(point_key, key, "lon", "lat", F.floor(F.col("lat") / band).alias("band"))
+    edges = polygon_edges(polygons.where(~(_is_small(finest) & _few_points())), key, band)
+    crossings = (
+        near.join(edges, [key, "band"])
+        .where(_right_of_point(*[F.col(c) for c in ("ax", "ay", "bx", "by")]))
+        .groupBy(point_key, key, "part")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    hits = [tested, met.where(F.col("inside")), crossings.where(F.col("n") % 2 == 1)]
+    return reduce(DataFrame.union, [h.select(point_key, key) for h in hits])
+
+
 def locate_points(points: DataFrame, polygons: DataFrame, point_key: str, key: str, cell: float, band: float) -> DataFrame:
     """Distinct (point_key, key) pairs with the point inside the polygon.
 
     ``points`` has ``point_key``, lon, lat; ``polygons`` has ``key``, coords
     and a bounding box; ``cell`` is about the width of the finest quadtree
-    cells of polygons larger than that. Two equi-joins replace any pairwise scan: points meet polygons on
+    cells of polygons larger than that. Equi-joins replace any pairwise scan: points meet polygons on
     quadtree cells, then pairs not settled there meet only the edges in the
     point's horizontal band. A ray from the point crosses an odd number of a
     part's edges (outer ring and holes) exactly when it is inside that part;
     the half-open test assigns a point on a shared edge to one side.
     """
-    shared_folder(points.sparkSession)
-    cells = polygon_cells(polygons, key, round(math.log2(360 / cell))).checkpoint()
-    levels = sorted(r.level for r in cells.select("level").distinct().collect())  # a few whole numbers
-    places = F.array(*[F.struct(F.lit(n).alias("level"), *[F.floor((F.col(c) + 180) / (360 / 2**n)).alias(to) for c, to in (("lon", "cx"), ("lat", "cy"))]) for n in levels or [0]])
-    pts = points.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(point_key, "lon", "lat", F.inline(places))
-    # The bounding box is tested within the join, so that only pairs which are likely hits are passed on.
-    boxed = F.col("lon").between(F.col("min_lon"), F.col("max_lon")) & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
-    met = pts.join(cells, ["level", "cx", "cy"]).where(F.coalesce(boxed, F.lit(True)))
-    near = met.where(~F.col("inside")).select(point_key, key, "lon", "lat", F.floor(F.col("lat") / band).alias("band"))
-    edges = polygon_edges(polygons, key, band)
-    straddles = (F.col("ay") > F.col("lat")) != (F.col("by") > F.col("lat"))
-    cross_x = (F.col("bx") - F.col("ax")) * (F.col("lat") - F.col("ay")) / (F.col("by") - F.col("ay")) + F.col("ax")
-    crossings = (
-        near.join(edges, [key, "band"])
-        .where(straddles & (F.col("lon") < cross_x))
-        .groupBy(point_key, key, "part")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    settled = met.where(F.col("inside")).select(point_key, key)
-    return settled.union(crossings.where(F.col("n") % 2 == 1).select(point_key, key)).distinct()
+    return _points_inside(points, polygons, point_key, key, cell, band).distinct()
+
+
+def first_polygon(points: DataFrame, polygons: DataFrame, point_key: str, key: str, cell: float, band: float) -> DataFrame:
+    """The smallest ``key`` of the polygons around each point, located as in ``locate_points``.
+
+    Where polygons overlap, the smallest is taken before pairs are shuffled, so
+    that many shapes on one spot cost no more space than one.
+    """
+    return _points_inside(points, polygons, point_key, key, cell, band).groupBy(point_key).agg(F.min(key).alias(key))
 
 
 def self_crossings(polygons: DataFrame, key: str) -> DataFrame:

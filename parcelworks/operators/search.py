@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelworks.functions.text import integer_prefix, null_to_empty
-from parcelworks.operators.geo import PARCEL_CELL_DEG, locate_points
+from parcelworks.operators.geo import PARCEL_CELL_DEG, first_polygon
 from parcelworks.operators.review import owner_value_summary
 
 # Directional tokens removed from a parsed street name.
@@ -75,11 +75,10 @@ def owner_answers(suggestions: DataFrame, shown: DataFrame, polygons: DataFrame)
     (numbers) of the properties on the map, ``polygons`` their parcels. A point
     in several parcels takes the smallest feature_id; one in none has no property.
     """
-    places = suggestions.withColumn("place", F.concat_ws(" ", "lng", "lat"))
+    places = suggestions.withColumn("place", F.struct("lng", "lat"))
     points = places.select("place", F.col("lng").alias("lon"), "lat").distinct()
     shapes = polygons.join(shown.select("feature_id"), "feature_id", "left_semi")
-    inside = locate_points(points, shapes, "place", "feature_id", PARCEL_CELL_DEG, PARCEL_CELL_DEG / 4)
-    found = inside.groupBy("place").agg(F.min("feature_id").alias("feature_id")).join(shown, "feature_id")
+    found = first_polygon(points, shapes, "place", "feature_id", PARCEL_CELL_DEG, PARCEL_CELL_DEG / 4).join(shown, "feature_id")
     gaps = owner_value_summary(shown.select("property_id", "predicted_value", "market_value").distinct()).select("property_id", "position", "gap", "gap_pct")
     return places.join(found.join(gaps, "property_id", "left"), "place", "left").select(
         "query_id", "rank", "location", "property_id", "predicted_value", "market_value", "position", "gap", "gap_pct"

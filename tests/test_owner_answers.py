@@ -39,3 +39,17 @@ def test_suggestions_in_a_dense_block(spark):
                                        "query_id bigint, rank int, address string, lng double, lat double, score double")
     answers = S.owner_answers(S.located_suggestions(candidates), shown, polygons).collect()
     assert {r.query_id: r.property_id for r in answers} == {i: str(i) for i in corners}
+
+
+def test_suggestions_on_many_shapes_in_one_spot(spark):
+    """Small parcels carry their edges, so that only hits leave the join, and of these one for each place."""
+    side = 0.0001
+    triangle = [[[[0.0, 0.0], [side, 0.0], [0.0, side], [0.0, 0.0]]]]
+    polygons = spark.createDataFrame([(i, triangle, 0.0, 0.0, side, side) for i in range(5, 105)],
+                                     "feature_id bigint, coords array<array<array<array<double>>>>, min_lon double, min_lat double, max_lon double, max_lat double")
+    assert polygon_cells(polygons, "feature_id", 17).where("edges is null").count() == 0
+    shown = spark.createDataFrame([(str(i), i, 3.0, 2.0) for i in range(7, 105)], "property_id string, feature_id bigint, predicted_value double, market_value double")
+    candidates = spark.createDataFrame([(1, 0, "1 ELM ST", side / 4, side / 4, 99.0), (2, 0, "2 ELM ST", side * 0.9, side * 0.9, 99.0)],
+                                       "query_id bigint, rank int, address string, lng double, lat double, score double")
+    answers = S.owner_answers(S.located_suggestions(candidates), shown, polygons).collect()
+    assert {r.query_id: r.property_id for r in answers} == {1: "7", 2: None}
