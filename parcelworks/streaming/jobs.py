@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from parcelworks.functions.text import number, parse_date, standard_id, utc_date
 from parcelworks.operators.assessments import BIN_WIDTH, RAW_COLUMNS, bin_lower
 from parcelworks.operators.census import census_by_zip
-from parcelworks.operators.model import model_inputs, score
+from parcelworks.operators.model import CATEGORY_FEATURES, model_inputs, score
 from parcelworks.operators.properties import current_records, property_id, residential, version_order
 from parcelworks.sources.store import TableStore
 from parcelworks.sources.tables import stream_table
@@ -150,6 +150,10 @@ def property_upserts(spark: SparkSession, landing: str, table_path: str, checkpo
     return read_or_empty(table, "core_properties", "property_id string, objectid string, landed_at timestamp, market_value string, location string")
 
 
+# What choosing, scoring and ordering of records read; the rest of a wide record is not shuffled.
+SCORING_COLUMNS = ["parcel_number", "objectid", "landed_at", "category_code", "total_livable_area", *CATEGORY_FEATURES]
+
+
 def current_predictions(spark: SparkSession, landing: str, census: DataFrame, model: DataFrame, table_path: str, checkpoint: str,
                         as_of: str | None = None, files_per_batch: int = 4) -> DataFrame:
     """Keep predicted values current as property records land; the stored ``model`` is applied, never refitted.
@@ -164,7 +168,7 @@ def current_predictions(spark: SparkSession, landing: str, census: DataFrame, mo
 
     def rescore(batch: DataFrame, _batch_id: int) -> None:
         known = read_or_empty(table, "scored_versions", schema).select("property_id", version_order().alias("known"))
-        arrived = current_records(batch).join(known, "property_id", "left")
+        arrived = current_records(batch.select(*SCORING_COLUMNS)).join(known, "property_id", "left")
         changed = table.replace("changed_records", arrived.where(F.col("known").isNull() | (version_order() > F.col("known"))).drop("known"))
         scored = score(model, model_inputs(residential(changed), by_zip), as_of)
         rows = changed.select("property_id", "objectid", "landed_at").join(scored, "property_id", "left")

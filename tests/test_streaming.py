@@ -8,6 +8,7 @@ from parcelworks.operators import assessments as A
 from parcelworks.operators import model as M
 from parcelworks.operators import properties as P
 from parcelworks.operators.census import census_by_zip
+from parcelworks.sources.store import TableStore
 from parcelworks.sources.tables import ASSESSMENT_ROWS, LOOKUP_REQUESTS, PROPERTY_RECORDS, ZIP_CENSUS, read_table
 from parcelworks.streaming import jobs as S
 
@@ -99,6 +100,8 @@ def test_predictions_follow_the_records_in_any_order(spark, tmp_path):
             found = S.current_predictions(spark, landing, census, model, table, checkpoint, "2026-01-01 00:00:00", files_per_batch=1)
         assert sorted((r.property_id, r.predicted_value) for r in found.collect()) == expected
         assert {r.property_id: r.objectid for r in found.collect()} == {"b": "11", "c": "7", "d": "10"}
+    changed = TableStore(spark, table).read("changed_records").columns
+    assert set(changed) == {"property_id", *S.SCORING_COLUMNS}  # owners, shapes and the like are not shuffled
 
 
 def test_repeats_are_looked_for_after_the_rows_are_dealt_out(spark, sf001):
