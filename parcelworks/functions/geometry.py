@@ -8,6 +8,8 @@ straight lines in longitude-latitude, which suits parcel-sized shapes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,19 +113,30 @@ def from_wkt(text) -> Column:
         r"\)",
         "]",
     )
-    point = F.get(F.from_json(as_json, "array<array<double>>"), 0)
-    polygon = F.from_json(as_json, "array<array<array<double>>>")
-    multi = F.from_json(as_json, COORDS_TYPE)
+    read = F.struct(gtype.alias("gtype"), as_json.alias("json"))
+    return _bound(read, lambda r: _bound(_wkt_parts(r.gtype, r.json), lambda parts: _wkt_geometry(r.gtype, parts)))
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where a costly ``value`` is worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _wkt_parts(gtype: Column, as_json: Column) -> Column:
+    return (
+        F.when(gtype == "POLYGON", F.array(F.from_json(as_json, "array<array<array<double>>>")))
+        .when(gtype == "MULTIPOLYGON", F.from_json(as_json, COORDS_TYPE))
+        .when(gtype == "POINT", F.array(F.array(F.array(F.get(F.from_json(as_json, "array<array<double>>"), 0)))))
+    )
+
+
+def _wkt_geometry(gtype: Column, parts: Column) -> Column:
+    point = F.get(F.get(F.get(parts, 0), 0), 0)
     name = (
         F.when(gtype == "POINT", F.lit("Point"))
         .when(gtype == "POLYGON", F.lit("Polygon"))
         .when(gtype == "MULTIPOLYGON", F.lit("MultiPolygon"))
     )
-    parts = (
-        F.when(gtype == "POLYGON", F.array(polygon))
-        .when(gtype == "MULTIPOLYGON", multi)
-        .when(gtype == "POINT", F.array(F.array(F.array(point))))
-    )
     ok = F.when(gtype == "POINT", point.isNotNull() & _valid_position(point)).otherwise(_valid_parts(parts))
     return F.when(name.isNotNull() & ok, F.struct(name.alias("geometry_type"), parts.alias("coords")))
 

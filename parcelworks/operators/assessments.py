@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelworks.functions.text import NUMBER_PATTERN, number, parse_date, standard_id, utc_date
 
@@ -43,9 +44,15 @@ def distinct_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).distinct()
 
 
-def core_assessments(raw: DataFrame) -> DataFrame:
-    """The typed core assessment table: standard id, numeric value, real dates."""
-    return distinct_rows(raw).select(
+def _is_typed(rows: DataFrame) -> bool:
+    return rows.schema["market_value"].dataType == T.DoubleType()
+
+
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Assessment rows with a standard id, numeric value and real dates; those of the core table have them."""
+    if _is_typed(rows):
+        return rows
+    return rows.select(
         standard_id("property_id").alias("property_id"),
         number("market_value").alias("market_value"),
         parse_date("market_value_date").alias("market_value_date"),
@@ -54,14 +61,19 @@ def core_assessments(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_values(raw: DataFrame) -> DataFrame:
-    """Distinct rows with a positive numeric value, and the assessment-date tax year."""
+def core_assessments(rows: DataFrame) -> DataFrame:
+    """The typed core assessment table of raw rows, repeats counted once; rows read from it are taken as they are."""
+    return rows if _is_typed(rows) else typed_rows(distinct_rows(rows))
+
+
+def valid_values(rows: DataFrame) -> DataFrame:
+    """Distinct rows, raw or of the core table, with a positive numeric value, and the assessment-date tax year."""
     return (
-        distinct_rows(raw)
+        core_assessments(rows)
         .select(
-            number("market_value").alias("v"),
-            tax_year("assessment_date").alias("tax_year"),
-            standard_id("property_id").alias("property_id"),
+            F.col("market_value").alias("v"),
+            F.year("assessment_date").cast("bigint").alias("tax_year"),
+            "property_id",
         )
         .where(F.col("v") > 0)
     )
@@ -111,17 +123,17 @@ def latest_assessments(raw: DataFrame) -> DataFrame:
     )
 
 
-def history_rows(raw: DataFrame) -> DataFrame:
+def history_rows(rows: DataFrame) -> DataFrame:
     """Distinct rows that enter a property history: id, year and positive value.
 
     The year is that of market_value_date, else of assessment_date.
     """
     return (
-        distinct_rows(raw)
+        core_assessments(rows)
         .select(
-            standard_id("property_id").alias("property_id"),
-            tax_year("market_value_date", "assessment_date").alias("year"),
-            number("market_value").alias("market_value"),
+            "property_id",
+            F.year(F.coalesce("market_value_date", "assessment_date")).cast("bigint").alias("year"),
+            "market_value",
         )
         .where(F.col("property_id").isNotNull() & F.col("year").isNotNull() & (F.col("market_value") > 0))
     )
@@ -147,7 +159,7 @@ def property_histories(raw: DataFrame) -> DataFrame:
     return grouped.select("property_id", history.alias("history"))
 
 
-def tax_year_assessments(raw: DataFrame) -> DataFrame:
+def tax_year_assessments(rows: DataFrame) -> DataFrame:
     """One assessed value per property and tax year.
 
     The value of the row with the latest market_value_date (missing dates
@@ -155,11 +167,12 @@ def tax_year_assessments(raw: DataFrame) -> DataFrame:
     value are left out.
     """
     return (
-        raw.select(
-            standard_id("property_id").alias("property_id"),
-            tax_year("assessment_date").alias("tax_year"),
-            number("market_value").alias("v"),
-            parse_date("market_value_date").alias("d"),
+        typed_rows(rows)
+        .select(
+            "property_id",
+            F.year("assessment_date").cast("bigint").alias("tax_year"),
+            F.col("market_value").alias("v"),
+            F.col("market_value_date").alias("d"),
         )
         .where(F.col("property_id").isNotNull() & F.col("tax_year").isNotNull() & (F.col("v") > 0))
         .groupBy("tax_year", "property_id")

@@ -78,13 +78,10 @@ def _field(num: int, wire: int, payload: bytes) -> bytes:
     return key + payload
 
 
-def _packed(num: int, values) -> bytes:
-    return _field(num, 2, b"".join(_varint(v) for v in values))
-
-
 def _value(v) -> bytes:
     if isinstance(v, str):
-        return _field(1, 2, v.encode("utf-8"))
+        text = v.encode("utf-8")
+        return b"\x0a" + _varint(len(text)) + text
     return _field(3, 1, struct.pack("<d", float(v)))
 
 
@@ -180,23 +177,97 @@ def _commands(gtype: str, tx: list[float], ty: list[float], ring_sizes, ring_is_
     return cmds
 
 
+def _varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The encoded numbers one after another, and the bytes that each takes."""
+    length = 1 + sum((values >= 1 << 7 * k).astype(np.int64) for k in range(1, 5))
+    start, out = np.cumsum(length) - length, np.empty(int(length.sum()), dtype=np.uint8)
+    for k in range(int(length.max(initial=0))):
+        has = length > k
+        out[start[has] + k] = (values[has] >> 7 * k & 0x7F) | (length[has] > k + 1).astype(np.int64) << 7
+    return out.tobytes(), length
+
+
+def _encode_whole(px: np.ndarray, py: np.ndarray, ring: np.ndarray, outer: np.ndarray, owner: np.ndarray, owners: int) -> list[bytes]:
+    """Encoded geometry of ``owners`` features whose rings need no clipping, all at once; the same as `_commands` gives.
+
+    Grid positions come without the closing ones, each with the number of its
+    ``ring``; ``outer`` and ``owner`` are those of each ring.
+    """
+    def bounds(ring: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        count = np.bincount(ring, minlength=len(outer))
+        return count, np.cumsum(count) - count
+
+    moved = np.ones(len(px), dtype=bool)
+    moved[1:] = (np.diff(px) != 0) | (np.diff(py) != 0) | (np.diff(ring) != 0)
+    px, py, ring = px[moved], py[moved], ring[moved]
+    count, first = bounds(ring)
+    last = first + count - 1
+    open_ring = np.ones(len(px), dtype=bool)
+    open_ring[last[(count > 1) & (px[first] == px[last]) & (py[first] == py[last])]] = False
+    px, py, ring = px[open_ring], py[open_ring], ring[open_ring]
+    count, first = bounds(ring)
+    after = np.arange(1, len(px) + 1)
+    after[first + count - 1] = first
+    area = np.add.reduceat(px * py[after] - px[after] * py, first)
+    kept = ((count >= 3) & (area != 0))[ring]
+    step = np.arange(len(px)) - first[ring]
+    turned = ((area > 0) != outer)[ring]
+    order = np.where(turned, first[ring] + count[ring] - 1 - step, np.arange(len(px)))[kept]
+    px, py, ring, step = px[order], py[order], ring[kept], step[kept]
+
+    count, _ = bounds(ring)
+    length = np.where(count > 0, 2 * count + 3, 0)  # move, first position, line, other positions, close
+    start = np.cumsum(length) - length
+    commands, used = np.empty(int(length.sum()), dtype=np.int64), count > 0
+    commands[start[used]] = 1 | 1 << 3
+    commands[start[used] + 3] = 2 | (count[used] - 1) << 3
+    commands[start[used] + length[used] - 1] = 7 | 1 << 3
+    at = start[ring] + np.where(step == 0, 1, 2 + 2 * step)
+    same = np.diff(owner[ring], prepend=-1) == 0
+    for i, p in enumerate((px, py)):
+        delta = p - np.where(same, np.roll(p, 1), 0)
+        commands[at + i] = delta << 1 ^ delta >> 63
+    data, sizes = _varints(commands)
+    ends = np.cumsum(np.bincount(np.repeat(owner, length), sizes, minlength=owners)).astype(np.int64).tolist()
+    return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def _encode_geometries(b: pd.DataFrame) -> list[bytes]:
+    """Encoded geometry of every pair; only features that cross their tile's edge, and points, are taken one by one."""
+    counts = b["lon"].map(len).to_numpy()
+    place = [np.repeat(b[c].to_numpy(), counts) for c in ("z", "x", "y")]
+    tx, ty = _in_tile(np.concatenate(b["lon"].to_list()), np.concatenate(b["lat"].to_list()), *place)
+    starts = np.cumsum(counts) - counts
+    inside = np.minimum.reduceat((np.minimum(tx, ty) >= -BUFFER) & (np.maximum(tx, ty) <= EXTENT + BUFFER), starts)
+    whole = inside & (b["geometry_type"] != "Point").to_numpy()
+    geoms = [b""] * len(b)
+    if whole.any():
+        sizes, outer = (np.concatenate(b[c].to_numpy()[whole]) for c in ("ring_sizes", "ring_is_outer"))
+        owner = np.repeat(np.arange(whole.sum()), b["ring_sizes"].map(len).to_numpy()[whole])
+        within = np.repeat(whole, counts)
+        closing = np.zeros(int(within.sum()), dtype=bool)
+        closing[np.cumsum(sizes) - 1] = True
+        px, py = (np.rint(t[within][~closing]).astype(np.int64) for t in (tx, ty))
+        ring = np.repeat(np.arange(len(sizes)), sizes - 1)
+        for i, geom in zip(np.flatnonzero(whole).tolist(), _encode_whole(px, py, ring, outer.astype(bool), owner, int(whole.sum()))):
+            geoms[i] = geom
+    types, rings, outer = (b[c].to_numpy() for c in ("geometry_type", "ring_sizes", "ring_is_outer"))
+    for i in np.flatnonzero(~whole).tolist():
+        span = slice(starts[i], starts[i] + counts[i])
+        cmds = _commands(types[i], tx[span].tolist(), ty[span].tolist(), rings[i].tolist(), outer[i].tolist())
+        geoms[i] = b"".join(map(_varint, cmds))
+    return geoms
+
+
 def _encode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         if b.empty:
             continue
-        # All positions of a batch are projected at once; a feature is too small for that to pay.
-        counts = b["lon"].map(len).to_numpy()
-        place = [np.repeat(b[c].to_numpy(), counts) for c in ("z", "x", "y")]
-        tx, ty = (v.tolist() for v in _in_tile(np.concatenate(b["lon"].to_list()), np.concatenate(b["lat"].to_list()), *place))
-        geoms, sizes, start = [], [], 0
-        tags = zip(*[b[k].tolist() for k in TAG_KEYS])
-        for gtype, count, rings, outer, values in zip(b["geometry_type"], counts.tolist(), b["ring_sizes"], b["ring_is_outer"], tags):
-            end = start + count
-            cmds = _commands(gtype, tx[start:end], ty[start:end], rings.tolist(), outer.tolist())
-            start = end
-            blob = b"".join(map(_varint, cmds))
-            geoms.append(blob)
-            sizes.append(len(blob) + sum(len(str(v)) + 4 for v in values if v is not None) + 8 if blob else 0)
+        geoms, sizes, before, tag_size = _encode_geometries(b), [], None, 0
+        for geom, values in zip(geoms, zip(*[b[k].tolist() for k in TAG_KEYS])):
+            if values != before:  # the pairs of a feature follow one another
+                before, tag_size = values, sum(len(str(v)) + 4 for v in values if v is not None)
+            sizes.append(len(geom) + tag_size + 8 if geom else 0)
         out = b[["z", "x", "y", "feature_id", "geometry_type", *TAG_KEYS]].copy()
         out["geom"] = geoms
         out["size"] = np.asarray(sizes, dtype="int64")
@@ -220,6 +291,11 @@ ENCODED_SCHEMA = T.StructType(
 )
 
 
+_LAYER_HEAD = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode())
+_LAYER_KEYS = b"".join(_field(3, 2, k.encode()) for k in TAG_KEYS)
+_LAYER_EXTENT = _field(5, 0, _varint(EXTENT))
+
+
 class _Tile:
     """One tile under assembly; features arrive largest first."""
 
@@ -229,45 +305,66 @@ class _Tile:
         self.values: dict[bytes, int] = {}
         self.values_through: list[int] = []
         self.seen = 0
-        self.meter = zlib.compressobj()
+        self.unmeasured: list[bytes] = []
+        self.unmeasured_bytes = 0
+        self.meter = None
         self.measured = 0
 
+    def _measure(self, content: bytes) -> None:
+        """Count compressed bytes, once there are so many plain ones that the tile may be above the cap."""
+        if self.meter is None:
+            self.unmeasured.append(content)
+            self.unmeasured_bytes += len(content)
+            if self.unmeasured_bytes <= self.max_bytes:
+                return
+            self.meter, content, self.unmeasured = zlib.compressobj(), b"".join(self.unmeasured), []
+        self.measured += len(self.meter.compress(content))
+
     def add(self, fid: int, gtype: str, geom: bytes, *tag_values) -> None:
         self.seen += 1
-        present = [(i, _value(v)) for i, v in enumerate(tag_values) if v is not None and not (isinstance(v, float) and math.isnan(v))]
-        self.measured += len(self.meter.compress(geom + b"".join(v for _, v in present)))
+        present = [(i, _value(v)) for i, v in enumerate(tag_values) if v is not None and v == v]
+        self._measure(geom + b"".join([v for _, v in present]))
         if self.measured > 2 * self.max_bytes:
             return
-        tags = []
-        for i, v in present:
-            tags += [i, self.values.setdefault(v, len(self.values))]
-        body = _field(1, 0, _varint(int(fid))) + _packed(2, tags)
-        body += _field(3, 0, _varint(_GEOM_TYPE[gtype])) + _field(4, 2, geom)
-        self.features.append(_field(2, 2, body))
-        self.values_through.append(len(self.values))
+        values = self.values
+        tags = b"".join([_SHORT[i] + _varint(values.setdefault(v, len(values))) for i, v in present])
+        body = b"".join((b"\x08", _varint(int(fid)), b"\x12", _varint(len(tags)), tags, b"\x18", _SHORT[_GEOM_TYPE[gtype]],
+                         b"\x22", _varint(len(geom)), geom))  # fields 1 to 4: id, tags, type, geometry
+        self.features.append(b"\x12" + _varint(len(body)) + body)
+        self.values_through.append(len(values))
 
     def compressed(self, count: int) -> bytes:
         """The gzip-compressed tile of the first ``count`` features."""
         used = list(self.values)[: self.values_through[count - 1] if count else 0]
-        layer = _field(15, 0, _varint(2)) + _field(1, 2, LAYER.encode()) + b"".join(self.features[:count])
-        layer += b"".join(_field(3, 2, k.encode("utf-8")) for k in TAG_KEYS)
-        layer += b"".join(_field(4, 2, v) for v in used) + _field(5, 0, _varint(EXTENT))
+        values = [part for v in used for part in (b"\x22", _varint(len(v)), v)]
+        layer = b"".join([_LAYER_HEAD, *self.features[:count], _LAYER_KEYS, *values, _LAYER_EXTENT])
         return gzip.compress(_field(3, 2, layer), mtime=0)
 
+    def _fitting(self, above: int, above_bytes: int) -> tuple[int, bytes]:
+        """The most features that meet the cap, fewer than ``above``, and their tile.
+
+        The size grows almost evenly with the features, so each try lies where
+        it should meet the cap, moved a little towards the bound that the last one left.
+        """
+        kept, tile, towards = 0, self.compressed(0), -1
+        while above - kept > 1:
+            width = above - kept
+            share = (self.max_bytes - len(tile)) / max(above_bytes - len(tile), 1)
+            tried = min(max(kept + int(width * share) + towards * (width // 64), kept + 1), above - 1)
+            data = self.compressed(tried)
+            if len(data) <= self.max_bytes:
+                kept, tile, towards = tried, data, 1
+            else:
+                above, above_bytes, towards = tried, len(data), -1
+        return kept, tile
+
     def finished(self) -> tuple:
         """(z, x, y, features, dropped, tile, bytes, full_bytes), dropping the fewest features that meet the cap."""
         kept = len(self.features)
         tile = self.compressed(kept)
         full = len(tile) if kept == self.seen else self.measured + len(self.meter.flush())
         if len(tile) > self.max_bytes:
-            kept, above = 0, kept
-            while above - kept > 1:
-                middle = (kept + above) // 2
-                if len(self.compressed(middle)) <= self.max_bytes:
-                    kept = middle
-                else:
-                    above = middle
-            tile = self.compressed(kept)
+            kept, tile = self._fitting(kept, len(tile))
         return (*self.key, kept, self.seen - kept, tile, len(tile), full)
 
 

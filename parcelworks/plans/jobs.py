@@ -76,9 +76,15 @@ def boundary_shapes(spark: SparkSession, tables_dir: str, store: TableStore | No
 # ---------------------------------------------------------------- assessments
 
 
-def tax_year_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def _assessments(spark: SparkSession, tables_dir: str, core: DataFrame | None) -> DataFrame:
+    """The rows of the core assessment table where the caller has it, else the landed ones."""
+    return read_table(spark, tables_dir, "assessment_rows") if core is None else core
+
+
+def tax_year_assessment_bins(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                             core: DataFrame | None = None) -> DataFrame:
     """Replace the table of assessment rows per tax year and $50K value bin (the flagship histogram)."""
-    bins = A.tax_year_bins(read_table(spark, tables_dir, "assessment_rows"))
+    bins = A.tax_year_bins(_assessments(spark, tables_dir, core))
     return _store(spark, tables_dir, store).replace("tax_year_assessment_bins", bins)
 
 
@@ -100,9 +106,10 @@ def latest_assessments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.latest_assessments(read_table(spark, tables_dir, "assessment_rows"))
 
 
-def tax_year_assessments(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def tax_year_assessments(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                         core: DataFrame | None = None) -> DataFrame:
     """Replace the derived table of one assessed value per property and tax year."""
-    tya = A.tax_year_assessments(read_table(spark, tables_dir, "assessment_rows"))
+    tya = A.tax_year_assessments(_assessments(spark, tables_dir, core))
     return _store(spark, tables_dir, store).replace("tax_year_assessments", tya).select("tax_year", "property_id", "assessed_value")
 
 
@@ -134,9 +141,10 @@ def validate_assessment_rows(spark: SparkSession, tables_dir: str, store: TableS
     return bad
 
 
-def export_property_histories(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def export_property_histories(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                              core: DataFrame | None = None) -> DataFrame:
     """Publish each property's history as a compact JSON array in one keyed table."""
-    hist = A.property_histories(read_table(spark, tables_dir, "assessment_rows"))
+    hist = A.property_histories(_assessments(spark, tables_dir, core))
     st = _store(spark, tables_dir, store)
     written = X.export_histories(st, hist)
     st.write_report("property_histories", {"properties": written.count()})
@@ -213,7 +221,7 @@ def ingest_property_extract(spark: SparkSession, tables_dir: str, store: TableSt
     st = _store(spark, tables_dir, store)
     records = read_table(spark, tables_dir, "property_records")
     located = P.with_points(P.current_records(records))
-    prepared = st.replace("prepared_properties", located, fmt="json")
+    prepared = st.replace("prepared_properties", located)
     rejects = prepared.where("shape_reject").count()
     st.replace("core_properties", P.core_property_table(prepared))
     st.write_report("core_properties", {"rejected_shapes": rejects})
@@ -269,9 +277,10 @@ def _inputs(spark: SparkSession, tables_dir: str, records: DataFrame, *keep: Col
     return M.model_inputs(records, census_by_zip(read_table(spark, tables_dir, "zip_census")), keep)
 
 
-def assessment_inputs(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def assessment_inputs(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                      current: DataFrame | None = None) -> DataFrame:
     """Replace the derived model-input table: ten features per scored property."""
-    inputs = _inputs(spark, tables_dir, P.residential(current_properties(spark, tables_dir)))
+    inputs = _inputs(spark, tables_dir, P.residential(current or current_properties(spark, tables_dir)))
     return _store(spark, tables_dir, store).replace("assessment_inputs", inputs)
 
 
@@ -291,10 +300,11 @@ def _fit_and_store(spark: SparkSession, tables_dir: str, st: TableStore, current
     return frame, st.replace("price_model", M.train_price_model(frame.where(~F.col("is_holdout"))))
 
 
-def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def train_price_model(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                      current: DataFrame | None = None) -> DataFrame:
     """Fit on the train side, replace the stored model, report held-out R²."""
     st = _store(spark, tables_dir, store)
-    frame, model = _fit_and_store(spark, tables_dir, st, current_properties(spark, tables_dir))
+    frame, model = _fit_and_store(spark, tables_dir, st, current or current_properties(spark, tables_dir))
     scored = M.predict(model, frame).select("is_holdout", F.col("sale_price").alias("y"), F.col("prediction").alias("p"))
     metrics = M.fit_metrics(scored, "is_holdout")
     out = metrics.agg(
@@ -318,10 +328,10 @@ def stored_model(spark: SparkSession, tables_dir: str, store: TableStore | None
 
 
 def score_properties(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 00:00:00",
-                     store: TableStore | None = None) -> DataFrame:
+                     store: TableStore | None = None, current: DataFrame | None = None) -> DataFrame:
     """Apply the stored model to every scoring-population property; replace current predictions."""
     st = _store(spark, tables_dir, store)
-    current = current_properties(spark, tables_dir)
+    current = current or current_properties(spark, tables_dir)
     model = stored_model(spark, tables_dir, st)
     inputs = _inputs(spark, tables_dir, P.residential(current))
     return st.replace("current_predictions", M.score(model, inputs, as_of))
@@ -484,7 +494,7 @@ def ingest_parcel_features(spark: SparkSession, tables_dir: str, store: TableSto
     """Parcel features to prepared WKT rows and the typed core parcel table; report rejects."""
     st = _store(spark, tables_dir, store)
     parcels = G.parcel_rows(read_table(spark, tables_dir, "parcel_features"))
-    prepared = st.replace("prepared_parcels", G.prepared_parcels(parcels), fmt="json")
+    prepared = st.replace("prepared_parcels", G.prepared_parcels(parcels))
     core = st.replace("core_parcels", G.core_parcels(prepared))
     rejects = prepared.where("geometry_rejected").count()
     st.write_report("core_parcels", {"rejected_geometries": rejects})

@@ -3,8 +3,8 @@
 Stages run in order and publish their tables to the warehouse, where later
 jobs find them. Each stage records a marker in the run's own folder when it
 completes, so re-running with the same ``run_id`` after a failure skips what
-is done and resumes at the first unfinished stage. Later stages read what earlier ones wrote (the stored
-model, the current predictions), never a recomputation of them.
+is done and resumes at the first unfinished stage. Later stages read what earlier ones wrote (the core
+tables, the stored model, the current predictions), never a recomputation of them.
 """
 
 from __future__ import annotations
@@ -51,14 +51,14 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, run_id: str | None = No
         ("ingest_boundaries", lambda: jobs.ingest_area_boundaries(spark, tables_dir, store=st)),
         ("load_assessments", lambda: jobs.load_core_assessments(spark, tables_dir, store=st)),
         ("load_census", lambda: jobs.load_zip_census(spark, tables_dir, store=st)),
-        ("model_inputs", lambda: jobs.assessment_inputs(spark, tables_dir, store=st)),
-        ("train", lambda: jobs.train_price_model(spark, tables_dir, store=st)),
-        ("score", lambda: jobs.score_properties(spark, tables_dir, store=st)),
-        ("tax_year_bins", lambda: jobs.tax_year_assessment_bins(spark, tables_dir, store=st)),
+        ("model_inputs", lambda: jobs.assessment_inputs(spark, tables_dir, store=st, current=st.read("core_properties"))),
+        ("train", lambda: jobs.train_price_model(spark, tables_dir, store=st, current=st.read("core_properties"))),
+        ("score", lambda: jobs.score_properties(spark, tables_dir, store=st, current=st.read("core_properties"))),
+        ("tax_year_bins", lambda: jobs.tax_year_assessment_bins(spark, tables_dir, store=st, core=st.read("core_assessments"))),
         ("predicted_bins", lambda: st.replace("current_assessment_bins", D.value_bins(st.read("current_predictions")))),
-        ("tax_year_assessments", lambda: jobs.tax_year_assessments(spark, tables_dir, store=st)),
+        ("tax_year_assessments", lambda: jobs.tax_year_assessments(spark, tables_dir, store=st, core=st.read("core_assessments"))),
         ("publish_charts", lambda: _publish_charts(st)),
-        ("publish_histories", lambda: jobs.export_property_histories(spark, tables_dir, store=st)),
+        ("publish_histories", lambda: jobs.export_property_histories(spark, tables_dir, store=st, core=st.read("core_assessments"))),
         ("publish_map", lambda: _publish_map(spark, tables_dir, st, with_tiles)),
     ]
     done = []

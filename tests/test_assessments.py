@@ -97,3 +97,15 @@ def test_roll_progress_takes_in_drops_one_by_one(spark, tmp_path):
         assert r.new_rows == sum(int(v[3][:4]) == r.tax_year and week(v[4]) == r.drop_week for v in valid)
         exact = len({v[0] for v in valid if int(v[3][:4]) == r.tax_year and week(v[4]) <= r.drop_week})
         assert abs(r.properties - exact) <= max(2, 0.05 * exact)
+
+
+def test_core_rows_give_what_the_raw_rows_give(spark, sf001):
+    """Two raw rows that differ in text alone are two rows, in the core table as well."""
+    t = dt.datetime(2025, 1, 6)
+    rows = [("1", "100", "2024-01-01", "2024-01-01", t), ("000000001", "100", "2024-01-01", "2024-01-01", t),
+            ("1", "100", "2024-01-01", "2024-01-01", t), ("2", "x", "", "2023-01-01", t), (None, "70000", None, "n/a", t)]
+    raw = spark.createDataFrame(rows, ASSESSMENT_ROWS).union(spark.read.schema(ASSESSMENT_ROWS).parquet(f"{sf001}/assessment_rows.parquet"))
+    core = A.core_assessments(raw)
+    for derive in (A.tax_year_bins, A.tax_year_assessments, A.property_histories):
+        expected, found = derive(raw), derive(core)
+        assert expected.exceptAll(found).isEmpty() and found.exceptAll(expected).isEmpty() and not found.isEmpty()

@@ -4,6 +4,7 @@ import gzip
 import json
 
 import numpy as np
+import pandas as pd
 
 from parcelworks.functions.geometry import with_geojson
 from parcelworks.operators import tiles as T
@@ -130,3 +131,37 @@ def test_each_value_of_a_feature_is_encoded_once(monkeypatch):
         tile.add(i, "Point", b"\t\x02\x02", str(i), float(i), "5", None)
     assert tile.finished()[3] == 20
     assert len(calls) == 60
+
+
+def test_features_encoded_together_equal_those_encoded_alone():
+    """Holes, several parts, repeated positions, rings without area, points and shapes across the tile's edge."""
+    random, west, south, size = np.random.default_rng(5), -75.234375, 39.909736, 0.087890625
+    rows = []
+    for i in range(400):
+        rings, outer = [], []
+        for k in range(1 + i % 3):
+            around = random.uniform(-0.02, 1.02, 2) * size
+            ring = np.round(around + random.uniform(0, size / 10 ** (1 + i % 4), (3 + i % 6, 2)), 5)
+            rings.append(np.vstack([ring, ring[:1]]))
+            outer.append(bool((i + k) % 2))
+        kind = "Point" if i % 7 == 0 else "Polygon"
+        rings, outer = ([rings[0][:1]], [True]) if kind == "Point" else (rings, outer)
+        lon, lat = (np.array([west, south]) + np.vstack(rings)).T
+        rows.append((12, 1192, 1551, kind, lon, lat, np.array([len(r) for r in rings]), np.array(outer)))
+    batch = pd.DataFrame(rows, columns=["z", "x", "y", "geometry_type", "lon", "lat", "ring_sizes", "ring_is_outer"])
+    alone = [b"".join(map(T._varint, T.encode_geometry(kind, lon, lat, sizes.tolist(), outer.tolist(), z, x, y)))
+             for z, x, y, kind, lon, lat, sizes, outer in rows]
+    assert T._encode_geometries(batch) == alone
+    assert 0 < sum(g == b"" for g in alone) < 200
+
+
+def test_cap_is_met_in_few_tries(monkeypatch):
+    """Each try compresses the tile anew, which is the slow part of a crowded one."""
+    tile, random, tries = T._Tile((12, 0, 0), 200_000), np.random.default_rng(3), []
+    for i in range(20_000):
+        tile.add(i, "Polygon", random.bytes(50), f"{i:09d}", 1.0 * i, None, "1 ELM ST")
+    compressed = tile.compressed
+    monkeypatch.setattr(tile, "compressed", lambda count: tries.append(count) or compressed(count))
+    kept = tile.finished()[3]
+    assert len(compressed(kept)) <= 200_000 < len(compressed(kept + 1))
+    assert len(tries) <= 9

@@ -24,3 +24,12 @@ def test_weekly_charts_hold_the_stored_predictions(spark, data_root):
     assert [b.lower_bound for b in bins] == sorted(b.lower_bound for b in bins)
     assert sum(b.property_count for b in bins) == charts["current_assessment_bins"].property_count == jobs.scoring_population(spark, tables).count()
     assert charts["tax_year_assessment_bins"].records == store.read("tax_year_assessment_bins").count()
+
+
+def test_later_stages_read_the_core_tables(spark, data_root, monkeypatch):
+    """Current records are picked and assessments typed once, by the stages that store them."""
+    read, used = jobs.read_table, []
+    monkeypatch.setattr(jobs, "read_table", lambda s, folder, name: used.append(name) or read(s, folder, name))
+    weekly.weekly_refresh(spark, str(data_root / "sf0.001"), with_tiles=False)
+    assert used.count("property_records") == 1
+    assert used.count("assessment_rows") == 2  # the map shows the value as it was written
